@@ -1,0 +1,96 @@
+"""Labelled stand-in incidents for smoke runs, generated by Spark itself.
+
+Every column is drawn from its own salted hash of the row number, so the rows
+are the same whatever the partitioning and are produced in parallel by the
+executors; nothing is built on the driver. Arrest odds depend on the type's
+base rate and the domestic flag, so the label is learnable.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Incident types of the stand-in data and their base arrest rates, in order.
+SYNTHETIC_TYPES = (
+    ("THEFT", 0.22),
+    ("BATTERY", 0.25),
+    ("CRIMINAL DAMAGE", 0.18),
+    ("NARCOTICS", 0.55),
+    ("ASSAULT", 0.28),
+    ("MOTOR VEHICLE THEFT", 0.15),
+    ("BURGLARY", 0.20),
+    ("OTHER OFFENSE", 0.12),
+    ("DECEPTIVE PRACTICE", 0.10),
+    ("ROBBERY", 0.30),
+)
+
+# Places of the stand-in data, in order.
+SYNTHETIC_LOCATIONS = (
+    "STREET",
+    "RESIDENCE",
+    "APARTMENT",
+    "SIDEWALK",
+    "PARKING LOT/GARAGE(NON.RESID.)",
+    "OTHER",
+    "GROCERY FOOD STORE",
+    "DEPARTMENT STORE",
+    "AIRPORT/AIRCRAFT",
+    "BAR OR TAVERN",
+)
+
+DOMESTIC_SHARE = 0.2
+DOMESTIC_BONUS = 0.05
+RATE_FLOOR, RATE_CAP = 0.02, 0.85
+
+
+def _uniform(salt: str, seed: int) -> Column:
+    h = F.xxhash64(F.lit(salt), F.lit(seed), F.col("id"))
+    return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
+
+
+def _integer(salt: str, seed: int, low: int, high: int) -> Column:
+    """Uniform integer in [low, high)."""
+    return (F.floor(_uniform(salt, seed) * (high - low)) + low).cast("int")
+
+
+def synthetic_incidents(spark: SparkSession, n: int, seed: int = 42, partitions: int | None = None) -> DataFrame:
+    """``n`` labelled incidents with export column names; arrest and domestic are booleans."""
+    types = F.array(*[F.lit(t) for t, _ in SYNTHETIC_TYPES])
+    rates = F.array(*[F.lit(r) for _, r in SYNTHETIC_TYPES])
+    places = F.array(*[F.lit(p) for p in SYNTHETIC_LOCATIONS])
+    base = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
+    drawn = base.select(
+        "id",
+        _integer("year", seed, 2001, 2026).alias("year"),
+        _integer("district", seed, 1, 26).alias("district"),
+        _integer("hour", seed, 0, 24).alias("hour"),
+        (_uniform("domestic", seed) < F.lit(DOMESTIC_SHARE)).alias("domestic"),
+        _integer("type", seed, 0, len(SYNTHETIC_TYPES)).alias("type_pos"),
+        _integer("place", seed, 0, len(SYNTHETIC_LOCATIONS)).alias("place_pos"),
+        _integer("month", seed, 1, 13).alias("month"),
+        _integer("day", seed, 1, 29).alias("day"),
+        _integer("minute", seed, 0, 60).alias("minute"),
+        _integer("second", seed, 0, 60).alias("second"),
+        _uniform("arrest", seed).alias("u_arrest"),
+    )
+    rate = F.least(
+        F.greatest(
+            F.get(rates, F.col("type_pos")) + F.when(F.col("domestic"), F.lit(DOMESTIC_BONUS)).otherwise(F.lit(0.0)),
+            F.lit(RATE_FLOOR),
+        ),
+        F.lit(RATE_CAP),
+    )
+    stamp = F.make_timestamp_ntz(
+        F.col("year"), F.col("month"), F.col("day"), F.col("hour"), F.col("minute"), F.col("second")
+    )
+    return drawn.select(
+        F.col("id").cast("bigint").alias("id"),
+        F.date_format(stamp, "MM/dd/yyyy hh:mm:ss a").alias("date_raw"),
+        F.get(types, F.col("type_pos")).alias("primary_type"),
+        F.get(places, F.col("place_pos")).alias("location_description"),
+        (F.col("u_arrest") < rate).alias("arrest"),
+        F.col("domestic"),
+        F.col("district").cast("bigint").alias("district"),
+        F.col("year").cast("bigint").alias("year"),
+    )
