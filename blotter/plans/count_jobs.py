@@ -201,3 +201,32 @@ def keyed_counts_write(spark: SparkSession, data_dir: str, output: str | None =
     path = output or run_folder(spark, "keyed-counts")
     write_keyed_counts(count_by_type(read_incidents(spark, data_dir)), path, "primary_type", "count")
     return read_text_lines(spark, path)
+
+
+# ---------------------------------------------------------------- DuckDB equivalents
+
+_WS = r"[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]"
+
+# Valid keyed count lines of the mapper output, typed.
+KEYED_COUNTS_SCAN_SQL = f"""
+WITH s AS (SELECT task, regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') AS t FROM count_lines),
+p AS (SELECT task,
+             CASE WHEN instr(t, chr(9)) > 0 THEN substr(t, 1, instr(t, chr(9)) - 1) END AS key,
+             CASE WHEN instr(t, chr(9)) > 0 THEN substr(t, instr(t, chr(9)) + 1) END AS rest FROM s)
+SELECT task, key, CAST(regexp_extract(rest, '^\\s*([+-]?\\d{{1,38}})\\s*$', 1) AS DECIMAL(38,0)) AS value
+FROM p WHERE key IS NOT NULL AND key <> '' AND regexp_full_match(rest, '\\s*[+-]?\\d{{1,38}}\\s*')
+"""
+
+# Exact totals per task and key.
+SUM_BY_KEY_SQL = f"""
+SELECT task, key, CAST(SUM(value) AS DECIMAL(38,0)) AS total FROM ({KEYED_COUNTS_SCAN_SQL}) GROUP BY task, key
+"""
+
+# Written lines of the category counts of the incident table.
+KEYED_COUNTS_WRITE_SQL = r"""
+SELECT primary_type || chr(9) || CAST(COUNT(*) AS VARCHAR) AS line FROM (
+  SELECT coalesce(NULLIF(regexp_replace(primary_type,
+           '^[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]+|[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g'), ''),
+         'UNKNOWN') AS primary_type FROM incidents)
+GROUP BY primary_type
+"""

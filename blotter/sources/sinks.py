@@ -54,10 +54,26 @@ def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> str:
     return path
 
 
+# Stand-in for a quoted empty field while reading, so that it stays apart from
+# an unquoted empty field (null).
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a report written by :func:`write_csv_report` back with its schema."""
-    opts = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
-    return spark.read.options(**opts).schema(schema).csv(path)
+    """Read a report written by :func:`write_csv_report` back with its schema.
+
+    An unquoted empty field reads as null and a quoted empty field as empty text.
+    """
+    opts = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true", "mode": "FAILFAST"}
+    df = spark.read.options(**opts).schema(schema).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if f.dataType.simpleString() == "string"
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
 
 
 def write_json_report(df: DataFrame, path: str, partition_by: str | None = None) -> str:

@@ -168,3 +168,12 @@ def landing_day_counts(
     """Run the landing monitor over all landed files and return the per-day report."""
     _run(start_landing_day_stream(spark, landing, table, checkpoint, files_per_batch), timeout)
     return landing_day_report(spark, table)
+
+
+# DuckDB text of the landing monitor's final report.
+LANDING_DAY_COUNTS_SQL = """
+SELECT CAST(date_trunc('day', ingested_at) AS TIMESTAMP) AS window_start, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE lower(arrest) IN ('true', '1', 'yes')) AS arrests,
+       COUNT(DISTINCT id) AS distinct_ids
+FROM incidents GROUP BY 1
+"""
