@@ -10,6 +10,7 @@ largest dictionary, so any number of categories is accepted.
 
 from __future__ import annotations
 
+import math
 import time
 from dataclasses import dataclass, field
 
@@ -59,13 +60,30 @@ class TrainedSplit:
         self.test_vectors.unpersist()
 
 
+# Rows per partition of the cached training vectors: small enough that every
+# core works on a tree level, large enough that tasks are not all overhead.
+ROWS_PER_PARTITION = 8192
+MAX_ROWS_PER_PARTITION = 2_000_000
+
+
+def training_partitions(rows: int, parallelism: int) -> int:
+    """Partition count for ``rows`` cached training vectors."""
+    wanted = min(2 * parallelism, math.ceil(rows / ROWS_PER_PARTITION))
+    return max(1, wanted, math.ceil(rows / MAX_ROWS_PER_PARTITION))
+
+
 def featurise_split(train: DataFrame, test: DataFrame) -> TrainedSplit:
-    """Fit the dictionaries on ``train`` and featurise both sides, persisted for the fits."""
+    """Fit the dictionaries on ``train`` and featurise both sides, persisted for the fits.
+
+    The training vectors are spread over a partition count sized from their
+    row count, since the tree learners make many passes over them.
+    """
     start = time.perf_counter()
     features = fit_feature_pipeline(train)
     feature_seconds = time.perf_counter() - start
     max_bins = max([32, *dictionary_sizes(features)])
-    train_vectors = features.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = training_partitions(train.count(), train.sparkSession.sparkContext.defaultParallelism)
+    train_vectors = features.transform(train).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     test_vectors = features.transform(test).persist(StorageLevel.MEMORY_AND_DISK)
     return TrainedSplit(features, train, test, train_vectors, test_vectors, feature_seconds, max_bins)
 

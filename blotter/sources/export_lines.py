@@ -43,75 +43,82 @@ def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
     return belongs to the line ending and is removed. Output: one row per record
     with ``file_name``, ``line_no`` (of the record's first line) and ``record``
     (its lines joined by ``\\n``). Empty lines become empty records.
-    """
-    base = lines.select(
-        "file_name",
-        "line_no",
-        F.regexp_replace("line", r"\r\z", "").alias("line"),
-    ).withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
-    base = base.withColumn("quotes", F.length("line") - F.length(F.regexp_replace("line", '"', "")))
-
-    # Quotes before each chunk of a file: totals per chunk, then a running sum
-    # over the (few) chunks of each file.
-    per_chunk = base.groupBy("file_name", "chunk").agg(F.sum("quotes").alias("chunk_quotes"))
-    by_chunk = Window.partitionBy("file_name").orderBy("chunk")
-    offsets = per_chunk.select(
-        "file_name",
-        "chunk",
-        F.coalesce(
-            F.sum("chunk_quotes").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("quotes_before_chunk"),
-    )
 
+    Plan: one shuffle of the lines into (file, chunk) windows computes each
+    line's quote count before it inside its chunk, for both possible parities
+    at the chunk's start. A small per-chunk table then resolves the real parity
+    of every chunk and the record a chunk's first lines continue. Only lines of
+    records that span several lines are shuffled a second time.
+    """
     in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
-    flagged = (
-        base.join(offsets, ["file_name", "chunk"])
-        .withColumn(
-            "quotes_before",
-            F.col("quotes_before_chunk")
-            + F.coalesce(F.sum("quotes").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    even = F.col("local_before") % 2 == 0
+    local = (
+        lines.select(
+            "file_name",
+            "line_no",
+            F.regexp_replace("line", r"\r\z", "").alias("line"),
         )
-        .withColumn("starts", (F.col("quotes_before") % 2) == 0)
-        .withColumn("next_starts", F.lead("starts").over(in_chunk))
+        .withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
+        .withColumn("quotes", F.length("line") - F.length(F.regexp_replace("line", '"', "")))
         .withColumn(
-            "start_in_chunk",
-            F.max(F.when(F.col("starts"), F.col("line_no"))).over(
-                in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
+            "local_before",
+            F.coalesce(F.sum("quotes").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
         )
+        # Last record start at or before each line, if the chunk starts outside
+        # quotes (even) or inside them (odd); and whether the next line starts one.
+        .withColumn("start_if_even", F.max(F.when(even, F.col("line_no"))).over(upto))
+        .withColumn("start_if_odd", F.max(F.when(~even, F.col("line_no"))).over(upto))
+        .withColumn("next_even", F.lead(even).over(in_chunk))
     )
 
-    # A line that starts a record and is followed by another start is a whole
-    # record on its own. Everything else (continuations, and the last line of a
-    # chunk, whose successor is unknown here) is regrouped by record start.
-    single = flagged.filter(F.col("starts") & F.coalesce(F.col("next_starts"), F.lit(False)))
-    multi = flagged.filter(~(F.col("starts") & F.coalesce(F.col("next_starts"), F.lit(False))))
-
-    # Continuation lines at the head of a chunk belong to a record that began in
-    # an earlier chunk: carry the last start forward across chunks.
-    last_start = multi.groupBy("file_name", "chunk").agg(
-        F.max(F.when(F.col("starts"), F.col("line_no"))).alias("last_start")
+    # Per chunk: quote total and its last start under either parity; then, over
+    # the few chunks of each file, the real parity and the carried start.
+    per_chunk = local.groupBy("file_name", "chunk").agg(
+        F.sum("quotes").alias("chunk_quotes"),
+        F.max(F.when(even, F.col("line_no"))).alias("last_if_even"),
+        F.max(F.when(~even, F.col("line_no"))).alias("last_if_odd"),
     )
-    carried = last_start.select(
-        "file_name",
-        "chunk",
-        F.max("last_start").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("carried_start"),
+    by_chunk = Window.partitionBy("file_name").orderBy("chunk")
+    parity = (
+        F.coalesce(F.sum("chunk_quotes").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
     )
-    multi = multi.join(carried, ["file_name", "chunk"]).withColumn(
-        "record_start", F.coalesce("start_in_chunk", "carried_start")
+    chunks = (
+        per_chunk.withColumn("odd_start", parity == 1)
+        .withColumn("last_start", F.when(F.col("odd_start"), F.col("last_if_odd")).otherwise(F.col("last_if_even")))
+        .withColumn("carried", F.max("last_start").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)))
+        .select("file_name", "chunk", "odd_start", "carried")
     )
-    grouped = multi.groupBy("file_name", "record_start").agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("line_no", "line"))),
-                lambda x: x["line"],
-            ),
-            "\n",
-        ).alias("record")
+
+    odd = F.col("odd_start")
+    flagged = local.join(chunks, ["file_name", "chunk"]).select(
+        "file_name",
+        "line_no",
+        "line",
+        F.when(odd, ~even).otherwise(even).alias("starts"),
+        F.when(odd, ~F.col("next_even")).otherwise(F.col("next_even")).alias("next_starts"),
+        F.coalesce(F.when(odd, F.col("start_if_odd")).otherwise(F.col("start_if_even")), F.col("carried")).alias(
+            "record_start"
+        ),
     )
-    return single.select("file_name", "line_no", F.col("line").alias("record")).unionByName(
-        grouped.select("file_name", F.col("record_start").alias("line_no"), "record")
+
+    # A line that starts a record and is followed by another start is a whole
+    # record on its own. The rest (continuations, and a chunk's last line,
+    # whose successor is in the next chunk) is regrouped by record start.
+    whole = F.col("starts") & F.coalesce(F.col("next_starts"), F.lit(False))
+    single = flagged.filter(whole).select("file_name", "line_no", F.col("line").alias("record"))
+    grouped = (
+        flagged.filter(~whole)
+        .groupBy("file_name", "record_start")
+        .agg(
+            F.array_join(
+                F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]),
+                "\n",
+            ).alias("record")
+        )
+        .select("file_name", F.col("record_start").alias("line_no"), "record")
     )
+    return single.unionByName(grouped)
 
 
 def split_fields(record: Column | str) -> Column:
@@ -170,23 +177,24 @@ def read_incident_export(lines: DataFrame, columns: dict[str, str] | None = None
     are null; values are not trimmed. Fails when a file lacks a required name.
     """
     columns = columns or EXPORT_HEADER_COLUMNS
-    records = export_records(lines)
-    first_line = lines.groupBy("file_name").agg(F.min("line_no").alias("header_line"))
+    # The header is the first line of each file: one row per file, taken with
+    # an aggregate over the lines rather than from the assembled records.
     headers = (
-        records.join(first_line, "file_name")
-        .filter(F.col("line_no") == F.col("header_line"))
+        lines.groupBy("file_name")
+        .agg(F.min("line_no").alias("header_line"), F.min_by("line", "line_no").alias("header"))
         .select(
             "file_name",
             "header_line",
             *[
-                (F.array_position(F.col("fields"), name) - 1).cast("int").alias(f"pos_{col}")
+                (F.array_position(split_fields(F.regexp_replace("header", r"\r\z", "")), name) - 1)
+                .cast("int")
+                .alias(f"pos_{col}")
                 for name, col in columns.items()
             ],
         )
     )
-    missing = headers.filter(
-        F.exists(F.array(*[F.col(f"pos_{c}") for c in columns.values()]), lambda p: p < 0)
-    ).limit(1).collect()
+    lacking = headers.filter(F.least(*[F.col(f"pos_{c}") for c in columns.values()]) < 0).select("file_name")
+    missing = lacking.head(1)
     if missing:
         raise ValueError(f"export file {missing[0]['file_name']} lacks a required header name")
 
@@ -194,7 +202,7 @@ def read_incident_export(lines: DataFrame, columns: dict[str, str] | None = None
         value = F.get(F.col("fields"), F.col(f"pos_{col}"))
         return F.when(value != "", value).alias(col)
 
-    bound = records.join(headers, "file_name").filter(
+    bound = export_records(lines).join(headers, "file_name").filter(
         (F.col("line_no") != F.col("header_line")) & (F.size("fields") > 0)
     )
     return bound.select("file_name", "line_no", *[field(c) for c in columns.values()])
