@@ -25,10 +25,13 @@ def bucket_of(key_cols: list[str], buckets: int):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """True when the folder holds at least one bucket of the table."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(hpath):
+        return False
+    return any(status.getPath().getName().startswith(f"{BUCKET}=") for status in fs.listStatus(hpath))
 
 
 def upsert(
