@@ -386,6 +386,41 @@ def top_volume_lowest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_volume_lowest_rate(_prepared(spark, data_dir))
 
 
+LOCATION_ARREST_RATE_SQL = PREPARED_CTE + """
+SELECT location_description, CAST(SUM(label) AS DOUBLE) / COUNT(*) AS arrest_rate, COUNT(*) AS n
+FROM prepared GROUP BY location_description
+"""
+
+
+def location_arrest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrest rate and row count per place as written (null a group), for hotspot reports."""
+    return reports.rate_by(_prepared(spark, data_dir), "location_description")
+
+
+DISTRICT_YEAR_COUNTS_SQL = PREPARED_CTE + "SELECT district, year, COUNT(*) AS count FROM prepared GROUP BY 1, 2"
+
+
+def district_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per integer district (-1 when missing) and integer year (null a group)."""
+    prepared = _prepared(spark, data_dir)
+    return prepared.groupBy("district", "year").agg(F.count(F.lit(1)).alias("count"))
+
+
+TYPE_DOMESTIC_ARREST_RATE_SQL = PREPARED_CTE + """
+SELECT primary_type, domestic_str, CAST(SUM(label) AS DOUBLE) / COUNT(*) AS arrest_rate, COUNT(*) AS n
+FROM prepared GROUP BY primary_type, domestic_str
+"""
+
+
+def type_domestic_arrest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrest rate and rows per (category, domestic flag), the interaction the models learn."""
+    prepared = _prepared(spark, data_dir)
+    return prepared.groupBy("primary_type", "domestic_str").agg(
+        (F.sum("label") / F.count(F.lit(1))).cast("double").alias("arrest_rate"),
+        F.count(F.lit(1)).alias("n"),
+    )
+
+
 # ---------------------------------------------------------------- sampling
 
 SAMPLE_FRACTION = 0.05
