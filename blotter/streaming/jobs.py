@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions import label_from_flag, normalize_category
 from blotter.operators.quality import current_incidents
-from blotter.streaming.tables import read_keyed, upsert
+from blotter.streaming.tables import append_changes, read_changes, read_keyed, upsert
 
 # Landing schema of incident rows.
 INCIDENT_SCHEMA = (
@@ -46,18 +46,20 @@ def _run(query: StreamingQuery, timeout: float | None) -> StreamingQuery:
 # ---------------------------------------------------------------- upserts
 
 
-def upsert_incidents(spark: SparkSession, batch: DataFrame, table: str, buckets: int = 16) -> None:
-    """Apply incident rows to the current table: a row wins only with a later ``updated_on``."""
-    upsert(spark, table, batch, ["id"], current_incidents, buckets)
-
-
 def start_upsert_stream(
     spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Start the streaming merge of landing rows into the current table keyed by id."""
+    """Start the streaming merge of landing rows into the current table keyed by id.
+
+    Each micro-batch is merged per id and written to its own folder of the
+    table's change log, so a batch costs its own size however large the table
+    has grown. The current row of an id is the one with the latest
+    ``updated_on`` over all batches, so a late or repeated delivery never rolls
+    a record back.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_incidents(spark, batch, table)
+        append_changes(table, batch, batch_id, current_incidents)
 
     return (
         landing_stream(spark, landing, files_per_batch)
@@ -74,7 +76,12 @@ def stream_upsert_incidents(
 ) -> DataFrame:
     """Run the streaming merge over all landed files and return the current table."""
     _run(start_upsert_stream(spark, landing, table, checkpoint, files_per_batch), timeout)
-    return read_keyed(spark, table)
+    return current_table(spark, table)
+
+
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current incident table kept by the streaming merge: one row per id."""
+    return read_changes(spark, table, current_incidents)
 
 
 # ---------------------------------------------------------------- category counts
@@ -141,7 +148,11 @@ def start_landing_day_stream(
         return rows.groupBy("window_start", "id").agg(F.max("rows").alias("rows"), F.max("arrests").alias("arrests"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, table, batch, ["window_start", "id"], replace_latest)
+        # Partitioned by landing day: a batch rewrites only the days it touches.
+        upsert(
+            spark, table, batch, ["window_start", "id"], replace_latest,
+            partition=lambda: F.date_format("window_start", "yyyyMMdd").cast("int"),
+        )
 
     return (
         per_id.writeStream.outputMode("update")

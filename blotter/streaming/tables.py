@@ -1,37 +1,51 @@
-"""Keyed tables on shared storage that micro-batches and batch jobs upsert into.
+"""Keyed tables on shared storage that micro-batches and batch jobs write into.
 
-A table is a Parquet folder partitioned by a hash bucket of its key. An upsert
-reads only the buckets its new rows touch, merges them, cuts the lineage with a
-reliable checkpoint (so the write does not read the files it replaces) and
-overwrites just those buckets. Because the merge is idempotent, re-applying a
-batch after a failure leaves the table as it was.
+Two layouts are offered:
+
+* A **partitioned upsert table**: a Parquet folder partitioned by a column
+  (a hash bucket of the key by default, or a caller's column such as a day).
+  An upsert reads only the partitions its new rows touch, merges them, cuts the
+  lineage with a reliable checkpoint (so the write does not read the files it
+  replaces) and overwrites just those partitions. When rows of a batch share a
+  partition value, as landing days do, a batch rewrites a small part of the table.
+* A **change log**: each micro-batch writes its own rows, merged per key, into
+  its own ``batch=<id>`` folder, and the current table is the merge of all
+  batches on read. A batch then costs only its own size, whatever the size of
+  the table, which suits keys spread evenly over every partition.
+
+Every merge is idempotent, so re-applying a batch after a failure changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.session import shared_dir
 
 BUCKET = "bucket"
+BATCH = "batch"
 
 
-def bucket_of(key_cols: list[str], buckets: int):
+def bucket_of(key_cols: list[str], buckets: int) -> Column:
     """Bucket number of a row's key."""
     return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True when the folder holds at least one bucket of the table."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _has_partitions(spark: SparkSession, path: str, column: str) -> bool:
+    """True when the folder holds at least one ``column=`` partition."""
+    fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return False
-    return any(status.getPath().getName().startswith(f"{BUCKET}=") for status in fs.listStatus(hpath))
+    return any(status.getPath().getName().startswith(f"{column}=") for status in fs.listStatus(hpath))
 
 
 def upsert(
@@ -41,14 +55,23 @@ def upsert(
     key_cols: list[str],
     merge: Callable[[DataFrame], DataFrame],
     buckets: int = 16,
+    partition: Callable[[], Column] | None = None,
 ) -> None:
-    """Merge ``rows`` into the keyed table at ``path``, rewriting only touched buckets.
+    """Merge ``rows`` into the keyed table at ``path``, rewriting only touched partitions.
 
     ``merge`` turns the union of stored and new rows into one row per key.
+    ``partition`` gives each row's partition value; by default a hash bucket of
+    the key. The partition value must be a function of the key.
     """
     shared_dir(spark)
-    incoming = rows.withColumn(BUCKET, bucket_of(key_cols, buckets))
-    if _exists(spark, path):
+
+    def part() -> Column:
+        return partition() if partition else bucket_of(key_cols, buckets)
+
+    incoming = rows.withColumn(BUCKET, part())
+    if _has_partitions(spark, path, BUCKET):
+        # The distinct partition values of one batch are few (bounded by the
+        # bucket count or the batch's landing days).
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
         if not touched:
             return
@@ -56,7 +79,7 @@ def upsert(
         combined = stored.unionByName(incoming)
     else:
         combined = incoming
-    merged = merge(combined.drop(BUCKET)).withColumn(BUCKET, bucket_of(key_cols, buckets))
+    merged = merge(combined.drop(BUCKET)).withColumn(BUCKET, part())
     # Materialise before overwriting: the new files must not depend on the old ones.
     merged = merged.checkpoint(eager=True)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -68,5 +91,18 @@ def upsert(
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a keyed table, without its bucket column."""
+    """The rows of a partitioned upsert table, without its partition column."""
     return spark.read.parquet(path).drop(BUCKET)
+
+
+def append_changes(path: str, batch: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Write one micro-batch, merged per key, to its own folder of the change log.
+
+    Replaying the same batch id replaces that folder with the same rows.
+    """
+    merge(batch).write.mode("overwrite").parquet(f"{path}/{BATCH}={int(batch_id):012d}")
+
+
+def read_changes(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The current table of a change log: every batch merged per key."""
+    return merge(spark.read.parquet(path).drop(BATCH))
