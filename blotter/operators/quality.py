@@ -8,7 +8,7 @@ shuffle as one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import flag_is_recognised, hour_of_day, integer_value, is_blank
@@ -77,11 +77,12 @@ def validation_counts(raw: DataFrame, key: str = "id", version: str = "updated_o
     exact = copies.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("exact_repeat"))
 
     # Rows of an id that has a later version. Versions are first collapsed to
-    # (id, version) counts, so the window sees one row per version of an id.
+    # (id, version) counts and joined to each id's latest version, an aggregate
+    # that combines map-side; adaptive execution splits a skewed id in the join.
     versions = raw.groupBy(key, version).agg(F.count(F.lit(1)).alias("rows"))
-    latest = F.max(version).over(Window.partitionBy(key))
+    latest = raw.groupBy(key).agg(F.max(version).alias("latest"))
     superseded = (
-        versions.withColumn("latest", latest)
+        versions.join(latest, key)
         .agg(F.coalesce(F.sum(F.when(F.col(version) < F.col("latest"), F.col("rows"))), F.lit(0)).alias("superseded_version"))
     )
     row_names = [n for n in REPORT_CHECKS if n in exprs]

@@ -85,7 +85,10 @@ def upsert(
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        # Spread by key within each partition value, so a hot partition value
+        # is written by many tasks.
+        spread = merged.repartition(BUCKET, *[F.col(c) for c in key_cols])
+        spread.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
