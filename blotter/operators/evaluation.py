@@ -12,6 +12,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import join_with_small
+
 CELLS = ("tn", "fp", "fn", "tp")
 
 
@@ -91,14 +93,15 @@ def type_mean_scorer(prepared: DataFrame, keys: tuple[str, ...] = ("primary_type
     """Score each row by the mean label of its group; predict 1.0 above ``threshold``.
 
     Rows with a null in any key are left out. The group means are an aggregate
-    joined back to the rows; the aggregate has one row per group, so adaptive
-    execution broadcasts it and the hot groups never meet in one task.
+    (combined map-side) joined back to the rows; it is broadcast when its row
+    count is proven small, so the rows are never shuffled by group and a hot
+    group never lands in one task.
     """
     rows = prepared
     for k in keys:
         rows = rows.filter(F.col(k).isNotNull())
     means = rows.groupBy(*keys).agg((F.sum("label") / F.count(F.lit(1))).cast("double").alias("score"))
-    scored = rows.join(means, list(keys))
+    scored = join_with_small(rows, means, list(keys))
     return scored.withColumn(
         "prediction", F.when(F.col("score") > F.lit(threshold), F.lit(1.0)).otherwise(F.lit(0.0))
     )

@@ -25,6 +25,8 @@ def build_session(app_name: str = "blotter", master: str | None = None, conf: di
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false")
+    # Remove reliable-checkpoint files once their DataFrames are gone.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     for key, value in {**JOB_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import join_with_small, materialise_small
+
 # Lines per chunk of the prefix sum. Bounds the rows of one window partition.
 CHUNK_LINES = 1 << 16
 
@@ -193,6 +195,7 @@ def read_incident_export(lines: DataFrame, columns: dict[str, str] | None = None
             ],
         )
     )
+    headers, _ = materialise_small(headers)
     lacking = headers.filter(F.least(*[F.col(f"pos_{c}") for c in columns.values()]) < 0).select("file_name")
     missing = lacking.head(1)
     if missing:
@@ -202,7 +205,7 @@ def read_incident_export(lines: DataFrame, columns: dict[str, str] | None = None
         value = F.get(F.col("fields"), F.col(f"pos_{col}"))
         return F.when(value != "", value).alias(col)
 
-    bound = export_records(lines).join(headers, "file_name").filter(
+    bound = join_with_small(export_records(lines), headers, ["file_name"]).filter(
         (F.col("line_no") != F.col("header_line")) & (F.size("fields") > 0)
     )
     return bound.select("file_name", "line_no", *[field(c) for c in columns.values()])
