@@ -91,7 +91,7 @@ def report_export_job(
         "utc_timestamp string, spark_master string, app_name string, input_path string, output_dir string, "
         "cleaned_row_count bigint, seconds_load_and_prepare double",
     )
-    write_json_report(run_record, f"{out}/run_record")
+    write_json_report(run_record, f"{out}/run_record", single_file=True)
 
     # The per-category aggregate feeds three reports; it is small, so cache it.
     by_type = reports.arrest_rate_by_type(prepared).persist(StorageLevel.MEMORY_AND_DISK)
@@ -150,20 +150,20 @@ def model_export_job(
     write_json_report(
         spark.createDataFrame([(float(sample_fraction), int(sampled_rows))], "ml_sample_fraction double, ml_row_count bigint"),
         f"{out}/sample_meta",
+        single_file=True,
     )
     split = _split_of(sample)
     try:
-        write_json_report(feature_preview(split.features, split.train, 5), f"{out}/features_preview")
+        write_json_report(feature_preview(split.features, split.train, 5), f"{out}/features_preview", single_file=True)
         config_df = configs if configs is not None else read_model_configs(spark, data_dir)
-        comparison = models.compare_models(spark, split, models.config_rows(config_df)).persist()
+        # Built from the metric records on the driver: a few rows, cheap to reuse.
+        comparison = models.compare_models(spark, split, models.config_rows(config_df))
         write_csv_report(comparison.orderBy("model"), f"{out}/model_comparison")
         write_json_report(comparison.select("model", "tn", "fp", "fn", "tp"), f"{out}/confusion", partition_by="model")
         if models.RANDOM_FOREST in split.models:
             importance = models.feature_importance(spark, split.models[models.RANDOM_FOREST])
             write_csv_report(importance.orderBy("rank").select("feature", "importance"), f"{out}/rf_feature_importance")
-        result = spark.createDataFrame(comparison.collect(), models.COMPARISON_SCHEMA)
-        comparison.unpersist()
-        return result
+        return comparison
     finally:
         split.release()
         sample.unpersist()
@@ -201,8 +201,7 @@ def synthetic_smoke_job(spark: SparkSession, data_dir: str, n: int = 10_000) ->
     split = _split_of(prepared)
     try:
         configs = models.config_rows(read_model_configs(spark, data_dir))
-        comparison = models.compare_models(spark, split, configs)
-        return spark.createDataFrame(comparison.collect(), models.COMPARISON_SCHEMA)
+        return models.compare_models(spark, split, configs)
     finally:
         split.release()
 

@@ -14,7 +14,7 @@ doubled quotes collapsed. All of this runs as built-in expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import join_with_small, materialise_small
@@ -209,3 +209,30 @@ def read_incident_export(lines: DataFrame, columns: dict[str, str] | None = None
         (F.col("line_no") != F.col("header_line")) & (F.size("fields") > 0)
     )
     return bound.select("file_name", "line_no", *[field(c) for c in columns.values()])
+
+
+def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False, columns: dict[str, str] | None = None) -> DataFrame:
+    """Read export CSV files by header name into text columns, renamed once to snake case.
+
+    Every value is text; ``"`` is both quote and escape. ``multi_line`` joins
+    quoted line breaks but stops Spark from splitting a file across tasks, so
+    it is off by default. All files must share one header layout (each file's
+    header is checked against the first); files with differing layouts are read
+    with :func:`read_incident_export` from their lines. Fails when a required
+    header name is missing.
+    """
+    columns = columns or EXPORT_HEADER_COLUMNS
+    raw = (
+        spark.read.option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("inferSchema", "false")
+        .option("multiLine", "true" if multi_line else "false")
+        .option("mode", "PERMISSIVE")
+        .option("enforceSchema", "false")
+        .csv(path)
+    )
+    missing = [name for name in columns if name not in raw.columns]
+    if missing:
+        raise ValueError(f"export lacks required header names: {missing}")
+    return raw.select(*[F.col(f"`{name}`").alias(col) for name, col in columns.items()])

@@ -76,9 +76,14 @@ def read_csv_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
-def write_json_report(df: DataFrame, path: str, partition_by: str | None = None) -> str:
-    """JSON records, one object per line, with null fields written as null."""
-    writer = df.write.mode("overwrite").option("ignoreNullFields", "false")
+def write_json_report(df: DataFrame, path: str, partition_by: str | None = None, single_file: bool = False) -> str:
+    """JSON records, one object per line, with null fields written as null.
+
+    ``single_file`` merges into one partition; meant for bounded records such
+    as run metadata.
+    """
+    out = df.coalesce(1) if single_file else df
+    writer = out.write.mode("overwrite").option("ignoreNullFields", "false")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.json(path)
