@@ -67,16 +67,23 @@ def metrics(scored: DataFrame, label: str = "label", prediction: str = "predicti
 
 
 def auc_roc_value(
-    scored: DataFrame, score: str = "score", label: str = "label", num_bins: int = 0
+    scored: DataFrame,
+    score: str = "score",
+    label: str = "label",
+    num_bins: int = 0,
+    class_counts: tuple[int, int] | None = None,
 ) -> float | None:
     """Area under the ROC curve of ``score`` against ``label``; None when a class is absent.
 
     ``num_bins=0`` is exact (ties count one half); a positive value bounds the
-    number of thresholds, as a down-sampled curve.
+    number of thresholds, as a down-sampled curve. ``class_counts`` (positives,
+    negatives), when already known, saves a pass over the rows.
     """
     data = scored.select(F.col(score).cast("double").alias("raw"), F.col(label).cast("double").alias("y"))
-    counts = data.agg(F.count_if(F.col("y") == 1.0).alias("pos"), F.count_if(F.col("y") == 0.0).alias("neg")).first()
-    if not counts["pos"] or not counts["neg"]:
+    if class_counts is None:
+        row = data.agg(F.count_if(F.col("y") == 1.0), F.count_if(F.col("y") == 0.0)).first()
+        class_counts = (row[0], row[1])
+    if not class_counts[0] or not class_counts[1]:
         return None
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="raw", labelCol="y", metricName="areaUnderROC", numBins=num_bins

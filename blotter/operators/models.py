@@ -54,6 +54,13 @@ class TrainedSplit:
     max_bins: int
     models: dict = field(default_factory=dict)
     seconds: dict = field(default_factory=dict)
+    counts: dict = field(default_factory=dict)
+
+    def test_rows(self) -> int:
+        """Held-out rows before the dictionaries drop unseen values (counted once)."""
+        if "test" not in self.counts:
+            self.counts["test"] = self.test.count()
+        return self.counts["test"]
 
     def release(self) -> None:
         self.train_vectors.unpersist()
@@ -147,8 +154,8 @@ def evaluate(split: TrainedSplit, config: dict) -> dict:
     scored = score(model, split.test_vectors).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cells = metrics(scored).first().asDict()
-        auc = auc_roc_value(scored, "score", "label")
-        test_rows = split.test.count()
+        auc = auc_roc_value(scored, "score", "label", class_counts=(cells["fn"] + cells["tp"], cells["tn"] + cells["fp"]))
+        test_rows = split.test_rows()
     finally:
         scored.unpersist()
     scored_rows = sum(int(cells[c]) for c in ("tn", "fp", "fn", "tp"))

@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from blotter.functions import arrest_status, integer_value, lstrip_ws, normalize_category, year_from_date_text
 from blotter.operators.reports import count_by_type
 from blotter.session import run_folder
-from blotter.sources.export_lines import count_job_records, positional_field, read_incident_export
+from blotter.sources.export_lines import (
+    bind_headers,
+    count_job_records,
+    export_records,
+    positional_field,
+    read_incident_export,
+)
 from blotter.sources.keyed_counts import scan_keyed_counts
 from blotter.sources.sinks import read_text_lines, write_keyed_counts
 from blotter.sources.tables import read_count_lines, read_incident_lines, read_incidents
@@ -135,30 +141,45 @@ def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_year_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly counts of the count-job policy against the report-job policy on the same files.
 
-    One row per year on either side (null included), with ``difference`` as
-    report minus count. Both sides are small per-year aggregates before the
-    full outer join.
+    Both policies read the same assembled records in one pass: each record
+    yields its count-job year (the year text cut from field 2, digits only) and
+    its report-job year (the integer ``Year`` field bound by header name), and
+    a single aggregate counts both. One row per year on either side (null
+    included), with ``difference`` as report minus count.
     """
     lines = read_incident_lines(spark, data_dir)
-    count_side = (
-        year_counts(lines)
-        .filter(F.col("year").rlike(r"^[0-9]+$"))
-        .select(F.col("year").try_cast("int").alias("year"), "count")
-        .groupBy("year")
-        .agg(F.sum("count").alias("count_job"))
+    records = bind_headers(lines, export_records(lines))
+    count_year = year_from_date_text(_field(DATE_FIELD))
+    counted = (
+        (F.size("fields") >= DATE_FIELD + 1)
+        & (_field(0) != "ID")
+        & F.coalesce(count_year.rlike(r"^[0-9]+$"), F.lit(False))
     )
-    report_side = (
-        read_incident_export(lines)
-        .select(integer_value("year").alias("year"))
-        .groupBy("year")
-        .agg(F.count(F.lit(1)).alias("report_job"))
+    reported = (F.col("line_no") != F.col("header_line")) & (F.size("fields") > 0)
+    report_year = integer_value(F.get(F.col("fields"), F.col("pos_year")))
+    sides = records.select(
+        F.when(counted, count_year.try_cast("int")).alias("count_year"),
+        counted.alias("counted"),
+        report_year.alias("report_year"),
+        reported.alias("reported"),
+    ).select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("count").alias("side"), F.col("count_year").alias("year"), F.col("counted").alias("keep")),
+                F.struct(F.lit("report").alias("side"), F.col("report_year").alias("year"), F.col("reported").alias("keep")),
+            )
+        ).alias("s")
+    ).filter(F.col("s.keep"))
+    per_year = sides.groupBy(F.col("s.year").alias("year")).agg(
+        F.count_if(F.col("s.side") == "count").alias("count_job"),
+        F.count_if(F.col("s.side") == "report").alias("report_job"),
+    )
+    return per_year.select(
+        "year",
+        F.col("count_job").cast("bigint").alias("count_job"),
+        F.col("report_job").cast("bigint").alias("report_job"),
+        (F.col("report_job") - F.col("count_job")).cast("bigint").alias("difference"),
     )
-    joined = count_side.join(report_side, count_side["year"].eqNullSafe(report_side["year"]), "full_outer")
-    return joined.select(
-        F.coalesce(count_side["year"], report_side["year"]).alias("year"),
-        F.coalesce("count_job", F.lit(0)).cast("bigint").alias("count_job"),
-        F.coalesce("report_job", F.lit(0)).cast("bigint").alias("report_job"),
-    ).withColumn("difference", F.col("report_job") - F.col("count_job"))
 
 
 # ---------------------------------------------------------------- mapper output

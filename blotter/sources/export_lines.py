@@ -170,17 +170,14 @@ def positional_field(lines: DataFrame, index: int) -> DataFrame:
     )
 
 
-def read_incident_export(lines: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
-    """Read export files by header name into text columns, as the report jobs load them.
+def bind_headers(lines: DataFrame, records: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
+    """Attach each file's header line and the position of every required name to its records.
 
-    The first line of each file is its header; later header copies are
-    ordinary records. Fields bind by header name per file, so files may order
-    their columns differently. Missing fields of short records and empty fields
-    are null; values are not trimmed. Fails when a file lacks a required name.
+    The header is the first line of each file, taken with an aggregate over the
+    lines (one row per file), checkpointed and counted, and broadcast when that
+    count is small. Fails when a file lacks a required name.
     """
     columns = columns or EXPORT_HEADER_COLUMNS
-    # The header is the first line of each file: one row per file, taken with
-    # an aggregate over the lines rather than from the assembled records.
     headers = (
         lines.groupBy("file_name")
         .agg(F.min("line_no").alias("header_line"), F.min_by("line", "line_no").alias("header"))
@@ -200,12 +197,24 @@ def read_incident_export(lines: DataFrame, columns: dict[str, str] | None = None
     missing = lacking.head(1)
     if missing:
         raise ValueError(f"export file {missing[0]['file_name']} lacks a required header name")
+    return join_with_small(records, headers, ["file_name"])
+
+
+def read_incident_export(lines: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
+    """Read export files by header name into text columns, as the report jobs load them.
+
+    The first line of each file is its header; later header copies are
+    ordinary records. Fields bind by header name per file, so files may order
+    their columns differently. Missing fields of short records and empty fields
+    are null; values are not trimmed. Fails when a file lacks a required name.
+    """
+    columns = columns or EXPORT_HEADER_COLUMNS
 
     def field(col: str) -> Column:
         value = F.get(F.col("fields"), F.col(f"pos_{col}"))
         return F.when(value != "", value).alias(col)
 
-    bound = join_with_small(export_records(lines), headers, ["file_name"]).filter(
+    bound = bind_headers(lines, export_records(lines), columns).filter(
         (F.col("line_no") != F.col("header_line")) & (F.size("fields") > 0)
     )
     return bound.select("file_name", "line_no", *[field(c) for c in columns.values()])

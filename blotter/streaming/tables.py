@@ -69,7 +69,8 @@ def upsert(
         return partition() if partition else bucket_of(key_cols, buckets)
 
     incoming = rows.withColumn(BUCKET, part())
-    if _has_partitions(spark, path, BUCKET):
+    exists = _has_partitions(spark, path, BUCKET)
+    if exists:
         # The distinct partition values of one batch are few (bounded by the
         # bucket count or the batch's landing days).
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
@@ -80,8 +81,10 @@ def upsert(
     else:
         combined = incoming
     merged = merge(combined.drop(BUCKET)).withColumn(BUCKET, part())
-    # Materialise before overwriting: the new files must not depend on the old ones.
-    merged = merged.checkpoint(eager=True)
+    if exists:
+        # Materialise before overwriting: the new files must not depend on the
+        # old ones. Only the touched partitions are materialised.
+        merged = merged.checkpoint(eager=True)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

@@ -116,3 +116,42 @@ def test_missing_header_name_fails(spark):
     lines = spark.createDataFrame([("d.csv", 1, "ID,Date"), ("d.csv", 2, "1,x")], "file_name string, line_no bigint, line string")
     with pytest.raises(ValueError):
         read_incident_export(lines)
+
+
+def test_policy_year_reconciliation_matches_python(spark, monkeypatch):
+    import re
+
+    from blotter.plans import count_jobs
+
+    def year_text(value):
+        value = value.strip()
+        if not value:
+            return None
+        pieces = value.split()[0].split("/")
+        return pieces[2] if len(pieces) == 3 and pieces[2] else None
+
+    def int_value(value):
+        m = re.fullmatch(r"\s*([+-]?\d+)(?:\.\d+)?\s*", value or "")
+        return int(m.group(1)) if m else None
+
+    count_side, report_side = {}, {}
+    headers = {}
+    for name, first, rec in python_records():
+        if name not in headers:
+            headers[name] = rec
+            continue
+        if rec and rec[0] != "ID" and len(rec) >= 3:
+            y = year_text(rec[2])
+            if y is not None and y.isdigit():
+                count_side[int(y)] = count_side.get(int(y), 0) + 1
+        if rec:
+            pos = headers[name].index("Year")
+            y = int_value(rec[pos]) if pos < len(rec) else None
+            report_side[y] = report_side.get(y, 0) + 1
+    want = {
+        y: (count_side.get(y, 0), report_side.get(y, 0), report_side.get(y, 0) - count_side.get(y, 0))
+        for y in set(count_side) | set(report_side)
+    }
+    monkeypatch.setattr(count_jobs, "read_incident_lines", lambda spark, data_dir: lines_frame(spark))
+    got = {r.year: (r.count_job, r.report_job, r.difference) for r in count_jobs.policy_year_reconciliation(spark, "unused").collect()}
+    assert got == want
