@@ -15,7 +15,8 @@ from blotter.operators import evaluation, features, models
 from blotter.operators.cleaning import prepare_incidents
 from blotter.operators.sampling import bernoulli_sample, with_split
 from blotter.plans.report_queries import PREPARED_CTE
-from blotter.session import shared_dir
+from blotter.session import run_folder, shared_dir
+from blotter.sources.sinks import read_json_report, write_json_report
 from blotter.sources.tables import read_incidents, read_model_configs
 
 SEED = 42
@@ -87,10 +88,21 @@ def fit_feature_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.assemble_features(split.features, tagged, keep=("id", "split", "label"))
 
 
-def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five training rows with inputs, feature vector and the position legend."""
+PREVIEW_SCHEMA = (
+    "primary_type string, district int, hour int, domestic_str string, "
+    "feature_positions_note string, features_vector array<double>"
+)
+
+
+def feature_preview(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Five training rows with inputs, feature vector and the position legend, written as JSON.
+
+    Null fields are written as null; the rows are returned as read back.
+    """
     split = trained_split(spark, data_dir)
-    return features.feature_preview(split.features, split.train, 5)
+    path = output or run_folder(spark, "feature-preview")
+    write_json_report(features.feature_preview(split.features, split.train, 5), path, single_file=True)
+    return read_json_report(spark, path, PREVIEW_SCHEMA)
 
 
 # ---------------------------------------------------------------- classifiers

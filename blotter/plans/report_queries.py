@@ -7,11 +7,16 @@ over views named after the tables; the tests run both and compare them.
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import cleaning, reports
 from blotter.operators.sampling import DRAW_COLUMNS, bernoulli_sample, uniform_draw, with_split
+from blotter.session import run_folder
+from blotter.sources.sinks import read_json_report, write_json_report
 from blotter.sources.tables import read_incidents
 
 # ---------------------------------------------------------------- SQL pieces
@@ -443,14 +448,48 @@ def sampled_arrest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.arrest_rate_by_type(sample).withColumnRenamed("n", "n_sampled")
 
 
-def run_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw, cleaned and sampled row counts with the sample fraction, from one scan."""
+RUN_RECORD_SCHEMA = (
+    "utc_timestamp string, spark_master string, app_name string, input_path string, output_dir string, "
+    "raw_rows bigint, cleaned_rows bigint, sample_fraction double, sampled_rows bigint, seconds_load_and_prepare double"
+)
+
+
+def run_row_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Raw, cleaned and sampled row counts with the sample fraction, from one scan.
+
+    Writes the run record (time, master, application name, input and output
+    paths, the counts and the load seconds) as JSON and returns the counts as
+    read back from it.
+    """
+    path = output or run_folder(spark, "run-record")
+    start = time.perf_counter()
     raw = read_incidents(spark, data_dir)
     prepared = cleaning.prepare_incidents(raw)
     drawn = uniform_draw(DRAW_COLUMNS, "sample", SEED) < F.lit(SAMPLE_FRACTION)
-    return prepared.agg(
+    counts = prepared.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count(F.lit(1)).alias("cleaned_rows"),
-        F.lit(SAMPLE_FRACTION).cast("double").alias("sample_fraction"),
         F.count_if(drawn).alias("sampled_rows"),
+    ).first()
+    seconds = time.perf_counter() - start
+    record = spark.createDataFrame(
+        [
+            (
+                dt.datetime.now(dt.timezone.utc).isoformat(),
+                spark.sparkContext.master,
+                spark.sparkContext.appName,
+                data_dir,
+                path,
+                int(counts["raw_rows"]),
+                int(counts["cleaned_rows"]),
+                float(SAMPLE_FRACTION),
+                int(counts["sampled_rows"]),
+                float(seconds),
+            )
+        ],
+        RUN_RECORD_SCHEMA,
+    )
+    write_json_report(record, path, single_file=True)
+    return read_json_report(spark, path, RUN_RECORD_SCHEMA).select(
+        "raw_rows", "cleaned_rows", "sample_fraction", "sampled_rows"
     )
