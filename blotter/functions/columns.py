@@ -97,21 +97,29 @@ def hour_of_day(c: Column | str) -> Column:
 
     The whole text must match (marker in any case) and the calendar date must
     exist; otherwise null. No time zone or daylight-saving rule applies.
+
+    Each shape is checked with one regular expression; its fields then sit at
+    fixed positions, so they are cut with substrings and the date is checked
+    with integer arithmetic instead of a date parser.
     """
     text = _col(c)
-    h12 = F.regexp_extract(text, _DATE_12H, 4)
-    h24 = F.regexp_extract(text, _DATE_24H, 4)
-    is12 = h12 != ""
-    is24 = h24 != ""
-
-    def group(i: int) -> Column:
-        return F.when(is12, F.regexp_extract(text, _DATE_12H, i)).otherwise(F.regexp_extract(text, _DATE_24H, i))
-
-    date_ok = F.try_to_date(F.concat_ws("-", group(3), group(1), group(2)), "yyyy-MM-dd").isNotNull()
-    pm = F.upper(F.regexp_extract(text, _DATE_12H, 7)) == "PM"
-    hour12 = (h12.try_cast("int") % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    hour = F.when(is12, hour12).when(is24, h24.try_cast("int"))
-    return F.when(date_ok, hour).otherwise(F.lit(None).cast("int")).cast("int")
+    is12 = text.rlike(_DATE_12H)
+    is24 = text.rlike(_DATE_24H)
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).try_cast("int")
+
+    month, day, year, hh = part(1, 2), part(4, 2), part(7, 4), part(12, 2)
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    days_in_month = (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+    date_ok = month.between(1, 12) & day.between(F.lit(1), days_in_month)
+    pm = F.upper(F.substring(text, 21, 2)) == "PM"
+    hour = F.when(is12, (hh % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))).when(is24, hh)
+    return F.when((is12 | is24) & date_ok, hour).cast("int")
 
 
 def year_from_date_text(c: Column | str) -> Column:
