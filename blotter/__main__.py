@@ -16,6 +16,7 @@ JOBS = {
     "model-export": lambda spark, a: jobs.model_export_job(spark, a.data, a.out, sample_fraction=a.fraction),
     "train-compare": lambda spark, a: jobs.train_compare_job(spark, a.data, sample_fraction=a.fraction),
     "batch-score": lambda spark, a: jobs.batch_score_incidents(spark, a.data, a.out),
+    "count-all": lambda spark, a: count_jobs.count_job_all(spark, a.data, a.out),
     "count-types": lambda spark, a: count_jobs.count_job_types(spark, a.data, a.out),
     "count-locations": lambda spark, a: count_jobs.count_job_locations(spark, a.data, a.out),
     "count-years": lambda spark, a: count_jobs.count_job_years(spark, a.data, a.out),

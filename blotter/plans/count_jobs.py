@@ -128,6 +128,59 @@ def count_job_arrests_by_district(spark: SparkSession, data_dir: str, output: st
     return _lines_job(spark, data_dir, district_arrest_counts, "district", "count-job-district-arrests", output)
 
 
+# Count tasks of the single-pass job: name, field read, and the key it yields.
+def _all_count_keys() -> list[tuple[str, int, Column]]:
+    district = lstrip_ws(_field(DISTRICT_FIELD))
+    return [
+        ("type", TYPE_FIELD, normalize_category(_field(TYPE_FIELD))),
+        ("location", LOCATION_FIELD, normalize_category(_field(LOCATION_FIELD))),
+        ("year", DATE_FIELD, year_from_date_text(_field(DATE_FIELD))),
+        ("arrest", ARREST_FIELD, arrest_status(_field(ARREST_FIELD))),
+        (
+            "district",
+            DISTRICT_FIELD,
+            F.when((F.lower(_field(ARREST_FIELD)) == "true") & (district != ""), district),
+        ),
+    ]
+
+
+def all_counts(lines: DataFrame) -> DataFrame:
+    """Every count-job distribution from one pass over the export records.
+
+    Each kept record yields one (task, key) pair per count it takes part in; a
+    single aggregate, combined map-side, counts them all. Output: task, key, count.
+    """
+    records = count_job_records(lines, 1)
+    pairs = F.array(
+        *[
+            F.struct(F.lit(task).alias("task"), F.when(F.size("fields") >= index + 1, key).alias("key"))
+            for task, index, key in _all_count_keys()
+        ]
+    )
+    keyed = records.select(F.explode(pairs).alias("p")).select("p.task", "p.key").filter(F.col("key").isNotNull())
+    return keyed.groupBy("task", "key").agg(F.count(F.lit(1)).alias("count"))
+
+
+def count_job_all(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Count job: all five distributions from one parse of the export lines.
+
+    Writes one headerless ``key<TAB>count`` text output per task (folders
+    ``task=<name>``), each in key order, replacing earlier output; returns the
+    counts as read back.
+    """
+    path = output or run_folder(spark, "count-job-all")
+    counts = all_counts(read_incident_lines(spark, data_dir))
+    lines = counts.orderBy("task", "key").select("task", F.concat_ws("\t", "key", F.col("count").cast("string")).alias("value"))
+    lines.write.mode("overwrite").partitionBy("task").text(path)
+    back = spark.read.text(path)
+    pattern = r"(?s)^(.*)\t([+-]?\d+)$"
+    return back.select(
+        F.col("task").cast("string").alias("task"),
+        F.regexp_extract("value", pattern, 1).alias("key"),
+        F.regexp_extract("value", pattern, 2).cast("bigint").alias("count"),
+    )
+
+
 def positional_field_scan(spark: SparkSession, data_dir: str, index: int = LOCATION_FIELD) -> DataFrame:
     """One field by position from export lines, as the count jobs read it."""
     return positional_field(read_incident_lines(spark, data_dir), index)

@@ -155,3 +155,21 @@ def test_policy_year_reconciliation_matches_python(spark, monkeypatch):
     monkeypatch.setattr(count_jobs, "read_incident_lines", lambda spark, data_dir: lines_frame(spark))
     got = {r.year: (r.count_job, r.report_job, r.difference) for r in count_jobs.policy_year_reconciliation(spark, "unused").collect()}
     assert got == want
+
+
+def test_single_pass_counts_equal_separate_jobs(spark):
+    from blotter.plans import count_jobs
+
+    lines = lines_frame(spark)
+    together = {(r.task, r.key): r["count"] for r in count_jobs.all_counts(lines).collect()}
+    separate = {}
+    for task, build in (
+        ("type", count_jobs.type_counts),
+        ("location", count_jobs.location_counts),
+        ("year", count_jobs.year_counts),
+        ("arrest", count_jobs.arrest_status_counts),
+        ("district", count_jobs.district_arrest_counts),
+    ):
+        for r in build(lines).collect():
+            separate[(task, r[0])] = r["count"]
+    assert together == separate
