@@ -27,11 +27,11 @@ NOT_ARRESTED = "Not Arrested"
 
 # Integer text: optional white space and sign, digits, an optional dot with
 # digits, optional white space. The value is the integer part.
-_INTEGER_TEXT = r"^\s*([+-]?\d+)(?:\.\d+)?\s*$"
+_INTEGER_TEXT = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)(?:\.[0-9]+)?[ \t\n\x0B\f\r]*\z"
 
 # Date shapes that carry an hour: 12-hour with an AM/PM marker, then 24-hour.
-_DATE_12H = r"^(\d{2})/(\d{2})/(\d{4}) (0[1-9]|1[0-2]):([0-5]\d):([0-5]\d) ([AaPp][Mm])$"
-_DATE_24H = r"^(\d{2})/(\d{2})/(\d{4}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
+_DATE_12H = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AaPp][Mm]\z"
+_DATE_24H = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,7 +40,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space, Unicode spaces and tabs included."""
-    return F.regexp_replace(_col(c), rf"(?U)^{_WS}+|{_WS}+$", "")
+    return F.regexp_replace(_col(c), rf"(?U)^{_WS}+|{_WS}+\z", "")
 
 
 def lstrip_ws(c: Column | str) -> Column:

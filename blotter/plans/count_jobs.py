@@ -21,6 +21,7 @@ from blotter.session import run_folder
 from blotter.sources.export_lines import (
     bind_headers,
     count_job_records,
+    field_at,
     export_records,
     positional_field,
     read_incident_export,
@@ -38,7 +39,7 @@ DISTRICT_FIELD = 11
 
 
 def _field(index: int) -> Column:
-    return F.get(F.col("fields"), index)
+    return field_at("fields", index)
 
 
 def keyed_field_counts(lines: DataFrame, index: int, key: Column, name: str, keep: Column | None = None) -> DataFrame:
@@ -86,8 +87,8 @@ def district_arrest_counts(lines: DataFrame) -> DataFrame:
 def read_keyed_output(spark: SparkSession, path: str, key: str, value: str, value_type: str = "bigint") -> DataFrame:
     """Parse written ``key<TAB>value`` lines back into typed rows (split at the last tab)."""
     lines = read_text_lines(spark, path)
-    parts = F.regexp_extract("line", r"(?s)^(.*)\t([+-]?\d+)$", 1), F.regexp_extract(
-        "line", r"(?s)^(.*)\t([+-]?\d+)$", 2
+    parts = F.regexp_extract("line", r"(?s)^(.*)\t([+-]?[0-9]+)\z", 1), F.regexp_extract(
+        "line", r"(?s)^(.*)\t([+-]?[0-9]+)\z", 2
     )
     return lines.select(parts[0].alias(key), parts[1].cast(value_type).alias(value))
 
@@ -173,7 +174,7 @@ def count_job_all(spark: SparkSession, data_dir: str, output: str | None = None)
     lines = counts.orderBy("task", "key").select("task", F.concat_ws("\t", "key", F.col("count").cast("string")).alias("value"))
     lines.write.mode("overwrite").partitionBy("task").text(path)
     back = spark.read.text(path)
-    pattern = r"(?s)^(.*)\t([+-]?\d+)$"
+    pattern = r"(?s)^(.*)\t([+-]?[0-9]+)\z"
     return back.select(
         F.col("task").cast("string").alias("task"),
         F.regexp_extract("value", pattern, 1).alias("key"),
@@ -209,7 +210,7 @@ def policy_year_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         & F.coalesce(count_year.rlike(r"^[0-9]+$"), F.lit(False))
     )
     reported = (F.col("line_no") != F.col("header_line")) & (F.size("fields") > 0)
-    report_year = integer_value(F.get(F.col("fields"), F.col("pos_year")))
+    report_year = integer_value(field_at("fields", F.col("pos_year")))
     sides = records.select(
         F.when(counted, count_year.try_cast("int")).alias("count_year"),
         counted.alias("counted"),
@@ -262,7 +263,7 @@ def reduce_mapper_output(spark: SparkSession, data_dir: str, output: str | None
     )
     lines.write.mode("overwrite").partitionBy("task").text(path)
     back = spark.read.text(path)
-    pattern = r"(?s)^(.*)\t([+-]?\d+)$"
+    pattern = r"(?s)^(.*)\t([+-]?[0-9]+)\z"
     return back.select(
         F.col("task").cast("string").alias("task"),
         F.regexp_extract("value", pattern, 1).alias("key"),
@@ -287,8 +288,8 @@ WITH s AS (SELECT task, regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') AS t FR
 p AS (SELECT task,
              CASE WHEN instr(t, chr(9)) > 0 THEN substr(t, 1, instr(t, chr(9)) - 1) END AS key,
              CASE WHEN instr(t, chr(9)) > 0 THEN substr(t, instr(t, chr(9)) + 1) END AS rest FROM s)
-SELECT task, key, CAST(regexp_extract(rest, '^\\s*([+-]?\\d{{1,38}})\\s*$', 1) AS DECIMAL(38,0)) AS value
-FROM p WHERE key IS NOT NULL AND key <> '' AND regexp_full_match(rest, '\\s*[+-]?\\d{{1,38}}\\s*')
+SELECT task, key, CAST(regexp_extract(rest, '^[ \\t\\n\\x0B\\f\\r]*([+-]?[0-9]{{1,38}})[ \\t\\n\\x0B\\f\\r]*$', 1) AS DECIMAL(38,0)) AS value
+FROM p WHERE key IS NOT NULL AND key <> '' AND regexp_full_match(rest, '[ \\t\\n\\x0B\\f\\r]*[+-]?[0-9]{{1,38}}[ \\t\\n\\x0B\\f\\r]*')
 """
 
 # Exact totals per task and key.

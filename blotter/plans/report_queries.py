@@ -31,7 +31,7 @@ def strip_sql(x: str) -> str:
 
 def int_value_sql(x: str) -> str:
     """DuckDB text of the integer value of integer text ``x`` (null when not integer)."""
-    return f"TRY_CAST(NULLIF(regexp_extract({x}, '^\\s*([+-]?\\d+)(?:\\.\\d+)?\\s*$', 1), '') AS INTEGER)"
+    return f"TRY_CAST(NULLIF(regexp_extract({x}, '^[ \\t\\n\\x0B\\f\\r]*([+-]?[0-9]+)(?:\\.[0-9]+)?[ \\t\\n\\x0B\\f\\r]*$', 1), '') AS INTEGER)"
 
 
 def hour_sql(x: str) -> str:

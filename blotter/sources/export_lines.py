@@ -1,12 +1,11 @@
 """Raw CSV export files, read as text lines and turned into records and fields.
 
 The export files arrive as ``(file_name, line_no, line)`` rows. A CSV record may
-span lines when a quoted field holds a line break, so a line starts a new record
-exactly when the quotes before it in its file are balanced. That is a running
-quote parity per file, which this module computes as a two-level prefix sum:
-per-chunk totals first, then a window inside each chunk. No single task ever
-holds a whole file, so one huge export file cannot stall the job, and lines of
-single-line records (nearly all of them) never pass through a grouping.
+span lines when a quoted field holds a line break. Only lines with an odd
+number of quotes open or close such a break, and they are rare, so records are
+found by ranking just those lines per file: consecutive pairs bound a spanning
+record. Every other line is a record on its own and is never shuffled or
+sorted, whatever the size of its file.
 
 Fields are split on commas outside quotes; a quoted field is unquoted and its
 doubled quotes collapsed. All of this runs as built-in expressions.
@@ -19,9 +18,6 @@ from pyspark.sql import functions as F
 
 from blotter.operators.joins import join_with_small, materialise_small
 
-# Lines per chunk of the prefix sum. Bounds the rows of one window partition.
-CHUNK_LINES = 1 << 16
-
 # A comma outside quotes: an even number of quotes follows it up to the end.
 _FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 
@@ -38,7 +34,7 @@ EXPORT_HEADER_COLUMNS = {
 }
 
 
-def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def assemble_records(lines: DataFrame) -> DataFrame:
     """Join physical lines into CSV records.
 
     Input columns ``file_name``, ``line_no``, ``line``. A trailing carriage
@@ -46,71 +42,48 @@ def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
     with ``file_name``, ``line_no`` (of the record's first line) and ``record``
     (its lines joined by ``\\n``). Empty lines become empty records.
 
-    Plan: one shuffle of the lines into (file, chunk) windows computes each
-    line's quote count before it inside its chunk, for both possible parities
-    at the chunk's start. A small per-chunk table then resolves the real parity
-    of every chunk and the record a chunk's first lines continue. Only lines of
-    records that span several lines are shuffled a second time.
+    A line continues the previous record exactly when an odd number of lines
+    with an odd count of quotes comes before it in its file. Only those
+    odd-quote lines, which open or close a quoted line break, are ranked per
+    file; consecutive pairs of them bound the records that span lines. Those
+    spans are expanded to their member lines and joined to all lines (broadcast
+    once their size is checked), so the bulk of the lines is neither shuffled
+    nor sorted, and only the lines of spanning records are regrouped.
     """
-    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    even = F.col("local_before") % 2 == 0
-    local = (
-        lines.select(
-            "file_name",
-            "line_no",
-            F.regexp_replace("line", r"\r\z", "").alias("line"),
-        )
-        .withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
-        .withColumn("quotes", F.length("line") - F.length(F.regexp_replace("line", '"', "")))
-        .withColumn(
-            "local_before",
-            F.coalesce(F.sum("quotes").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        )
-        # Last record start at or before each line, if the chunk starts outside
-        # quotes (even) or inside them (odd); and whether the next line starts one.
-        .withColumn("start_if_even", F.max(F.when(even, F.col("line_no"))).over(upto))
-        .withColumn("start_if_odd", F.max(F.when(~even, F.col("line_no"))).over(upto))
-        .withColumn("next_even", F.lead(even).over(in_chunk))
-    )
-
-    # Per chunk: quote total and its last start under either parity; then, over
-    # the few chunks of each file, the real parity and the carried start.
-    per_chunk = local.groupBy("file_name", "chunk").agg(
-        F.sum("quotes").alias("chunk_quotes"),
-        F.max(F.when(even, F.col("line_no"))).alias("last_if_even"),
-        F.max(F.when(~even, F.col("line_no"))).alias("last_if_odd"),
-    )
-    by_chunk = Window.partitionBy("file_name").orderBy("chunk")
-    parity = (
-        F.coalesce(F.sum("chunk_quotes").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+    line = F.col("line")
+    base = lines.select(
+        "file_name",
+        "line_no",
+        F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line).alias("line"),
     )
-    chunks = (
-        per_chunk.withColumn("odd_start", parity == 1)
-        .withColumn("last_start", F.when(F.col("odd_start"), F.col("last_if_odd")).otherwise(F.col("last_if_even")))
-        .withColumn("carried", F.max("last_start").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)))
-        .select("file_name", "chunk", "odd_start", "carried")
+    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
+    odd = base.filter(quotes % 2 == 1).select(
+        "file_name", "line_no", F.row_number().over(Window.partitionBy("file_name").orderBy("line_no")).alias("k")
     )
-
-    odd = F.col("odd_start")
-    flagged = local.join(chunks, ["file_name", "chunk"]).select(
+    opens = odd.filter(F.col("k") % 2 == 1).select("file_name", F.col("line_no").alias("start"), "k")
+    closes = odd.filter(F.col("k") % 2 == 0).select("file_name", F.col("line_no").alias("end"), (F.col("k") - 1).alias("k"))
+    spans, _ = materialise_small(opens.join(closes, ["file_name", "k"], "left").select("file_name", "start", "end"))
+
+    # A quote left open runs to the end of its file.
+    open_ended = spans.filter(F.col("end").isNull())
+    if open_ended.head(1):
+        last = base.join(F.broadcast(open_ended.select("file_name")), "file_name", "left_semi").groupBy(
+            "file_name"
+        ).agg(F.max("line_no").alias("last"))
+        spans = spans.join(last, "file_name", "left").select(
+            "file_name", "start", F.coalesce("end", "last").alias("end")
+        )
+    members = spans.select(
         "file_name",
-        "line_no",
-        "line",
-        F.when(odd, ~even).otherwise(even).alias("starts"),
-        F.when(odd, ~F.col("next_even")).otherwise(F.col("next_even")).alias("next_starts"),
-        F.coalesce(F.when(odd, F.col("start_if_odd")).otherwise(F.col("start_if_even")), F.col("carried")).alias(
-            "record_start"
-        ),
+        F.col("start").alias("record_start"),
+        F.explode(F.sequence("start", "end")).alias("line_no"),
+    )
+    tagged = join_with_small(base, members, ["file_name", "line_no"], how="left")
+    single = tagged.filter(F.col("record_start").isNull()).select(
+        "file_name", "line_no", F.col("line").alias("record")
     )
-
-    # A line that starts a record and is followed by another start is a whole
-    # record on its own. The rest (continuations, and a chunk's last line,
-    # whose successor is in the next chunk) is regrouped by record start.
-    whole = F.col("starts") & F.coalesce(F.col("next_starts"), F.lit(False))
-    single = flagged.filter(whole).select("file_name", "line_no", F.col("line").alias("record"))
     grouped = (
-        flagged.filter(~whole)
+        tagged.filter(F.col("record_start").isNotNull())
         .groupBy("file_name", "record_start")
         .agg(
             F.array_join(
@@ -123,28 +96,45 @@ def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
     return single.unionByName(grouped)
 
 
-def split_fields(record: Column | str) -> Column:
-    """Quote-aware split of a CSV record into an array of unquoted field texts.
+def unquote(field: Column) -> Column:
+    """A field as CSV reads it: a field that starts and ends with a double quote
+    loses them and its doubled quotes collapse; other fields stay as written."""
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    An empty record gives an empty array. A field that starts and ends with a
-    double quote is unquoted and its doubled quotes collapsed; other fields are
-    kept as written, white space included.
+
+def split_raw_fields(record: Column | str) -> Column:
+    """Quote-aware split of a CSV record into its fields as written (still quoted).
+
+    An empty record gives an empty array. Fields are unquoted only when read,
+    with :func:`field_at`, so a job pays for the fields it uses.
     """
     rec = F.col(record) if isinstance(record, str) else record
-    raw = F.split(rec, _FIELD_SEPARATOR, -1)
-    unquoted = F.transform(
-        raw,
-        lambda f: F.when(
-            f.rlike(r'(?s)^".*"\z') & (F.length(f) >= 2),
-            F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
-        ).otherwise(f),
-    )
-    return F.when(rec == "", F.array().cast("array<string>")).otherwise(unquoted)
+    # A quote left open at the end of a file runs to the end of the record.
+    unbalanced = (F.length(rec) - F.length(F.replace(rec, F.lit('"'), F.lit("")))) % 2 == 1
+    closed = F.when(unbalanced, F.concat(rec, F.lit('"'))).otherwise(rec)
+    return F.when(rec == "", F.array().cast("array<string>")).otherwise(F.split(closed, _FIELD_SEPARATOR, -1))
+
+
+def split_fields(record: Column | str) -> Column:
+    """Quote-aware split of a CSV record into an array of unquoted field texts."""
+    return F.transform(split_raw_fields(record), unquote)
+
+
+def field_at(fields: Column | str, index: Column | int) -> Column:
+    """The unquoted field at a 0-based position of a raw field array; null past the end."""
+    arr = F.col(fields) if isinstance(fields, str) else fields
+    return unquote(F.get(arr, index))
 
 
 def export_records(lines: DataFrame) -> DataFrame:
-    """Records of export lines as field arrays: ``file_name``, ``line_no``, ``fields``."""
-    return assemble_records(lines).select("file_name", "line_no", split_fields("record").alias("fields"))
+    """Records of export lines: ``file_name``, ``line_no`` and ``fields`` as written (see :func:`field_at`)."""
+    # The split runs once per record inside a generator: filters and keys that
+    # read the fields then use the produced array instead of being rewritten to
+    # split the record again for every reference.
+    once = F.inline(F.array(F.struct(split_raw_fields("record").alias("fields"))))
+    return assemble_records(lines).select("file_name", "line_no", once)
 
 
 def count_job_records(lines: DataFrame, min_fields: int) -> DataFrame:
@@ -155,7 +145,7 @@ def count_job_records(lines: DataFrame, min_fields: int) -> DataFrame:
     """
     records = export_records(lines)
     return records.filter(
-        (F.size("fields") >= F.lit(max(min_fields, 1))) & (F.get(F.col("fields"), 0) != F.lit("ID"))
+        (F.size("fields") >= F.lit(max(min_fields, 1))) & (field_at("fields", 0) != F.lit("ID"))
     )
 
 
@@ -166,7 +156,7 @@ def positional_field(lines: DataFrame, index: int) -> DataFrame:
     the raw field text, unquoted and unstripped.
     """
     return count_job_records(lines, index + 1).select(
-        "file_name", "line_no", F.get(F.col("fields"), index).alias("field")
+        "file_name", "line_no", field_at("fields", index).alias("field")
     )
 
 
@@ -185,7 +175,7 @@ def bind_headers(lines: DataFrame, records: DataFrame, columns: dict[str, str] |
             "file_name",
             "header_line",
             *[
-                (F.array_position(split_fields(F.regexp_replace("header", r"\r\z", "")), name) - 1)
+                (F.array_position(split_fields(F.regexp_replace("header", "\r$", "")), name) - 1)
                 .cast("int")
                 .alias(f"pos_{col}")
                 for name, col in columns.items()
@@ -211,7 +201,7 @@ def read_incident_export(lines: DataFrame, columns: dict[str, str] | None = None
     columns = columns or EXPORT_HEADER_COLUMNS
 
     def field(col: str) -> Column:
-        value = F.get(F.col("fields"), F.col(f"pos_{col}"))
+        value = field_at("fields", F.col(f"pos_{col}"))
         return F.when(value != "", value).alias(col)
 
     bound = bind_headers(lines, export_records(lines), columns).filter(

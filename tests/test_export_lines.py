@@ -32,19 +32,29 @@ FILE_B = [line + "\r" for line in [
     "ID,8,,,,,,",
 ]]
 FILE_C = [HEADER]
+# A record over three lines whose middle line has an even number of quotes,
+# then a quote that is never closed.
+FILE_D = [
+    HEADER,
+    '9,AA9,01/02/2020 12:05:00 AM,X,0210,THEFT,"first',
+    'middle ""quoted"" part',
+    'last",STREET,true,false,0101,001,2020,x',
+    '10,AA10,01/02/2020 12:05:00 AM,X,0210,THEFT,"never closed',
+    "11,AA11,tail",
+]
 
 
 def lines_frame(spark):
     rows = []
-    for name, lines in (("a.csv", FILE_A), ("b.csv", FILE_B), ("c.csv", FILE_C)):
+    for name, lines in (("a.csv", FILE_A), ("b.csv", FILE_B), ("c.csv", FILE_C), ("d.csv", FILE_D)):
         rows += [(name, i + 1, line) for i, line in enumerate(lines)]
     return spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
 
 
 def python_records():
     out = []
-    for name, lines in (("a.csv", FILE_A), ("b.csv", FILE_B), ("c.csv", FILE_C)):
-        text = "\n".join(line[:-1] if line.endswith("\r") else line for line in lines) + "\n"
+    for name, lines in (("a.csv", FILE_A), ("b.csv", FILE_B), ("c.csv", FILE_C), ("d.csv", FILE_D)):
+        text = "\n".join(line[:-1] if line.endswith("\r") else line for line in lines)
         reader = csv.reader(io.StringIO(text, newline=""))
         prev = 0
         for rec in reader:
@@ -53,11 +63,10 @@ def python_records():
     return out
 
 
-@pytest.mark.parametrize("chunk_lines", [1 << 16, 2, 3])
-def test_records_match_python_csv(spark, chunk_lines):
+def test_records_match_python_csv(spark):
     got = {
         (r.file_name, r.line_no): list(r.fields)
-        for r in assemble_records(lines_frame(spark), chunk_lines)
+        for r in assemble_records(lines_frame(spark))
         .select("file_name", "line_no", split_fields("record").alias("fields"))
         .collect()
     }
@@ -85,7 +94,7 @@ def test_count_jobs_match_python(spark):
             types[cat(rec[5])] = types.get(cat(rec[5]), 0) + 1
     got = {r.primary_type: r["count"] for r in count_jobs.type_counts(lines).collect()}
     assert got == types
-    assert got["THEFT"] == 3
+    assert got["THEFT"] == 5
 
     districts = {}
     for rec in records:
@@ -93,7 +102,7 @@ def test_count_jobs_match_python(spark):
             key = rec[11].lstrip()
             districts[key] = districts.get(key, 0) + 1
     got = {r.district: r["count"] for r in count_jobs.district_arrest_counts(lines).collect()}
-    assert got == districts == {"001": 1, "001 ": 1}
+    assert got == districts == {"001": 2, "001 ": 1}
 
 
 def test_read_by_header_name(spark):
