@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions import label_from_flag, normalize_category
 from blotter.operators.quality import current_incidents
-from blotter.streaming.tables import append_changes, read_changes, read_keyed, upsert
+from blotter.streaming.tables import append_changes, read_changes
 
 # Landing schema of incident rows.
 INCIDENT_SCHEMA = (
@@ -24,8 +24,6 @@ INCIDENT_SCHEMA = (
     "district string, year string, updated_on timestamp_ntz, ingested_at timestamp_ntz"
 )
 
-# How far landing time may run ahead of a row before its day is closed.
-LANDING_DELAY = "1 day"
 
 
 def landing_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -127,36 +125,28 @@ def stream_type_counts(
 def start_landing_day_stream(
     spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Start the landing monitor: rows and arrests per (landing day, id), kept in a table.
+    """Start the landing monitor: rows and arrests per (landing day, id), kept as a change log.
 
-    The stateful aggregate holds only days still open under the watermark on
-    landing time; each batch's updated (day, id) totals are upserted into a
-    table partitioned by key bucket, from which the per-day report is read.
+    Each micro-batch is reduced to one row per (day, id) with its rows and
+    arrests and written to its own folder of the log, so a batch costs its own
+    size and a replayed batch replaces its folder with the same rows. Days need
+    no watermark: a late row simply adds to its day when the report is read.
     """
-    per_id = (
-        landing_stream(spark, landing, files_per_batch)
-        .withColumn("landed", F.col("ingested_at").cast("timestamp"))
-        .withWatermark("landed", LANDING_DELAY)
-        .groupBy(F.window("landed", "1 day").alias("window"), "id")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum(label_from_flag("arrest")).alias("arrests"))
-        .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "id", "rows", "arrests")
-    )
 
-    def replace_latest(rows: DataFrame) -> DataFrame:
-        # The stateful aggregate emits running totals, so a later total for the
-        # same (day, id) supersedes the stored one: keep the largest.
-        return rows.groupBy("window_start", "id").agg(F.max("rows").alias("rows"), F.max("arrests").alias("arrests"))
+    def per_day_and_id(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(
+            F.date_trunc("day", F.col("ingested_at")).cast("timestamp_ntz").alias("window_start"), "id"
+        ).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(label_from_flag("arrest")).cast("bigint").alias("arrests"),
+        )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Partitioned by landing day: a batch rewrites only the days it touches.
-        upsert(
-            spark, table, batch, ["window_start", "id"], replace_latest,
-            partition=lambda: F.date_format("window_start", "yyyyMMdd").cast("int"),
-        )
+        append_changes(table, batch, batch_id, per_day_and_id)
 
     return (
-        per_id.writeStream.outputMode("update")
-        .foreachBatch(apply)
+        landing_stream(spark, landing, files_per_batch)
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -164,8 +154,13 @@ def start_landing_day_stream(
 
 
 def landing_day_report(spark: SparkSession, table: str) -> DataFrame:
-    """Rows, arrests and distinct ids per landing day from the monitor's table."""
-    return read_keyed(spark, table).groupBy("window_start").agg(
+    """Rows, arrests and distinct ids per landing day from the monitor's log."""
+    per_id = (
+        spark.read.parquet(table)
+        .groupBy("window_start", "id")
+        .agg(F.sum("rows").alias("rows"), F.sum("arrests").alias("arrests"))
+    )
+    return per_id.groupBy("window_start").agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.sum("arrests").cast("bigint").alias("arrests"),
         F.count(F.lit(1)).alias("distinct_ids"),
