@@ -72,3 +72,25 @@ def test_training_rows_all_survive(spark, sf001):
     kept = split.train.filter(F.col("primary_type").isNotNull() & F.col("domestic_str").isNotNull()).count()
     assert split.train_vectors.count() == kept
     assert prepare_incidents(read_incidents(spark, sf001)).count() == split.train.count() + split.test.count()
+
+
+def test_binned_auc_close_to_exact(spark, sf001):
+    from blotter.operators.evaluation import auc_roc_value, type_mean_scorer
+
+    binned = model_queries.auc_roc_binned(spark, sf001).first().auc_roc
+    scored = type_mean_scorer(prepare_incidents(read_incidents(spark, sf001)), ("primary_type", "district", "hour"))
+    exact = auc_roc_value(scored, "score", "label")
+    assert abs(binned - exact) <= 0.01
+
+
+def test_sampled_rates_within_bounds(spark, sf001):
+    import math
+
+    from blotter.plans import report_queries
+
+    full = {r.primary_type: (r.arrest_rate, r.n) for r in report_queries.arrest_rate_by_type(spark, sf001).collect()}
+    for r in report_queries.sampled_arrest_rate(spark, sf001).collect():
+        p, n = full[r.primary_type]
+        assert abs(r.n_sampled - 0.05 * n) <= 4 * math.sqrt(0.0475 * n) + 1e-9
+        if n >= 2000:
+            assert abs(r.arrest_rate - p) <= 4 * math.sqrt(p * (1 - p) / (0.05 * n)) + 1e-9
