@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import join_with_small, materialise_small
+from blotter.operators.joins import BROADCAST_MAX_ROWS, join_with_small, materialise_small
 
 # A comma outside quotes: an even number of quotes follows it up to the end.
 _FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
@@ -67,9 +67,9 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     # A quote left open runs to the end of its file.
     open_ended = spans.filter(F.col("end").isNull())
     if open_ended.head(1):
-        last = base.join(F.broadcast(open_ended.select("file_name")), "file_name", "left_semi").groupBy(
-            "file_name"
-        ).agg(F.max("line_no").alias("last"))
+        open_files, n_open = materialise_small(open_ended.select("file_name"))
+        side = F.broadcast(open_files) if n_open <= BROADCAST_MAX_ROWS else open_files
+        last = base.join(side, "file_name", "left_semi").groupBy("file_name").agg(F.max("line_no").alias("last"))
         spans = spans.join(last, "file_name", "left").select(
             "file_name", "start", F.coalesce("end", "last").alias("end")
         )
