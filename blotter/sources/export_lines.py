@@ -217,7 +217,9 @@ def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False, co
     quoted line breaks but stops Spark from splitting a file across tasks, so
     it is off by default. All files must share one header layout (each file's
     header is checked against the first); files with differing layouts are read
-    with :func:`read_incident_export` from their lines. Fails when a required
+    with :func:`read_incident_export` from their lines, which also copes with a
+    file that mixes CRLF and LF endings while holding quoted line breaks (Spark's
+    multi-line CSV reader takes one line ending per file). Fails when a required
     header name is missing.
     """
     columns = columns or EXPORT_HEADER_COLUMNS
