@@ -95,3 +95,35 @@ def validation_counts(raw: DataFrame, key: str = "id", version: str = "updated_o
             F.lit("superseded_version").alias("check"), F.col("superseded_version").cast("bigint").alias("rows")
         )
     )
+
+
+def repeat_deliveries_by_day(raw: DataFrame, key: str = "id", version: str = "updated_on", landed: str = "ingested_at") -> DataFrame:
+    """Per landing day: rows, exact copies beyond the first, and corrected versions.
+
+    A corrected version is a row whose id already has a row with an earlier
+    ``version``. Identical rows land together, so copies count on their own day.
+    Both measures come from aggregates combined map-side (by full row, by id
+    and version) before anything is joined.
+    """
+    day = F.date_trunc("day", F.col(landed)).cast("timestamp_ntz")
+    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).select(
+        day.alias("day"), F.col("copies")
+    )
+    per_day = copies.groupBy("day").agg(
+        F.sum("copies").cast("bigint").alias("rows"),
+        F.sum(F.col("copies") - 1).cast("bigint").alias("exact_copies"),
+    )
+    versions = raw.groupBy(key, version, day.alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    first = raw.groupBy(key).agg(F.min(version).alias("first_version"))
+    corrections = (
+        versions.join(first, key)
+        .filter(F.col(version) > F.col("first_version"))
+        .groupBy("day")
+        .agg(F.sum("rows").cast("bigint").alias("corrected_versions"))
+    )
+    return per_day.join(corrections, "day", "left").select(
+        F.col("day").alias("landing_day"),
+        "rows",
+        "exact_copies",
+        F.coalesce("corrected_versions", F.lit(0)).cast("bigint").alias("corrected_versions"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.quality import QUARANTINE_CHECKS, current_incidents as merge_current
-from blotter.operators.quality import validation_counts, with_reasons
+from blotter.operators.quality import repeat_deliveries_by_day, validation_counts, with_reasons
 from blotter.plans.report_queries import WS_CLASS, hour_sql, int_value_sql
 from blotter.session import run_folder
 from blotter.sources.tables import INCIDENT_COLUMNS, read_incidents
@@ -114,3 +114,24 @@ WITH r AS (
   FROM incidents)
 SELECT id, updated_on, CASE WHEN len(reasons) = 0 THEN 'clean' ELSE 'quarantined' END AS status, reasons FROM r
 """
+
+
+def repeat_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day: rows, exact re-deliveries beyond the first copy, and corrected versions."""
+    return repeat_deliveries_by_day(read_incidents(spark, data_dir).select(*INCIDENT_COLUMNS))
+
+
+# DuckDB text of the per-landing-day repeat report.
+REPEAT_DELIVERY_REPORT_SQL = """
+WITH copies AS (
+  SELECT CAST(date_trunc('day', ingested_at) AS TIMESTAMP) AS day, COUNT(*) AS copies
+  FROM incidents GROUP BY ALL_COLUMNS_PLACEHOLDER),
+per_day AS (SELECT day, SUM(copies) AS rows, SUM(copies - 1) AS exact_copies FROM copies GROUP BY day),
+firsts AS (SELECT id, MIN(updated_on) AS first_version FROM incidents GROUP BY id),
+corr AS (
+  SELECT CAST(date_trunc('day', i.ingested_at) AS TIMESTAMP) AS day, COUNT(*) AS corrected_versions
+  FROM incidents i JOIN firsts f USING (id) WHERE i.updated_on > f.first_version GROUP BY 1)
+SELECT p.day AS landing_day, CAST(p.rows AS BIGINT) AS rows, CAST(p.exact_copies AS BIGINT) AS exact_copies,
+       CAST(coalesce(c.corrected_versions, 0) AS BIGINT) AS corrected_versions
+FROM per_day p LEFT JOIN corr c USING (day)
+""".replace("ALL_COLUMNS_PLACEHOLDER", ", ".join(INCIDENT_COLUMNS))

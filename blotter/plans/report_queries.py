@@ -426,6 +426,21 @@ def type_domestic_arrest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+HOURLY_TYPE_PROFILE_SQL = PREPARED_CTE + """
+SELECT primary_type, hour, COUNT(*) AS n, CAST(SUM(label) AS DOUBLE) / COUNT(*) AS arrest_rate
+FROM prepared GROUP BY primary_type, hour
+"""
+
+
+def hourly_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and arrest rate per (category as written, hour of day; -1 when unparsed)."""
+    prepared = _prepared(spark, data_dir)
+    return prepared.groupBy("primary_type", "hour").agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.sum("label") / F.count(F.lit(1))).cast("double").alias("arrest_rate"),
+    )
+
+
 # ---------------------------------------------------------------- sampling
 
 SAMPLE_FRACTION = 0.05

@@ -40,6 +40,8 @@ PAIRS = [
     (report_queries.location_arrest_rate, report_queries.LOCATION_ARREST_RATE_SQL),
     (report_queries.district_year_counts, report_queries.DISTRICT_YEAR_COUNTS_SQL),
     (report_queries.type_domestic_arrest_rate, report_queries.TYPE_DOMESTIC_ARREST_RATE_SQL),
+    (report_queries.hourly_type_profile, report_queries.HOURLY_TYPE_PROFILE_SQL),
+    (quality_queries.repeat_delivery_report, quality_queries.REPEAT_DELIVERY_REPORT_SQL),
     (report_queries.top_types, report_queries.TOP_TYPES_SQL),
     (report_queries.top_locations_sql, report_queries.TOP_LOCATIONS_BY_TOTAL_SQL),
     (report_queries.arrest_rate_top_volume, report_queries.ARREST_RATE_TOP_VOLUME_SQL),
