@@ -19,6 +19,7 @@ from blotter.functions import (
     normalize_category,
     year_from_date_text,
 )
+from blotter.operators.sampling import bernoulli_sample
 
 # Columns of the prepared table, in order.
 PREPARED_COLUMNS = (
@@ -57,13 +58,14 @@ def project_cast(raw: DataFrame) -> DataFrame:
     )
 
 
-def prepare_incidents(raw: DataFrame) -> DataFrame:
+def prepare_incidents(raw: DataFrame, fraction: float = 1.0, seed: int = 42) -> DataFrame:
     """The prepared rows: casts, 0/1 label, lower-case domestic text, hour and sentinels.
 
     One row per input row; nothing is dropped. Missing district and hour become
     -1 so that the model features keep those rows; a missing year stays null.
+    A ``fraction`` below 1 keeps a seeded Bernoulli sample of the prepared rows.
     """
-    return raw.select(
+    prepared = raw.select(
         F.col("id").cast("bigint").alias("id"),
         "primary_type",
         "location_description",
@@ -76,6 +78,7 @@ def prepare_incidents(raw: DataFrame) -> DataFrame:
         flag_category("domestic").alias("domestic_str"),
         F.coalesce(hour_of_day("date_raw"), F.lit(SENTINEL)).alias("hour"),
     )
+    return prepared if fraction >= 1.0 else bernoulli_sample(prepared, fraction, seed)
 
 
 def arrest_label(raw: DataFrame) -> DataFrame:

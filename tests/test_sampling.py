@@ -40,3 +40,10 @@ def test_different_salts_for_sample_and_split(spark, sf001):
     sampled = with_split(bernoulli_sample(prepared, 0.05, 42), 0.8, 42)
     share = sampled.filter(F.col("split") == "train").count() / max(1, sampled.count())
     assert 0.6 < share < 0.95
+
+
+def test_prepare_with_fraction_equals_sample_of_prepared(spark, sf001):
+    raw = read_incidents(spark, sf001)
+    direct = ids(prepare_incidents(raw, fraction=0.05, seed=42))
+    assert direct == ids(bernoulli_sample(prepare_incidents(raw), 0.05, 42))
+    assert prepare_incidents(raw, fraction=1.0).count() == raw.count()
