@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -177,8 +178,27 @@ def evaluate(split: TrainedSplit, config: dict) -> dict:
     }
 
 
+def fit_models(split: TrainedSplit, configs: list[dict]) -> None:
+    """Fit every configuration not fitted yet, concurrently.
+
+    The fits read the same cached vectors and are independent, so their Spark
+    jobs run side by side and fill cores a single fit leaves idle (a boosted
+    model runs many small jobs one after another). Each fit's own wall time is
+    still recorded.
+    """
+    pending = [c for c in configs if c["model"] not in split.models]
+    if len(pending) <= 1:
+        for c in pending:
+            fit_model(split, c)
+        return
+    with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+        for future in [pool.submit(fit_model, split, c) for c in pending]:
+            future.result()
+
+
 def compare_models(spark: SparkSession, split: TrainedSplit, configs: list[dict]) -> DataFrame:
     """One row per configuration: held-out metrics, cells, row counts and fit times."""
+    fit_models(split, configs)
     records = [evaluate(split, c) for c in configs]
     return spark.createDataFrame([Row(**r) for r in records], COMPARISON_SCHEMA)
 
