@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from blotter.operators.joins import BROADCAST_MAX_ROWS, join_with_small, materialise_small
 
+# Lines per chunk when ranking odd-quote lines; bounds one window partition.
+CHUNK_LINES = 1 << 16
+
 # A comma outside quotes: an even number of quotes follows it up to the end.
 _FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 
@@ -34,7 +37,7 @@ EXPORT_HEADER_COLUMNS = {
 }
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
+def assemble_records(lines: DataFrame, chunk_lines: int | None = None) -> DataFrame:
     """Join physical lines into CSV records.
 
     Input columns ``file_name``, ``line_no``, ``line``. A trailing carriage
@@ -49,6 +52,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     spans are expanded to their member lines and joined to all lines (broadcast
     once their size is checked), so the bulk of the lines is neither shuffled
     nor sorted, and only the lines of spanning records are regrouped.
+    ``chunk_lines`` sets the line range ranked by one task (default 65,536).
     """
     line = F.col("line")
     base = lines.select(
@@ -57,8 +61,30 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line).alias("line"),
     )
     quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    odd = base.filter(quotes % 2 == 1).select(
-        "file_name", "line_no", F.row_number().over(Window.partitionBy("file_name").orderBy("line_no")).alias("k")
+    odd_lines = base.filter(quotes % 2 == 1).select(
+        "file_name", "line_no", F.floor(F.col("line_no") / F.lit(chunk_lines or CHUNK_LINES)).alias("chunk")
+    )
+    # Rank odd-quote lines per file in two levels, so that even a file full of
+    # them is ranked by many tasks: counts per (file, chunk of lines), a running
+    # total over each file's chunks, then row numbers inside each chunk.
+    per_chunk = odd_lines.groupBy("file_name", "chunk").agg(F.count(F.lit(1)).alias("n"))
+    offsets = per_chunk.select(
+        "file_name",
+        "chunk",
+        F.coalesce(
+            F.sum("n").over(
+                Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("before"),
+    )
+    odd = odd_lines.join(offsets, ["file_name", "chunk"]).select(
+        "file_name",
+        "line_no",
+        (
+            F.col("before")
+            + F.row_number().over(Window.partitionBy("file_name", "chunk").orderBy("line_no"))
+        ).alias("k"),
     )
     opens = odd.filter(F.col("k") % 2 == 1).select("file_name", F.col("line_no").alias("start"), "k")
     closes = odd.filter(F.col("k") % 2 == 0).select("file_name", F.col("line_no").alias("end"), (F.col("k") - 1).alias("k"))

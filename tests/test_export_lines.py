@@ -63,10 +63,11 @@ def python_records():
     return out
 
 
-def test_records_match_python_csv(spark):
+@pytest.mark.parametrize("chunk_lines", [None, 2, 3])
+def test_records_match_python_csv(spark, chunk_lines):
     got = {
         (r.file_name, r.line_no): list(r.fields)
-        for r in assemble_records(lines_frame(spark))
+        for r in assemble_records(lines_frame(spark), chunk_lines)
         .select("file_name", "line_no", split_fields("record").alias("fields"))
         .collect()
     }
