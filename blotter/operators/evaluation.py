@@ -17,16 +17,19 @@ from blotter.operators.joins import join_with_small
 CELLS = ("tn", "fp", "fn", "tp")
 
 
-def confusion_matrix(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row ``tn, fp, fn, tp``; an empty cell is 0."""
+def confusion_matrix(
+    scored: DataFrame, label: str = "label", prediction: str = "prediction", by: str | None = None
+) -> DataFrame:
+    """One row ``tn, fp, fn, tp`` (per value of ``by`` when given); an empty cell is 0."""
     y = F.col(label).cast("int")
     p = F.col(prediction).cast("double")
-    return scored.agg(
+    cells = [
         F.count_if((y == 0) & (p == 0.0)).alias("tn"),
         F.count_if((y == 0) & (p == 1.0)).alias("fp"),
         F.count_if((y == 1) & (p == 0.0)).alias("fn"),
         F.count_if((y == 1) & (p == 1.0)).alias("tp"),
-    )
+    ]
+    return scored.groupBy(by).agg(*cells) if by else scored.agg(*cells)
 
 
 def _safe_div(a: Column, b: Column) -> Column:
@@ -60,10 +63,11 @@ def metric_columns() -> dict[str, Column]:
     }
 
 
-def metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: the four cells and accuracy, f1, precision and recall."""
-    cells = confusion_matrix(scored, label, prediction)
-    return cells.select(*CELLS, *[c.alias(name) for name, c in metric_columns().items()])
+def metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction", by: str | None = None) -> DataFrame:
+    """One row (per value of ``by`` when given): the four cells and accuracy, f1, precision and recall."""
+    cells = confusion_matrix(scored, label, prediction, by)
+    keys = [by] if by else []
+    return cells.select(*keys, *CELLS, *[c.alias(name) for name, c in metric_columns().items()])
 
 
 def auc_roc_value(

@@ -149,19 +149,9 @@ def score(model, vectors: DataFrame, keep: tuple[str, ...] = ("id", "label")) ->
     )
 
 
-def evaluate(split: TrainedSplit, config: dict) -> dict:
-    """One comparison record for ``config`` on the split's test rows."""
-    model = fit_model(split, config)
-    scored = score(model, split.test_vectors).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cells = metrics(scored).first().asDict()
-        auc = auc_roc_value(scored, "score", "label", class_counts=(cells["fn"] + cells["tp"], cells["tn"] + cells["fp"]))
-        test_rows = split.test_rows()
-    finally:
-        scored.unpersist()
-    scored_rows = sum(int(cells[c]) for c in ("tn", "fp", "fn", "tp"))
+def _record(split: TrainedSplit, name: str, cells: dict, auc: float | None, test_rows: int) -> dict:
     return {
-        "model": config["model"],
+        "model": name,
         "auc_roc": auc,
         "accuracy": cells["accuracy"],
         "f1": cells["f1"],
@@ -172,12 +162,50 @@ def evaluate(split: TrainedSplit, config: dict) -> dict:
         "fn": int(cells["fn"]),
         "tp": int(cells["tp"]),
         "test_rows": int(test_rows),
-        "scored_rows": scored_rows,
+        "scored_rows": sum(int(cells[c]) for c in ("tn", "fp", "fn", "tp")),
         "feature_seconds": float(split.feature_seconds),
-        "train_seconds": float(split.seconds[config["model"]]),
+        "train_seconds": float(split.seconds[name]),
     }
 
 
+def evaluate(split: TrainedSplit, config: dict) -> dict:
+    """One comparison record for ``config`` on the split's test rows."""
+    return evaluate_all(split, [config])[0]
+
+
+def evaluate_all(split: TrainedSplit, configs: list[dict]) -> list[dict]:
+    """Comparison records of several fitted models from one scoring pass.
+
+    The test vectors are scored by every model and the scored frames unioned,
+    so the confusion cells of all models come from one aggregate grouped by
+    model; the AUC is then one evaluator pass per model over the cached scores.
+    """
+    names = [c["model"] for c in configs]
+    for c in configs:
+        fit_model(split, c)
+    scored = None
+    for name in names:
+        part = score(split.models[name], split.test_vectors).withColumn("model", F.lit(name))
+        scored = part if scored is None else scored.unionByName(part)
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cells = {r["model"]: r.asDict() for r in metrics(scored, by="model").collect()}
+        test_rows = split.test_rows()
+        records = []
+        for name in names:
+            c = cells.get(name) or {
+                **dict.fromkeys(("tn", "fp", "fn", "tp"), 0),
+                **dict.fromkeys(("accuracy", "f1", "precision", "recall")),
+            }
+            counts = (int(c["fn"]) + int(c["tp"]), int(c["tn"]) + int(c["fp"]))
+            one = scored.filter(F.col("model") == name)
+            auc = auc_roc_value(one, "score", "label", class_counts=counts)
+            records.append(_record(split, name, c, auc, test_rows))
+        return records
+    finally:
+        scored.unpersist()
+
+
 def fit_models(split: TrainedSplit, configs: list[dict]) -> None:
     """Fit every configuration not fitted yet, concurrently.
 
@@ -199,7 +227,7 @@ def fit_models(split: TrainedSplit, configs: list[dict]) -> None:
 def compare_models(spark: SparkSession, split: TrainedSplit, configs: list[dict]) -> DataFrame:
     """One row per configuration: held-out metrics, cells, row counts and fit times."""
     fit_models(split, configs)
-    records = [evaluate(split, c) for c in configs]
+    records = evaluate_all(split, configs)
     return spark.createDataFrame([Row(**r) for r in records], COMPARISON_SCHEMA)
 
 
