@@ -112,9 +112,12 @@ def _fit_report(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     split = trained_split(spark, data_dir)
     fitted = models.fit_model(split, config_of(spark, data_dir, model))
     scored = models.score(fitted, split.test_vectors)
-    auc = evaluation.auc_roc_value(scored, "score", "label")
+    counts = scored.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
+    ).first()
+    auc = evaluation.auc_roc_value(scored, "score", "label", class_counts=(counts["pos"], counts["neg"]))
     train_rows = split.train_vectors.count()
-    scored_rows = scored.count()
+    scored_rows = counts["n"]
     return spark.createDataFrame(
         [(model, int(train_rows), int(scored_rows), auc)],
         "model string, train_rows bigint, scored_rows bigint, auc_roc double",
