@@ -89,3 +89,24 @@ def test_normalize_category(spark, values):
 @given(DATES)
 def test_hour_of_day(spark, values):
     assert run(spark, values, hour_of_day) == [py_hour(v) for v in values]
+
+
+FIELD_TEXT = st.text(alphabet='ab ,"\n\t', max_size=8)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.lists(FIELD_TEXT, min_size=1, max_size=6), min_size=10, max_size=30))
+def test_split_fields_round_trips_csv_writer(spark, records):
+    import csv
+    import io
+
+    from blotter.sources.export_lines import split_fields
+
+    texts = []
+    for fields in records:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        texts.append(buf.getvalue())
+    got = run(spark, texts, split_fields)
+    want = [next(csv.reader(io.StringIO(t, newline=""))) if t else [] for t in texts]
+    assert [list(g) for g in got] == want
