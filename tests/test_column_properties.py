@@ -110,3 +110,34 @@ def test_split_fields_round_trips_csv_writer(spark, records):
     got = run(spark, texts, split_fields)
     want = [next(csv.reader(io.StringIO(t, newline=""))) if t else [] for t in texts]
     assert [list(g) for g in got] == want
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(st.lists(st.lists(FIELD_TEXT, min_size=1, max_size=4), min_size=1, max_size=8), min_size=1, max_size=3),
+    st.sampled_from([None, 2, 3]),
+)
+def test_assembled_records_match_csv_reader(spark, files, chunk_lines):
+    import csv
+    import io
+
+    from blotter.sources.export_lines import assemble_records, split_fields
+
+    rows, want = [], {}
+    for f, records in enumerate(files):
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="\n").writerows(records)
+        text = buf.getvalue()
+        lines = text[:-1].split("\n")
+        rows += [(f"f{f}.csv", i + 1, line) for i, line in enumerate(lines)]
+        reader = csv.reader(io.StringIO(text, newline=""))
+        prev = 0
+        for rec in reader:
+            want[(f"f{f}.csv", prev + 1)] = rec
+            prev = reader.line_num
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    got = {
+        (r.file_name, r.line_no): list(r.fields)
+        for r in assemble_records(df, chunk_lines).select("file_name", "line_no", split_fields("record").alias("fields")).collect()
+    }
+    assert got == want
