@@ -141,3 +141,29 @@ def test_assembled_records_match_csv_reader(spark, files, chunk_lines):
         for r in assemble_records(df, chunk_lines).select("file_name", "line_no", split_fields("record").alias("fields")).collect()
     }
     assert got == want
+
+
+LINE_TEXT = st.text(alphabet="ab 1-+.\t9", max_size=12)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(LINE_TEXT, min_size=20, max_size=60))
+def test_keyed_line_parsing_matches_python(spark, lines):
+    from decimal import Decimal
+
+    from blotter.sources.keyed_counts import scan_keyed_counts
+
+    def parse(line):
+        text = line.strip()
+        if "\t" not in text:
+            return None
+        key, rest = text.split("\t", 1)
+        m = re.fullmatch(r"[ \t\n\x0b\f\r]*([+-]?[0-9]{1,38})[ \t\n\x0b\f\r]*", rest)
+        if not key or not m:
+            return None
+        return key, Decimal(int(m.group(1)))
+
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "task int, line string")
+    got = sorted((r.task, r.key, r.value) for r in scan_keyed_counts(df).collect())
+    want = sorted((i, *p) for i, p in ((i, parse(line)) for i, line in enumerate(lines)) if p)
+    assert got == want
