@@ -9,10 +9,10 @@ which sorts scores in a distributed way rather than in one window partition.
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import join_with_small
+from blotter.operators.joins import join_with_small, materialise_small
 
 CELLS = ("tn", "fp", "fn", "tp")
 
@@ -84,6 +84,10 @@ def auc_roc_value(
     negatives), when already known, saves a pass over the rows.
     """
     data = scored.select(F.col(score).cast("double").alias("raw"), F.col(label).cast("double").alias("y"))
+    if num_bins == 0:
+        exact = _auc_by_ranks(data)
+        if exact is not _TOO_MANY_SCORES:
+            return exact
     if class_counts is None:
         row = data.agg(F.count_if(F.col("y") == 1.0), F.count_if(F.col("y") == 0.0)).first()
         class_counts = (row[0], row[1])
@@ -95,6 +99,41 @@ def auc_roc_value(
     return float(evaluator.evaluate(data))
 
 
+# Most distinct scores ranked in one task by the exact rank formula.
+MAX_DISTINCT_SCORES = 1_000_000
+_TOO_MANY_SCORES = object()
+
+
+def _auc_by_ranks(data: DataFrame):
+    """Exact AUC from per-score class counts, in integer arithmetic.
+
+    With ``p`` positives, ``q`` negatives and ``cq`` the negatives at or below
+    each distinct score, the area is ``sum(p * (2 cq - q)) / (2 P Q)``: an
+    exact integer over an exact integer, so the result does not depend on the
+    order of the sums. The per-score table is checkpointed and counted first;
+    above ``MAX_DISTINCT_SCORES`` the caller falls back to MLlib's evaluator.
+    """
+    by_score = data.groupBy("raw").agg(
+        F.count_if(F.col("y") == 1.0).alias("p"), F.count_if(F.col("y") == 0.0).alias("q")
+    )
+    fixed, n = materialise_small(by_score)
+    if n > MAX_DISTINCT_SCORES:
+        return _TOO_MANY_SCORES
+    # Bounded above: one ordered window over at most MAX_DISTINCT_SCORES rows.
+    cum = fixed.withColumn(
+        "cq", F.sum("q").over(Window.orderBy("raw").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    wide = "decimal(38,0)"
+    row = cum.agg(
+        F.sum(F.col("p").cast(wide) * (F.col("cq").cast(wide) * 2 - F.col("q").cast(wide))).alias("num"),
+        F.sum("p").alias("pos"),
+        F.sum("q").alias("neg"),
+    ).first()
+    if not row["pos"] or not row["neg"]:
+        return None
+    return float(int(row["num"])) / float(2 * int(row["pos"]) * int(row["neg"]))
+
+
 def auc_frame(spark: SparkSession, value: float | None) -> DataFrame:
     """A one-row ``auc_roc`` table."""
     return spark.createDataFrame([(value,)], "auc_roc double")

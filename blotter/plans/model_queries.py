@@ -240,6 +240,6 @@ AUC_ROC_SQL = TYPE_SCORED_CTE + """
 , cum AS (SELECT score, p, q, SUM(q) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cq
           FROM by_score)
 SELECT CASE WHEN SUM(p) > 0 AND SUM(q) > 0
-            THEN SUM(p * (cq - q / 2.0)) / (CAST(SUM(p) AS DOUBLE) * SUM(q)) END AS auc_roc
+            THEN CAST(SUM(p * (2 * cq - q)) AS DOUBLE) / CAST(2 * SUM(p) * SUM(q) AS DOUBLE) END AS auc_roc
 FROM cum
 """
