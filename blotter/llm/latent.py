@@ -22,12 +22,17 @@ from blotter.session import shared_dir
 WINDOW, STEP = 64, 16
 # Benchmark passages are at most this long, so that some window holds each of them whole.
 PASSAGE = WINDOW - STEP
+# Steps whose latent vectors a task holds at once.
+BLOCK_STEPS = 4096
 # Benchmark texts searched for at once. All texts are searched for, this many in each pass.
 BLOCK_ITEMS = 500
 RANK = 512
 # A window that holds a whole passage has at least the passage's length along its direction;
 # this share of it makes a candidate, however short the passage is beside the window.
 LEAST_SHARE = 0.6
+# Terms in more documents than this share carry no weight, unless a passage has few others.
+COMMON_SHARE = 0.05
+LEAST_TERMS = 4
 LEAST_OVERLAP = 0.6
 LEAST_ANSWER = 0.5
 
@@ -43,11 +48,10 @@ class Passages(NamedTuple):
 
 
 class Index(NamedTuple):
-    """Terms with their weights and latent directions, and the passages in latent space."""
+    """Terms with their weights and weighted latent directions, and the passages in latent space."""
 
     terms: np.ndarray
     idf: np.ndarray
-    rare_idf: float
     directions: np.ndarray
     vectors: np.ndarray
     norms: np.ndarray
@@ -76,31 +80,44 @@ def cut_passages(items: pd.DataFrame) -> Passages:
 
 
 def found_terms(terms: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each word among the sorted terms, and whether it is one of them."""
     at = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
     return at, terms[at] == words
 
 
+def term_hits(terms: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the words that are terms, and which terms they are."""
+    likely = np.zeros(1 << 18, dtype=bool)
+    likely[terms >> np.uint64(46)] = True
+    position = np.flatnonzero(likely[words >> np.uint64(46)])
+    at, hit = found_terms(terms, words[position])
+    return position[hit], at[hit]
+
+
 def document_frequency_batches(batches, terms: np.ndarray) -> Iterator[pa.RecordBatch]:
     """In how many of this task's documents each term occurs."""
     total, n = np.zeros(len(terms), dtype=np.int64), 0
     for _, data, offsets in text_slices(batches):
         words, bounds = word_hashes(data, offsets)
-        at, hit = found_terms(terms, words)
-        row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        # A text's occurrences of a term count once.
-        total += np.bincount(np.unique(row[hit] * len(terms) + at[hit]) % len(terms), minlength=len(terms))
+        position, at = term_hits(terms, words)
+        edges = np.searchsorted(position, bounds)
+        seen = np.zeros(len(terms), dtype=bool)
+        for start, end in zip(edges[:-1], edges[1:]):
+            seen[:] = False
+            seen[at[start:end]] = True
+            total += seen
         n += len(bounds) - 1
     used = np.append(np.flatnonzero(total), len(terms))
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(np.append(total, n)[used])], ["term", "n"])
 
 
-def term_weights(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, float]:
-    """Inverse document frequency of the terms over all documents, and that of an unseen word."""
+def term_weights(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
+    """Inverse document frequency of the terms over all documents."""
     rows = docs.mapInArrow(lambda b: document_frequency_batches(b, terms), "term long, n long").groupBy("term").agg(F.sum("n")).collect()
     count = np.zeros(len(terms) + 1)
     for term, n in rows:
         count[term] = n
-    return np.log((count[-1] + 1) / (count[:-1] + 0.5)).clip(0.01), float(np.log((count[-1] + 1) / 0.5))
+    return np.log((count[-1] + 1) / (count[:-1] + 0.5)).clip(0.01).astype(np.float32)
 
 
 def weighted_sums(directions: np.ndarray, weights: np.ndarray, terms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -132,13 +149,13 @@ def power_batches(batches, directions: np.ndarray, idf: np.ndarray) -> Iterator[
         yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([p.astype("<f4").tobytes() for p in part], pa.binary())], ["term", "part"])
 
 
-def latent_directions(docs: DataFrame, passages: Passages, terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+def latent_directions(docs: DataFrame, passages: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
     """Orthonormal term directions that span the passages, by randomised subspace iteration."""
     spark = docs.sparkSession
-    rank = min(RANK, len(terms), len(passages.words) + 10)
-    rows = [(found_terms(terms, words)[0].tolist(),) for words in passages.words]
+    rank = min(RANK, len(idf), len(passages) + 10)
+    rows = [(terms.tolist(),) for terms in passages]
     table = spark.createDataFrame(rows, "terms array<long>").repartition(4)
-    directions = np.random.default_rng(11).standard_normal((len(terms), rank)).astype(np.float32)
+    directions = np.random.default_rng(11).standard_normal((len(idf), rank)).astype(np.float32)
     for _ in range(2):
         held = np.linalg.qr(directions)[0].astype(np.float32)
         directions = np.zeros_like(directions)
@@ -148,15 +165,17 @@ def latent_directions(docs: DataFrame, passages: Passages, terms: np.ndarray, id
 
 
 def build_index(docs: DataFrame, passages: Passages) -> Index:
-    terms = np.unique(np.concatenate(passages.words))
-    idf, rare_idf = term_weights(docs, terms)
-    idf = idf.astype(np.float32)
-    directions = latent_directions(docs, passages, terms, idf)
-    sizes = np.array([len(w) for w in passages.words])
-    own = found_terms(terms, np.concatenate(passages.words))[0]
-    vectors = weighted_sums(directions, idf, own, sizes)
+    every = np.unique(np.concatenate(passages.words))
+    idf = term_weights(docs, every)
+    telling = every[idf >= -np.log(COMMON_SHARE)]
+    few = [words for words in passages.words if len(np.intersect1d(words, telling)) < LEAST_TERMS]
+    used = np.isin(every, np.concatenate([telling, *few]))
+    terms, idf = every[used], idf[used]
+    own = [term_hits(terms, words)[1] for words in passages.words]
+    directions = latent_directions(docs, own, idf)
+    vectors = weighted_sums(directions, idf, np.concatenate(own), np.array([len(o) for o in own]))
     norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
-    return Index(terms, idf, rare_idf, directions, vectors / norms[:, None], norms)
+    return Index(terms, idf, directions * idf[:, None], vectors / norms[:, None], norms)
 
 
 def common_subsequence(first: np.ndarray, second: np.ndarray) -> int:
@@ -173,31 +192,34 @@ def common_subsequence(first: np.ndarray, second: np.ndarray) -> int:
 
 
 def candidates(words: np.ndarray, bounds: np.ndarray, index: Index) -> Iterator[tuple[int, int, int, float]]:
-    """Row, first word of the window, passage and cosine of each close pair."""
-    at, hit = found_terms(index.terms, words)
-    weight = np.where(hit, index.idf[at], index.rare_idf).astype(np.float64) ** 2
-    every, shared = (np.concatenate([[0], np.cumsum(w)]) for w in (weight, weight * hit))
-    count = np.diff(bounds)
-    windows = np.where(count > 0, 1 + np.maximum(0, -(-(count - WINDOW) // STEP)), 0)
-    row = np.repeat(np.arange(len(count)), windows)
-    start = bounds[row] + STEP * (np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows))
-    end = np.minimum(start + WINDOW, bounds[row + 1])
-    norm = every[end] - every[start]
-    # A window with little weight in passage terms can't hold any passage. Repeated words weigh
-    # more in the projection than in this sum, hence half the share.
-    close = np.flatnonzero(shared[end] - shared[start] >= (LEAST_SHARE / 2 * index.norms.min()) ** 2)
-    hits = np.flatnonzero(hit)
-    left, right = np.searchsorted(hits, start[close]), np.searchsorted(hits, end[close])
-    for some in range(0, len(close), 256):
-        a, b = left[some : some + 256], right[some : some + 256]
-        sizes = b - a
-        own = at[hits[np.repeat(a - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]]
-        projected = weighted_sums(index.directions, index.idf, own, sizes)
-        window = close[some : some + 256]
-        along = projected @ index.vectors.T
+    """Row, first word of the window, passage and cosine of each close pair.
+
+    Latent vectors are summed for steps of 16 words, and windows are sums of their steps.
+    Steps without words after each row keep windows from running into the next row.
+    """
+    tail = WINDOW // STEP - 1
+    steps = np.where(np.diff(bounds) > 0, -(-np.diff(bounds) // STEP) + tail, 0)
+    first = np.concatenate([[0], np.cumsum(steps)])
+    position, at = term_hits(index.terms, words)
+    row = np.searchsorted(bounds, position, side="right") - 1
+    step = first[row] + (position - bounds[row]) // STEP
+    for start in range(0, first[-1], BLOCK_STEPS):
+        size = min(BLOCK_STEPS, first[-1] - start)
+        low, high = np.searchsorted(step, [start, start + size + tail])
+        own, begins = np.unique(step[low:high], return_index=True)
+        if not len(own):
+            continue
+        parts = np.zeros((size + tail, index.vectors.shape[1]), dtype=np.float32)
+        parts[own - start] = np.add.reduceat(index.directions[at[low:high]], begins)
+        windows = sum(parts[i : i + size] for i in range(tail + 1))
+        length = np.sqrt(np.einsum("ij,ij->i", windows, windows))
+        # A window can't reach further along a passage than its own length.
+        long = np.flatnonzero(length >= LEAST_SHARE * index.norms.min())
+        along = windows[long] @ index.vectors.T
         for i, passage in zip(*np.nonzero(along >= LEAST_SHARE * index.norms)):
-            cosine = min(1.0, float(along[i, passage]) / norm[window[i]] ** 0.5)
-            yield int(row[window[i]]), int(start[window[i]]), int(passage), cosine
+            found = int(np.searchsorted(first, start + long[i], side="right")) - 1
+            word = int(bounds[found]) + STEP * int(start + long[i] - first[found])
+            yield found, word, int(passage), float(along[i, passage] / length[long[i]])
 
 
 def search_batches(batches, index: Index, passages: Passages) -> Iterator[pa.RecordBatch]:

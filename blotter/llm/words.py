@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 # Text handled at once by a task; longer documents are hashed piece by piece.
 SLICE_BYTES = 4 << 20
-PIECE_BYTES = 1 << 20
+PIECE_BITS = 18
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -45,19 +45,18 @@ def byte_values(fold_case: bool) -> np.ndarray:
 FOLDED, EXACT = byte_values(True), byte_values(False)
 
 
-@lru_cache(maxsize=1)
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, modulo 2**64."""
-    base = np.full(size, BASE, dtype=np.uint64)
-    inverse = np.full(size, pow(BASE, -1, 1 << 64), dtype=np.uint64)
+@lru_cache(maxsize=8)
+def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``2**bits`` powers of the hash base and of its inverse, modulo 2**64."""
+    base = np.full(1 << bits, BASE, dtype=np.uint64)
+    inverse = np.full(1 << bits, pow(BASE, -1, 1 << 64), dtype=np.uint64)
     base[0] = inverse[0] = 1
     return np.cumprod(base, dtype=np.uint64), np.cumprod(inverse, dtype=np.uint64)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = FOLDED) -> np.ndarray:
     """64-bit hashes of the byte spans ``data[starts:ends]``."""
-    size = max(PIECE_BYTES, 1 << int(len(data)).bit_length())
-    power, inverse = powers(size)
+    power, inverse = powers(max(PIECE_BITS, len(data).bit_length()))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(values[data] * power[: len(data)], out=total[1:])
     hashes = (total[ends] - total[starts]) * inverse[starts]
@@ -94,11 +93,11 @@ def text_slices(
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = FOLDED) -> np.ndarray:
-    """Hashes of ascending, disjoint spans, taken about a megabyte at a time."""
+    """Hashes of ascending, disjoint spans, taken a bounded number of bytes at a time."""
     hashes = np.zeros(len(starts), dtype=np.uint64)
     row = 0
     while row < len(starts):
-        stop = max(int(np.searchsorted(starts, starts[row] + PIECE_BYTES)), row + 1)
+        stop = max(int(np.searchsorted(starts, starts[row] + (1 << PIECE_BITS) - 4096)), row + 1)
         base = starts[row]
         hashes[row:stop] = span_hashes(data[base : ends[stop - 1]], starts[row:stop] - base, ends[row:stop] - base, values)
         row = stop
