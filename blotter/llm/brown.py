@@ -177,7 +177,7 @@ def score_batches(batches, lexicon: Lexicon, end_type: int, classes: np.ndarray,
         at, found = lexicon.find(hashes)
         own = classes[token_types(hashes, endings, lexicon)]
         local = chance[np.concatenate([[classes[end_type]], own[:-1]]), own]
-        known = np.where(found, np.log10(lexicon.counts[at] + 1.0), 0.0)
+        counts = np.where(found, lexicon.counts[at], 0)
         row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         n = len(bounds) - 1
         doc_ids = rows.column("doc_id").to_numpy()
@@ -190,8 +190,8 @@ def score_batches(batches, lexicon: Lexicon, end_type: int, classes: np.ndarray,
             np.concatenate([mix(doc_ids.astype(np.uint64)), word]).view(np.int64),
             np.concatenate([whole, times]),
             np.concatenate([np.diff(bounds), none.astype(np.int64)]),
-            np.concatenate([np.bincount(row, weights=found, minlength=n).astype(np.int64), none.astype(np.int64)]),
-            np.concatenate([np.bincount(row, weights=known, minlength=n), none]),
+            np.concatenate([np.bincount(row, weights=counts > 0, minlength=n).astype(np.int64), none.astype(np.int64)]),
+            np.concatenate([np.bincount(row, weights=np.log10(counts + 1.0), minlength=n), none]),
             np.concatenate([np.bincount(row, weights=local, minlength=n), none]),
         ]
         yield pa.RecordBatch.from_arrays(
