@@ -63,6 +63,7 @@ def prepare_incidents(raw: DataFrame, fraction: float = 1.0, seed: int = 42) ->
 
     One row per input row; nothing is dropped. Missing district and hour become
     -1 so that the model features keep those rows; a missing year stays null.
+    The place of a row in the export (``row_place``) is kept where the input has it.
     A ``fraction`` below 1 keeps a seeded Bernoulli sample of the prepared rows.
     """
     prepared = raw.select(
@@ -77,6 +78,7 @@ def prepare_incidents(raw: DataFrame, fraction: float = 1.0, seed: int = 42) ->
         label_from_flag("arrest").alias("label"),
         flag_category("domestic").alias("domestic_str"),
         F.coalesce(hour_of_day("date_raw"), F.lit(SENTINEL)).alias("hour"),
+        *[c for c in raw.columns if c == "row_place"],
     )
     return prepared if fraction >= 1.0 else bernoulli_sample(prepared, fraction, seed)
 

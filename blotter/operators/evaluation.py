@@ -2,17 +2,18 @@
 
 The confusion cells come from one aggregate of four conditional counts; every
 label-weighted metric is arithmetic on those four numbers, so a scored table is
-read once for all of them. The area under the ROC curve uses MLlib's evaluator,
-which sorts scores in a distributed way rather than in one window partition.
+read once for all of them. The area under the ROC curve ranks scores range by
+range, never in one window partition.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import join_with_small, materialise_small
+from blotter.operators.joins import join_with_small
+from blotter.session import shared_dir
 
 CELLS = ("tn", "fp", "fn", "tp")
 
@@ -70,68 +71,51 @@ def metrics(scored: DataFrame, label: str = "label", prediction: str = "predicti
     return cells.select(*keys, *CELLS, *[c.alias(name) for name, c in metric_columns().items()])
 
 
-def auc_roc_value(
-    scored: DataFrame,
-    score: str = "score",
-    label: str = "label",
-    num_bins: int = 0,
-    class_counts: tuple[int, int] | None = None,
-) -> float | None:
+def auc_roc_value(scored: DataFrame, score: str = "score", label: str = "label", num_bins: int = 0) -> float | None:
     """Area under the ROC curve of ``score`` against ``label``; None when a class is absent.
 
-    ``num_bins=0`` is exact (ties count one half); a positive value bounds the
-    number of thresholds, as a down-sampled curve. ``class_counts`` (positives,
-    negatives), when already known, saves a pass over the rows.
-    """
-    data = scored.select(F.col(score).cast("double").alias("raw"), F.col(label).cast("double").alias("y"))
-    if num_bins == 0:
-        exact = _auc_by_ranks(data)
-        if exact is not _TOO_MANY_SCORES:
-            return exact
-    if class_counts is None:
-        row = data.agg(F.count_if(F.col("y") == 1.0), F.count_if(F.col("y") == 0.0)).first()
-        class_counts = (row[0], row[1])
-    if not class_counts[0] or not class_counts[1]:
-        return None
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="raw", labelCol="y", metricName="areaUnderROC", numBins=num_bins
-    )
-    return float(evaluator.evaluate(data))
-
-
-# Most distinct scores ranked in one task by the exact rank formula.
-MAX_DISTINCT_SCORES = 1_000_000
-_TOO_MANY_SCORES = object()
+    Ties count one half. ``num_bins=0`` is exact; a positive value first cuts the scores at
+    fewer than that many approximate quantiles, so the curve has at most that many thresholds.
 
-
-def _auc_by_ranks(data: DataFrame):
-    """Exact AUC from per-score class counts, in integer arithmetic.
-
-    With ``p`` positives, ``q`` negatives and ``cq`` the negatives at or below
-    each distinct score, the area is ``sum(p * (2 cq - q)) / (2 P Q)``: an
-    exact integer over an exact integer, so the result does not depend on the
-    order of the sums. The per-score table is checkpointed and counted first;
-    above ``MAX_DISTINCT_SCORES`` the caller falls back to MLlib's evaluator.
+    With ``p`` positives, ``q`` negatives and ``cq`` the negatives at or below each distinct
+    score, the area is ``sum(p * (2 cq - q)) / (2 P Q)``, an exact integer over an exact integer.
+    Scores are spread over tasks by range; each task ranks its own range, and only one
+    total per range reaches the driver.
     """
-    by_score = data.groupBy("raw").agg(
-        F.count_if(F.col("y") == 1.0).alias("p"), F.count_if(F.col("y") == 0.0).alias("q")
-    )
-    fixed, n = materialise_small(by_score)
-    if n > MAX_DISTINCT_SCORES:
-        return _TOO_MANY_SCORES
-    # Bounded above: one ordered window over at most MAX_DISTINCT_SCORES rows.
-    cum = fixed.withColumn(
-        "cq", F.sum("q").over(Window.orderBy("raw").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    data = scored.select(F.col(score).cast("double").alias("raw"), F.col(label).cast("double").alias("y"))
+    if num_bins:
+        cuts = sorted(set(data.approxQuantile("raw", [i / num_bins for i in range(1, num_bins)], 0.1 / num_bins)))
+        if not cuts:
+            return None
+        bins = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="raw", outputCol="bin")
+        data = bins.transform(data).select(F.col("bin").alias("raw"), "y")
+    shared_dir(scored.sparkSession)
+    by_score = (
+        data.groupBy("raw")
+        .agg(F.count_if(F.col("y") == 1.0).alias("p"), F.count_if(F.col("y") == 0.0).alias("q"))
+        .repartitionByRange("raw")
+        .withColumn("range", F.spark_partition_id())
+        .checkpoint()
     )
     wide = "decimal(38,0)"
-    row = cum.agg(
-        F.sum(F.col("p").cast(wide) * (F.col("cq").cast(wide) * 2 - F.col("q").cast(wide))).alias("num"),
-        F.sum("p").alias("pos"),
-        F.sum("q").alias("neg"),
-    ).first()
-    if not row["pos"] or not row["neg"]:
-        return None
-    return float(int(row["num"])) / float(2 * int(row["pos"]) * int(row["neg"]))
+    own = Window.partitionBy("range").orderBy("raw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = by_score.withColumn("cq", F.sum("q").over(own))
+    # Negatives of lower ranges count for every positive of a range; they are added afterwards.
+    totals = (
+        ranked.groupBy("range")
+        .agg(
+            F.sum(F.col("p").cast(wide) * (F.col("cq").cast(wide) * 2 - F.col("q").cast(wide))).alias("inside"),
+            F.sum("p").alias("p"),
+            F.sum("q").alias("q"),
+        )
+        .orderBy("range")
+        .collect()
+    )
+    area = positives = negatives = 0
+    for row in totals:
+        area += int(row["inside"]) + 2 * negatives * row["p"]
+        positives, negatives = positives + row["p"], negatives + row["q"]
+    return area / (2 * positives * negatives) if positives and negatives else None
 
 
 def auc_frame(spark: SparkSession, value: float | None) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 import time
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -91,8 +90,8 @@ def featurise_split(train: DataFrame, test: DataFrame) -> TrainedSplit:
     feature_seconds = time.perf_counter() - start
     max_bins = max([32, *dictionary_sizes(features)])
     parts = training_partitions(train.count(), train.sparkSession.sparkContext.defaultParallelism)
-    train_vectors = features.transform(train).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    test_vectors = features.transform(test).persist(StorageLevel.MEMORY_AND_DISK)
+    train_vectors = features.transform(train).select("id", "label", "features").repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    test_vectors = features.transform(test).select("id", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     return TrainedSplit(features, train, test, train_vectors, test_vectors, feature_seconds, max_bins)
 
 
@@ -197,9 +196,8 @@ def evaluate_all(split: TrainedSplit, configs: list[dict]) -> list[dict]:
                 **dict.fromkeys(("tn", "fp", "fn", "tp"), 0),
                 **dict.fromkeys(("accuracy", "f1", "precision", "recall")),
             }
-            counts = (int(c["fn"]) + int(c["tp"]), int(c["tn"]) + int(c["fp"]))
             one = scored.filter(F.col("model") == name)
-            auc = auc_roc_value(one, "score", "label", class_counts=counts)
+            auc = auc_roc_value(one, "score", "label")
             records.append(_record(split, name, c, auc, test_rows))
         return records
     finally:
@@ -207,21 +205,9 @@ def evaluate_all(split: TrainedSplit, configs: list[dict]) -> list[dict]:
 
 
 def fit_models(split: TrainedSplit, configs: list[dict]) -> None:
-    """Fit every configuration not fitted yet, concurrently.
-
-    The fits read the same cached vectors and are independent, so their Spark
-    jobs run side by side and fill cores a single fit leaves idle (a boosted
-    model runs many small jobs one after another). Each fit's own wall time is
-    still recorded.
-    """
-    pending = [c for c in configs if c["model"] not in split.models]
-    if len(pending) <= 1:
-        for c in pending:
-            fit_model(split, c)
-        return
-    with ThreadPoolExecutor(max_workers=len(pending)) as pool:
-        for future in [pool.submit(fit_model, split, c) for c in pending]:
-            future.result()
+    """Fit every configuration, one after the other, so that fit times compare."""
+    for config in configs:
+        fit_model(split, config)
 
 
 def compare_models(spark: SparkSession, split: TrainedSplit, configs: list[dict]) -> DataFrame:

@@ -80,6 +80,27 @@ def yearly_trend(prepared: DataFrame) -> DataFrame:
     return count_by(prepared, "year", "year").orderBy(F.asc_nulls_first("year"))
 
 
+def district_trend(prepared: DataFrame) -> DataFrame:
+    """Rows and arrest rate per district and year, and their change from the year before.
+
+    The changes are null when the district has no rows in that year or the year is missing.
+    """
+    now = prepared.groupBy("district", "year").agg(
+        F.count(F.lit(1)).alias("n"), (F.sum("label") / F.count(F.lit(1))).cast("double").alias("arrest_rate")
+    )
+    before = now.select(
+        "district", (F.col("year") + 1).alias("year"), F.col("n").alias("n_before"), F.col("arrest_rate").alias("rate_before")
+    )
+    return now.join(before, ["district", "year"], "left").select(
+        "district",
+        "year",
+        "n",
+        "arrest_rate",
+        (F.col("n") - F.col("n_before")).alias("n_change"),
+        (F.col("arrest_rate") - F.col("rate_before")).alias("arrest_rate_change"),
+    )
+
+
 def yearly_trend_known(prepared: DataFrame) -> DataFrame:
     """Rows per integer year, ascending, without rows whose year is missing."""
     return count_by(prepared.filter(F.col("year").isNotNull()), "year", "year").orderBy("year")

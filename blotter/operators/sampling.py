@@ -3,8 +3,9 @@
 Draws come from a 64-bit hash of the row's own content and a salted seed, not
 from a per-partition random generator. The same rows are therefore chosen
 whatever the partitioning, the number of executors or a task retried after an
-executor is lost, and no shuffle is needed. Identical rows get identical draws,
-so an exact re-delivery never lands on both sides of a split.
+executor is lost, and no shuffle is needed. Where rows carry their place in the
+export (``row_place``), it is part of the hash, so copies of a row are drawn
+independently; without it, identical rows get identical draws.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Columns of a prepared row that identify its content for the draw.
-DRAW_COLUMNS = ("id", "primary_type", "location_description", "arrest", "domestic", "district", "year", "date_raw")
+DRAW_COLUMNS = ("id", "primary_type", "location_description", "arrest", "domestic", "district", "year", "date_raw", "row_place")
 
 _DRAW_BITS = 1 << 53
 

@@ -173,10 +173,11 @@ def count_job_all(spark: SparkSession, data_dir: str, output: str | None = None)
     counts = all_counts(read_incident_lines(spark, data_dir))
     lines = counts.orderBy("task", "key").select("task", F.concat_ws("\t", "key", F.col("count").cast("string")).alias("value"))
     lines.write.mode("overwrite").partitionBy("task").text(path)
-    back = spark.read.text(path)
+    # Task names are text even where they look like numbers.
+    back = spark.read.schema("value string, task string").text(path)
     pattern = r"(?s)^(.*)\t([+-]?[0-9]+)\z"
     return back.select(
-        F.col("task").cast("string").alias("task"),
+        "task",
         F.regexp_extract("value", pattern, 1).alias("key"),
         F.regexp_extract("value", pattern, 2).cast("bigint").alias("count"),
     )
@@ -262,10 +263,11 @@ def reduce_mapper_output(spark: SparkSession, data_dir: str, output: str | None
         "task", F.concat_ws("\t", "key", F.col("total").cast("string")).alias("value")
     )
     lines.write.mode("overwrite").partitionBy("task").text(path)
-    back = spark.read.text(path)
+    # Task names are text even where they look like numbers.
+    back = spark.read.schema("value string, task string").text(path)
     pattern = r"(?s)^(.*)\t([+-]?[0-9]+)\z"
     return back.select(
-        F.col("task").cast("string").alias("task"),
+        "task",
         F.regexp_extract("value", pattern, 1).alias("key"),
         F.regexp_extract("value", pattern, 2).cast("decimal(38,0)").alias("total"),
     )

@@ -27,7 +27,7 @@ from blotter.sources.sinks import (
     write_json_report,
 )
 from blotter.sources.synthetic import synthetic_incidents
-from blotter.sources.tables import read_incidents, read_model_configs
+from blotter.sources.tables import read_incidents, read_model_configs, read_placed_incidents
 
 SAMPLE_FRACTION = 0.05
 SEED = 42
@@ -73,7 +73,8 @@ def report_export_job(
     """
     out = output or run_folder(spark, "report-export")
     start = time.perf_counter()
-    prepared = prepare_incidents(read_incidents(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    read = read_incidents if skip_model else read_placed_incidents
+    prepared = prepare_incidents(read(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     cleaned = prepared.count()
     load_seconds = time.perf_counter() - start
     run_record = spark.createDataFrame(
@@ -110,7 +111,7 @@ def report_export_job(
     for name, report in outputs.items():
         path = f"{out}/{name}"
         write_csv_report(report, path)
-        counts.append((name, spark.read.options(header="true").csv(path).count()))
+        counts.append((name, read_csv_report(spark, path, report.schema).count()))
     by_type.unpersist()
     if not skip_model:
         model_export_job(spark, data_dir, f"{out}/model", prepared=prepared, configs=configs)
@@ -144,7 +145,7 @@ def model_export_job(
     comparison.
     """
     out = output or run_folder(spark, "model-export")
-    prepared = prepared if prepared is not None else prepare_incidents(read_incidents(spark, data_dir))
+    prepared = prepared if prepared is not None else prepare_incidents(read_placed_incidents(spark, data_dir))
     sample = bernoulli_sample(prepared, sample_fraction, SEED).persist(StorageLevel.MEMORY_AND_DISK)
     sampled_rows = sample.count()
     write_json_report(
@@ -173,7 +174,7 @@ def train_compare_job(
     spark: SparkSession, data_dir: str, sample_fraction: float = SAMPLE_FRACTION, log=print
 ) -> DataFrame:
     """Sample, split and fit the classifiers, printing row counts, the comparison and importances."""
-    prepared = prepare_incidents(read_incidents(spark, data_dir))
+    prepared = prepare_incidents(read_placed_incidents(spark, data_dir))
     sample = bernoulli_sample(prepared, sample_fraction, SEED).persist(StorageLevel.MEMORY_AND_DISK)
     split = _split_of(sample)
     try:
@@ -210,8 +211,9 @@ def batch_score_incidents(spark: SparkSession, data_dir: str, output: str | None
     """Score every prepared row with the fitted forest and write the predictions table."""
     path = output or run_folder(spark, "scored-incidents")
     split = model_queries.trained_split(spark, data_dir)
-    forest = models.fit_model(split, model_queries.config_of(spark, data_dir, models.RANDOM_FOREST))
-    tagged = with_split(model_queries.prepared_rows(spark, data_dir), 0.8, SEED)
+    forest = models.fit_model(split, model_queries.config_of(models.RANDOM_FOREST))
+    split.release()
+    tagged = model_queries.tagged_rows(spark, data_dir)
     scored = models.score(forest, split.features.transform(tagged), keep=("id", "split", "label"))
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

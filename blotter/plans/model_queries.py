@@ -1,8 +1,7 @@
 """Model-side queries: features, classifiers, scoring and evaluation.
 
-Fitting the three classifiers dominates the cost, so one process fits the
-dictionaries and each classifier once per (data folder, sample fraction) and
-every query reuses them. Test rows are scored by the fitted pipeline on the
+Each query fits its own dictionaries and classifiers on the rows it reads and
+releases what it cached. Test rows are scored by the fitted pipeline on the
 executors; only model parameters and scalar metrics reach the driver.
 """
 
@@ -13,43 +12,31 @@ from pyspark.sql import functions as F
 
 from blotter.operators import evaluation, features, models
 from blotter.operators.cleaning import prepare_incidents
-from blotter.operators.sampling import bernoulli_sample, with_split
+from blotter.operators.sampling import with_split
 from blotter.plans.report_queries import PREPARED_CTE
 from blotter.session import run_folder, shared_dir
 from blotter.sources.sinks import read_json_report, write_json_report
-from blotter.sources.tables import read_incidents, read_model_configs
+from blotter.sources.tables import read_incidents, read_model_configs, read_placed_incidents
 
 SEED = 42
 TRAIN_FRACTION = 0.8
 
-_SPLITS: dict = {}
+def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared rows."""
+    return prepare_incidents(read_incidents(spark, data_dir))
 
 
-def prepared_rows(spark: SparkSession, data_dir: str, sample_fraction: float | None = None) -> DataFrame:
-    """Prepared rows, optionally the seeded Bernoulli sample of them."""
-    prepared = prepare_incidents(read_incidents(spark, data_dir))
-    if sample_fraction is not None:
-        prepared = bernoulli_sample(prepared, sample_fraction, SEED)
-    return prepared
+def tagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared rows with their side of the seeded 80/20 split; copies are drawn one by one."""
+    return with_split(prepare_incidents(read_placed_incidents(spark, data_dir)), TRAIN_FRACTION, SEED).drop("row_place")
 
 
-def split_rows(prepared: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The seeded 80/20 split of prepared rows as (train, test)."""
-    tagged = with_split(prepared, TRAIN_FRACTION, SEED)
-    return (
-        tagged.filter(F.col("split") == "train").drop("split"),
-        tagged.filter(F.col("split") == "test").drop("split"),
-    )
-
-
-def trained_split(spark: SparkSession, data_dir: str, sample_fraction: float | None = None) -> models.TrainedSplit:
-    """Dictionaries fitted on the training side of the split, shared by every model query."""
+def trained_split(spark: SparkSession, data_dir: str) -> models.TrainedSplit:
+    """Both sides of the split with dictionaries fitted on the training side."""
     shared_dir(spark)
-    key = (spark.sparkContext.applicationId, data_dir, sample_fraction)
-    if key not in _SPLITS:
-        train, test = split_rows(prepared_rows(spark, data_dir, sample_fraction))
-        _SPLITS[key] = models.featurise_split(train, test)
-    return _SPLITS[key]
+    tagged = tagged_rows(spark, data_dir)
+    train, test = (tagged.filter(F.col("split") == side).drop("split") for side in ("train", "test"))
+    return models.featurise_split(train, test)
 
 
 def configs(spark: SparkSession, data_dir: str) -> list[dict]:
@@ -57,11 +44,8 @@ def configs(spark: SparkSession, data_dir: str) -> list[dict]:
     return models.config_rows(read_model_configs(spark, data_dir))
 
 
-def config_of(spark: SparkSession, data_dir: str, model: str) -> dict:
-    """Settings of one named model, falling back to the documented defaults."""
-    for c in configs(spark, data_dir):
-        if c["model"] == model:
-            return c
+def config_of(model: str) -> dict:
+    """The standard settings of one named model."""
     return next(c for c in models.DEFAULT_CONFIGS if c["model"] == model)
 
 
@@ -84,8 +68,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_feature_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dictionaries fitted on training rows and applied to both splits."""
     split = trained_split(spark, data_dir)
-    tagged = with_split(prepared_rows(spark, data_dir), TRAIN_FRACTION, SEED)
-    return features.assemble_features(split.features, tagged, keep=("id", "split", "label"))
+    split.release()
+    return features.assemble_features(split.features, tagged_rows(spark, data_dir), keep=("id", "split", "label"))
 
 
 PREVIEW_SCHEMA = (
@@ -102,6 +86,7 @@ def feature_preview(spark: SparkSession, data_dir: str, output: str | None = Non
     split = trained_split(spark, data_dir)
     path = output or run_folder(spark, "feature-preview")
     write_json_report(features.feature_preview(split.features, split.train, 5), path, single_file=True)
+    split.release()
     return read_json_report(spark, path, PREVIEW_SCHEMA)
 
 
@@ -110,14 +95,14 @@ def feature_preview(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def _fit_report(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     split = trained_split(spark, data_dir)
-    fitted = models.fit_model(split, config_of(spark, data_dir, model))
-    scored = models.score(fitted, split.test_vectors)
-    counts = scored.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
-    ).first()
-    auc = evaluation.auc_roc_value(scored, "score", "label", class_counts=(counts["pos"], counts["neg"]))
-    train_rows = split.train_vectors.count()
-    scored_rows = counts["n"]
+    try:
+        fitted = models.fit_model(split, config_of(model))
+        scored = models.score(fitted, split.test_vectors).persist()
+        auc = evaluation.auc_roc_value(scored, "score", "label")
+        train_rows, scored_rows = split.train_vectors.count(), scored.count()
+        scored.unpersist()
+    finally:
+        split.release()
     return spark.createDataFrame(
         [(model, int(train_rows), int(scored_rows), auc)],
         "model string, train_rows bigint, scored_rows bigint, auc_roc double",
@@ -142,21 +127,26 @@ def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-1 probability and 0/1 prediction of each held-out row, by the fitted forest."""
     split = trained_split(spark, data_dir)
-    forest = models.fit_model(split, config_of(spark, data_dir, models.RANDOM_FOREST))
+    forest = models.fit_model(split, config_of(models.RANDOM_FOREST))
+    split.release()
     return models.score(forest, split.test_vectors)
 
 
 def rf_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four features ranked by their importance in the fitted forest."""
     split = trained_split(spark, data_dir)
-    forest = models.fit_model(split, config_of(spark, data_dir, models.RANDOM_FOREST))
+    forest = models.fit_model(split, config_of(models.RANDOM_FOREST))
+    split.release()
     return models.feature_importance(spark, forest)
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every configured classifier fitted on one split and compared on held-out rows."""
     split = trained_split(spark, data_dir)
-    return models.compare_models(spark, split, configs(spark, data_dir))
+    try:
+        return models.compare_models(spark, split, configs(spark, data_dir))
+    finally:
+        split.release()
 
 
 # ---------------------------------------------------------------- evaluation with the type-mean scorer

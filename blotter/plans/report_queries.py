@@ -17,7 +17,7 @@ from blotter.operators import cleaning, reports
 from blotter.operators.sampling import DRAW_COLUMNS, bernoulli_sample, uniform_draw, with_split
 from blotter.session import run_folder
 from blotter.sources.sinks import read_json_report, write_json_report
-from blotter.sources.tables import read_incidents
+from blotter.sources.tables import read_incidents, read_placed_incidents
 
 # ---------------------------------------------------------------- SQL pieces
 # White space as the count jobs strip it (Unicode spaces included), in RE2.
@@ -77,6 +77,10 @@ def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.prepare_incidents(read_incidents(spark, data_dir))
 
 
+def _prepared_with_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.prepare_incidents(read_placed_incidents(spark, data_dir))
+
+
 # ---------------------------------------------------------------- row views
 
 PREPARE_INCIDENTS_SQL = PREPARED_CTE + "SELECT * FROM prepared"
@@ -402,6 +406,18 @@ def location_arrest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rate_by(_prepared(spark, data_dir), "location_description")
 
 
+DISTRICT_HOTSPOT_TREND_SQL = PREPARED_CTE + """
+, g AS (SELECT district, year, COUNT(*) AS n, CAST(SUM(label) AS DOUBLE) / COUNT(*) AS arrest_rate FROM prepared GROUP BY 1, 2)
+SELECT g.district, g.year, g.n, g.arrest_rate, g.n - b.n AS n_change, g.arrest_rate - b.arrest_rate AS arrest_rate_change
+FROM g LEFT JOIN g b ON g.district = b.district AND g.year = b.year + 1
+"""
+
+
+def district_hotspot_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and arrest rate per district and year, with the change from the calendar year before."""
+    return reports.district_trend(_prepared(spark, data_dir))
+
+
 DISTRICT_YEAR_COUNTS_SQL = PREPARED_CTE + "SELECT district, year, COUNT(*) AS count FROM prepared GROUP BY 1, 2"
 
 
@@ -449,17 +465,17 @@ SEED = 42
 
 def sample_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 5% Bernoulli sample of the prepared rows, rows unchanged."""
-    return bernoulli_sample(_prepared(spark, data_dir), SAMPLE_FRACTION, SEED)
+    return bernoulli_sample(_prepared_with_place(spark, data_dir), SAMPLE_FRACTION, SEED).drop("row_place")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 80/20 split of the prepared rows: id, label and split."""
-    return with_split(_prepared(spark, data_dir), 0.8, SEED).select("id", "label", "split")
+    return with_split(_prepared_with_place(spark, data_dir), 0.8, SEED).select("id", "label", "split")
 
 
 def sampled_arrest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrest rate per category estimated from the seeded 5% sample."""
-    sample = bernoulli_sample(_prepared(spark, data_dir), SAMPLE_FRACTION, SEED)
+    sample = bernoulli_sample(_prepared_with_place(spark, data_dir), SAMPLE_FRACTION, SEED).drop("row_place")
     return reports.arrest_rate_by_type(sample).withColumnRenamed("n", "n_sampled")
 
 
@@ -478,8 +494,7 @@ def run_row_counts(spark: SparkSession, data_dir: str, output: str | None = None
     """
     path = output or run_folder(spark, "run-record")
     start = time.perf_counter()
-    raw = read_incidents(spark, data_dir)
-    prepared = cleaning.prepare_incidents(raw)
+    prepared = _prepared_with_place(spark, data_dir)
     drawn = uniform_draw(DRAW_COLUMNS, "sample", SEED) < F.lit(SAMPLE_FRACTION)
     counts = prepared.agg(
         F.count(F.lit(1)).alias("raw_rows"),

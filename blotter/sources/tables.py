@@ -7,6 +7,7 @@ columns and take pushed filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.session import table_path
 
@@ -40,6 +41,15 @@ def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "incidents")
 
 
+def read_placed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw incident export with ``row_place``, the file and position of each row.
+
+    It tells copies of a row apart, so that each can be drawn for itself.
+    """
+    place = F.struct("_metadata.file_name", "_metadata.row_index").alias("row_place")
+    return read_incidents(spark, data_dir).select("*", place)
+
+
 def read_incident_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw CSV export files as ``(file_name, line_no, line)`` rows."""
     return read_table(spark, data_dir, "incident_lines").select("file_name", "line_no", "line")

@@ -8,6 +8,8 @@ import random
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
+from pyspark.sql import functions as F
+
 from blotter.operators.evaluation import auc_roc_value, confusion_matrix, metrics
 
 # Recorded confusion cells (tn, fp, fn, tp) with their accuracy, weighted F1 and weighted precision.
@@ -55,3 +57,10 @@ def test_auc_matches_pairwise_count(spark):
     df = spark.createDataFrame(rows, "label int, score double")
     assert abs(auc_roc_value(df, "score", "label") - expected) < 1e-12
     assert auc_roc_value(df.filter("label = 1"), "score", "label") is None
+
+
+def test_binned_auc_of_many_scores(spark):
+    rows = spark.range(1999).select((F.col("id") / 1999).alias("score"), (F.pmod(F.xxhash64("id"), F.lit(1999)) < F.col("id")).cast("int").alias("label"))
+    exact = auc_roc_value(rows, "score", "label")
+    assert abs(auc_roc_value(rows, "score", "label", num_bins=1000) - exact) < 0.01
+    assert abs(auc_roc_value(rows, "score", "label", num_bins=50) - exact) < 0.02

@@ -91,6 +91,10 @@ def test_sampled_rates_within_bounds(spark, sf001):
     full = {r.primary_type: (r.arrest_rate, r.n) for r in report_queries.arrest_rate_by_type(spark, sf001).collect()}
     for r in report_queries.sampled_arrest_rate(spark, sf001).collect():
         p, n = full[r.primary_type]
+        if n == 1:
+            # A single row is kept or not; once kept, it lies outside any such bound.
+            assert r.n_sampled == 1
+            continue
         assert abs(r.n_sampled - 0.05 * n) <= 4 * math.sqrt(0.0475 * n) + 1e-9
         if n >= 2000:
             assert abs(r.arrest_rate - p) <= 4 * math.sqrt(p * (1 - p) / (0.05 * n)) + 1e-9

@@ -39,6 +39,7 @@ PAIRS = [
     (report_queries.type_year_counts, report_queries.TYPE_YEAR_COUNTS_SQL),
     (report_queries.location_arrest_rate, report_queries.LOCATION_ARREST_RATE_SQL),
     (report_queries.district_year_counts, report_queries.DISTRICT_YEAR_COUNTS_SQL),
+    (report_queries.district_hotspot_trend, report_queries.DISTRICT_HOTSPOT_TREND_SQL),
     (report_queries.type_domestic_arrest_rate, report_queries.TYPE_DOMESTIC_ARREST_RATE_SQL),
     (report_queries.hourly_type_profile, report_queries.HOURLY_TYPE_PROFILE_SQL),
     (quality_queries.repeat_delivery_report, quality_queries.REPEAT_DELIVERY_REPORT_SQL),

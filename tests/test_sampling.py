@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import prepare_incidents
 from blotter.operators.sampling import bernoulli_sample, train_test_split, with_split
+from blotter.plans import report_queries
 from blotter.sources.tables import read_incidents
 
 
@@ -47,3 +48,14 @@ def test_prepare_with_fraction_equals_sample_of_prepared(spark, sf001):
     direct = ids(prepare_incidents(raw, fraction=0.05, seed=42))
     assert direct == ids(bernoulli_sample(prepare_incidents(raw), 0.05, 42))
     assert prepare_incidents(raw, fraction=1.0).count() == raw.count()
+
+
+def test_copies_of_a_row_are_drawn_independently(spark, sf0001, scratch):
+    one = read_incidents(spark, sf0001).limit(1)
+    copies = one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10_000)))).drop("copy")
+    copies.write.parquet(f"{scratch}/t/incidents.parquet")
+    kept = report_queries.sample_incidents(spark, f"{scratch}/t")
+    n, again = kept.count(), report_queries.sample_incidents(spark, f"{scratch}/t").count()
+    assert n == again and abs(n - 500) <= 4 * math.sqrt(475)
+    sides = report_queries.train_test_split(spark, f"{scratch}/t").groupBy("split").count().collect()
+    assert abs({r["split"]: r["count"] for r in sides}["train"] - 8000) <= 4 * math.sqrt(1600)
