@@ -27,7 +27,7 @@ from blotter.sources.export_lines import (
     read_incident_export,
 )
 from blotter.sources.keyed_counts import scan_keyed_counts
-from blotter.sources.sinks import read_text_lines, write_keyed_counts
+from blotter.sources.sinks import escape_breaks, read_text_lines, restore_breaks, write_keyed_counts
 from blotter.sources.tables import read_count_lines, read_incident_lines, read_incidents
 
 # Positions of the fields the count jobs read.
@@ -84,13 +84,16 @@ def district_arrest_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+# A written count line: the key, which may hold tabs, and its count after the last tab.
+KEYED_LINE = r"(?s)^(.*)\t([+-]?[0-9]+)\z"
+
+
 def read_keyed_output(spark: SparkSession, path: str, key: str, value: str, value_type: str = "bigint") -> DataFrame:
     """Parse written ``key<TAB>value`` lines back into typed rows (split at the last tab)."""
-    lines = read_text_lines(spark, path)
-    parts = F.regexp_extract("line", r"(?s)^(.*)\t([+-]?[0-9]+)\z", 1), F.regexp_extract(
-        "line", r"(?s)^(.*)\t([+-]?[0-9]+)\z", 2
+    return read_text_lines(spark, path).select(
+        restore_breaks(F.regexp_extract("line", KEYED_LINE, 1)).alias(key),
+        F.regexp_extract("line", KEYED_LINE, 2).cast(value_type).alias(value),
     )
-    return lines.select(parts[0].alias(key), parts[1].cast(value_type).alias(value))
 
 
 def run_count_job(spark: SparkSession, counts: DataFrame, key: str, output: str) -> DataFrame:
@@ -162,6 +165,21 @@ def all_counts(lines: DataFrame) -> DataFrame:
     return keyed.groupBy("task", "key").agg(F.count(F.lit(1)).alias("count"))
 
 
+def write_task_counts(spark: SparkSession, counts: DataFrame, path: str) -> DataFrame:
+    """Write ``task, key, count`` rows as one keyed text output per task; return them as read back."""
+    lines = counts.orderBy("task", "key").select(
+        "task", F.concat_ws("\t", escape_breaks(F.col("key")), F.col("count").cast("string")).alias("value")
+    )
+    lines.write.mode("overwrite").partitionBy("task").text(path)
+    # Task names are text even where they look like numbers.
+    back = spark.read.schema("value string, task string").text(path)
+    return back.select(
+        "task",
+        restore_breaks(F.regexp_extract("value", KEYED_LINE, 1)).alias("key"),
+        F.regexp_extract("value", KEYED_LINE, 2).cast("bigint").alias("count"),
+    )
+
+
 def count_job_all(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count job: all five distributions from one parse of the export lines.
 
@@ -169,18 +187,8 @@ def count_job_all(spark: SparkSession, data_dir: str, output: str | None = None)
     ``task=<name>``), each in key order, replacing earlier output; returns the
     counts as read back.
     """
-    path = output or run_folder(spark, "count-job-all")
     counts = all_counts(read_incident_lines(spark, data_dir))
-    lines = counts.orderBy("task", "key").select("task", F.concat_ws("\t", "key", F.col("count").cast("string")).alias("value"))
-    lines.write.mode("overwrite").partitionBy("task").text(path)
-    # Task names are text even where they look like numbers.
-    back = spark.read.schema("value string, task string").text(path)
-    pattern = r"(?s)^(.*)\t([+-]?[0-9]+)\z"
-    return back.select(
-        "task",
-        F.regexp_extract("value", pattern, 1).alias("key"),
-        F.regexp_extract("value", pattern, 2).cast("bigint").alias("count"),
-    )
+    return write_task_counts(spark, counts, output or run_folder(spark, "count-job-all"))
 
 
 def positional_field_scan(spark: SparkSession, data_dir: str, index: int = LOCATION_FIELD) -> DataFrame:
@@ -265,11 +273,10 @@ def reduce_mapper_output(spark: SparkSession, data_dir: str, output: str | None
     lines.write.mode("overwrite").partitionBy("task").text(path)
     # Task names are text even where they look like numbers.
     back = spark.read.schema("value string, task string").text(path)
-    pattern = r"(?s)^(.*)\t([+-]?[0-9]+)\z"
     return back.select(
         "task",
-        F.regexp_extract("value", pattern, 1).alias("key"),
-        F.regexp_extract("value", pattern, 2).cast("decimal(38,0)").alias("total"),
+        F.regexp_extract("value", KEYED_LINE, 1).alias("key"),
+        F.regexp_extract("value", KEYED_LINE, 2).cast("decimal(38,0)").alias("total"),
     )
 
 

@@ -1,14 +1,14 @@
 """Raw CSV export files, read as text lines and turned into records and fields.
 
 The export files arrive as ``(file_name, line_no, line)`` rows. A CSV record may
-span lines when a quoted field holds a line break. Only lines with an odd
-number of quotes open or close such a break, and they are rare, so records are
-found by ranking just those lines per file: consecutive pairs bound a spanning
-record. Every other line is a record on its own and is never shuffled or
-sorted, whatever the size of its file.
-
-Fields are split on commas outside quotes; a quoted field is unquoted and its
-doubled quotes collapsed. All of this runs as built-in expressions.
+span lines when a quoted field holds a line break. Whether a line starts inside
+such a field depends on the lines before it, but only lines with quotes change
+that. Two flags of each of those lines are therefore followed through its file, and
+the lines where a break opens or closes bound the records that span lines. Texts are
+shuffled only for those records, as long as their lines are few enough to broadcast.
+
+A field is quoted when it starts with a quote; a quote elsewhere is plain text, as in
+Python's CSV reader. All of this runs as built-in expressions.
 """
 
 from __future__ import annotations
@@ -18,11 +18,17 @@ from pyspark.sql import functions as F
 
 from blotter.operators.joins import BROADCAST_MAX_ROWS, join_with_small, materialise_small
 
-# Lines per chunk when ranking odd-quote lines; bounds one window partition.
+# Lines per chunk when following and ranking lines with quotes; bounds one window partition.
 CHUNK_LINES = 1 << 16
 
-# A comma outside quotes: an even number of quotes follows it up to the end.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+# The inside of a quoted field, where a doubled quote stands for one.
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+
+# One field with the comma before it; text after a closing quote belongs to the field.
+_FIELD = rf'\G,("{_QUOTED}(?:"[^,]*+)?|[^,]*+)'
+
+# A line that ends inside a quoted field: whole fields, then one left open.
+_LEFT_OPEN = rf'\A(?:(?:"{_QUOTED}"[^,]*+|[^",][^,]*+|),)*+"{_QUOTED}\z'
 
 # Header names of the report and model jobs and the column each becomes.
 EXPORT_HEADER_COLUMNS = {
@@ -37,6 +43,61 @@ EXPORT_HEADER_COLUMNS = {
 }
 
 
+def _follow(flags: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Compose the steps of each group in order.
+
+    A step says whether text ends inside quotes when it starts outside
+    (``opens``) or inside (``stays``) them. Added are ``to_opens`` and
+    ``to_stays``, the same for everything from the group's start to this row.
+    A step with equal flags forgets what came before; one with ``opens`` alone
+    swaps the two states.
+    """
+    so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swaps = F.sum((F.col("opens") & ~F.col("stays")).cast("int")).over(so_far)
+    counted = flags.withColumn("swaps", swaps)
+    fixed = F.when(F.col("opens") == F.col("stays"), F.struct("opens", "swaps"))
+    last = counted.withColumn("fixed", F.last(fixed, ignorenulls=True).over(so_far))
+    odd = (F.col("swaps") - F.coalesce("fixed.swaps", F.lit(0))) % 2 == 1
+    return last.select(
+        *flags.columns,
+        (F.coalesce("fixed.opens", F.lit(False)) != odd).alias("to_opens"),
+        (F.coalesce("fixed.opens", F.lit(True)) != odd).alias("to_stays"),
+    )
+
+
+def quote_borders(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """The lines at which a quoted line break opens or closes: ``file_name, line_no, chunk``.
+
+    Lines with quotes are followed inside chunks of ``chunk_lines`` lines, then
+    chunk by chunk, so one task never follows a whole large file.
+    """
+    line = F.col("line")
+    steps = lines.where(line.contains('"')).select(
+        "file_name",
+        "line_no",
+        F.floor(F.col("line_no") / F.lit(chunk_lines)).alias("chunk"),
+        line.rlike(_LEFT_OPEN).alias("opens"),
+        F.concat(F.lit('"'), line).rlike(_LEFT_OPEN).alias("stays"),
+    )
+    inside = _follow(steps, ["file_name", "chunk"], "line_no")
+    chunks = inside.groupBy("file_name", "chunk").agg(
+        F.max_by("to_opens", "line_no").alias("opens"), F.max_by("to_stays", "line_no").alias("stays")
+    )
+    in_order = Window.partitionBy("file_name").orderBy("chunk")
+    starts = _follow(chunks, ["file_name"], "chunk").select(
+        "file_name", "chunk", F.lag("to_opens", 1, False).over(in_order).alias("starts_open")
+    )
+    after = F.when(F.col("starts_open"), F.col("to_stays")).otherwise(F.col("to_opens"))
+    before = F.lag("after").over(Window.partitionBy("file_name", "chunk").orderBy("line_no"))
+    return (
+        inside.join(starts, ["file_name", "chunk"])
+        .withColumn("after", after)
+        .withColumn("before", F.coalesce(before, F.col("starts_open")))
+        .where(F.col("before") != F.col("after"))
+        .select("file_name", "line_no", "chunk")
+    )
+
+
 def assemble_records(lines: DataFrame, chunk_lines: int | None = None) -> DataFrame:
     """Join physical lines into CSV records.
 
@@ -45,13 +106,10 @@ def assemble_records(lines: DataFrame, chunk_lines: int | None = None) -> DataFr
     with ``file_name``, ``line_no`` (of the record's first line) and ``record``
     (its lines joined by ``\\n``). Empty lines become empty records.
 
-    A line continues the previous record exactly when an odd number of lines
-    with an odd count of quotes comes before it in its file. Only those
-    odd-quote lines, which open or close a quoted line break, are ranked per
-    file; consecutive pairs of them bound the records that span lines. Those
-    spans are expanded to their member lines and joined to all lines (broadcast
-    once their size is checked), so the bulk of the lines is neither shuffled
-    nor sorted, and only the lines of spanning records are regrouped.
+    The lines at which quoted line breaks open and close are ranked per file;
+    consecutive pairs of them bound the records that span lines. Those spans are
+    expanded to their member lines and joined to all lines (broadcast once their
+    size is checked), and only the lines of spanning records are regrouped.
     ``chunk_lines`` sets the line range ranked by one task (default 65,536).
     """
     line = F.col("line")
@@ -60,11 +118,8 @@ def assemble_records(lines: DataFrame, chunk_lines: int | None = None) -> DataFr
         "line_no",
         F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line).alias("line"),
     )
-    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    odd_lines = base.filter(quotes % 2 == 1).select(
-        "file_name", "line_no", F.floor(F.col("line_no") / F.lit(chunk_lines or CHUNK_LINES)).alias("chunk")
-    )
-    # Rank odd-quote lines per file in two levels, so that even a file full of
+    odd_lines, _ = materialise_small(quote_borders(base, chunk_lines or CHUNK_LINES))
+    # Rank those lines per file in two levels, so that even a file full of
     # them is ranked by many tasks: counts per (file, chunk of lines), a running
     # total over each file's chunks, then row numbers inside each chunk.
     per_chunk = odd_lines.groupBy("file_name", "chunk").agg(F.count(F.lit(1)).alias("n"))
@@ -123,11 +178,11 @@ def assemble_records(lines: DataFrame, chunk_lines: int | None = None) -> DataFr
 
 
 def unquote(field: Column) -> Column:
-    """A field as CSV reads it: a field that starts and ends with a double quote
-    loses them and its doubled quotes collapse; other fields stay as written."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """A field as CSV reads it: one that starts with a quote loses that quote and the
+    closing one, and its doubled quotes collapse; other fields stay as written."""
+    parts = rf'(?s)\A"({_QUOTED})"?(.*)\z'
+    inner = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, parts, 2))).otherwise(field)
 
 
 def split_raw_fields(record: Column | str) -> Column:
@@ -137,10 +192,8 @@ def split_raw_fields(record: Column | str) -> Column:
     with :func:`field_at`, so a job pays for the fields it uses.
     """
     rec = F.col(record) if isinstance(record, str) else record
-    # A quote left open at the end of a file runs to the end of the record.
-    unbalanced = (F.length(rec) - F.length(F.replace(rec, F.lit('"'), F.lit("")))) % 2 == 1
-    closed = F.when(unbalanced, F.concat(rec, F.lit('"'))).otherwise(rec)
-    return F.when(rec == "", F.array().cast("array<string>")).otherwise(F.split(closed, _FIELD_SEPARATOR, -1))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), rec), F.lit(_FIELD), 1)
+    return F.when(rec == "", F.array().cast("array<string>")).otherwise(fields)
 
 
 def split_fields(record: Column | str) -> Column:

@@ -7,18 +7,35 @@ own writers from the executors; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def escape_breaks(text: Column) -> Column:
+    """Text on one line: line breaks as ``\\n`` and ``\\r``, a backslash doubled."""
+    for plain, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
+
+
+def restore_breaks(text: Column) -> Column:
+    """Undo :func:`escape_breaks`."""
+
+    def restore(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+
+    return F.array_join(F.transform(F.split(text, r"\\\\", -1), restore), "\\")
+
+
 def write_keyed_counts(df: DataFrame, path: str, key: str, value: str) -> str:
     """Headerless ``key<TAB>value`` text part files, files and lines in ascending key order.
 
     The global sort range-partitions by key, so part files follow key order and
-    each is sorted inside; no single task holds the whole output.
+    each is sorted inside; no single task holds the whole output. Line breaks in
+    keys are escaped (see :func:`escape_breaks`).
     """
     lines = df.orderBy(F.col(key).asc_nulls_first()).select(
-        F.concat_ws("\t", F.col(key), F.col(value).cast("string")).alias("value")
+        F.concat_ws("\t", escape_breaks(F.col(key)), F.col(value).cast("string")).alias("value")
     )
     lines.write.mode("overwrite").text(path)
     return path

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 
 import pytest
 
@@ -44,16 +45,30 @@ FILE_D = [
 ]
 
 
+# Quotes inside unquoted fields, text after a closing quote, and a line that closes one
+# field and opens the next.
+FILE_E = [
+    HEADER,
+    '12,AA12,01/02/2020 12:05:00 AM,X,0210,THEFT,5" PIPE YARD,STORE 5",true,false,0101,001,2020,x',
+    '13,AA13,01/02/2020 12:05:00 AM,X,0210,THEFT,"a"b"c,"STREET',
+    'CORNER","true',
+    '",false,0101,001,2020,x',
+    '14,AA14,01/02/2020 12:05:00 AM,X,0210,THEFT,"left open',
+    '15,AA15,01/02/2020 12:05:00 AM,X,0210,"THEFT",Y,"ALLEY, REAR",true,false,0101,001,2020,x',
+]
+FILES = {"a.csv": FILE_A, "b.csv": FILE_B, "c.csv": FILE_C, "d.csv": FILE_D, "e.csv": FILE_E}
+
+
 def lines_frame(spark):
     rows = []
-    for name, lines in (("a.csv", FILE_A), ("b.csv", FILE_B), ("c.csv", FILE_C), ("d.csv", FILE_D)):
+    for name, lines in FILES.items():
         rows += [(name, i + 1, line) for i, line in enumerate(lines)]
     return spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
 
 
 def python_records():
     out = []
-    for name, lines in (("a.csv", FILE_A), ("b.csv", FILE_B), ("c.csv", FILE_C), ("d.csv", FILE_D)):
+    for name, lines in FILES.items():
         text = "\n".join(line[:-1] if line.endswith("\r") else line for line in lines)
         reader = csv.reader(io.StringIO(text, newline=""))
         prev = 0
@@ -95,7 +110,7 @@ def test_count_jobs_match_python(spark):
             types[cat(rec[5])] = types.get(cat(rec[5]), 0) + 1
     got = {r.primary_type: r["count"] for r in count_jobs.type_counts(lines).collect()}
     assert got == types
-    assert got["THEFT"] == 5
+    assert got["THEFT"] >= 5
 
     districts = {}
     for rec in records:
@@ -103,7 +118,8 @@ def test_count_jobs_match_python(spark):
             key = rec[11].lstrip()
             districts[key] = districts.get(key, 0) + 1
     got = {r.district: r["count"] for r in count_jobs.district_arrest_counts(lines).collect()}
-    assert got == districts == {"001": 2, "001 ": 1}
+    assert got == districts
+    assert got["001 "] == 1
 
 
 def test_read_by_header_name(spark):
@@ -183,3 +199,35 @@ def test_single_pass_counts_equal_separate_jobs(spark):
         for r in build(lines).collect():
             separate[(task, r[0])] = r["count"]
     assert together == separate
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_random_quotes_match_python_csv(spark, seed):
+    """Lines of random quotes, commas and letters, which seldom form proper CSV."""
+    pick = random.Random(seed)
+    files = {
+        f"{n}.csv": ["".join(pick.choices('",ab', [3, 3, 3, 3], k=pick.randrange(9))) for _ in range(40)] for n in range(20)
+    }
+    rows = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    frame = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    records = assemble_records(frame, 7).select("file_name", "line_no", split_fields("record").alias("fields"))
+    got = {(r.file_name, r.line_no): list(r.fields) for r in records.collect()}
+    want = {}
+    for name, lines in files.items():
+        reader, before = csv.reader(io.StringIO("\n".join(lines), newline="")), 0
+        for record in reader:
+            want[(name, before + 1)] = record
+            before = reader.line_num
+    # A last line without text is no line to Python.
+    got = {place: fields for place, fields in got.items() if fields or place in want}
+    assert got == want
+
+
+def test_count_output_keeps_line_breaks_and_tabs_in_keys(spark, scratch):
+    keys = ["a\nb", "a\\nb", "tab\there", "back\\\nslash", "cr\r", "\\"]
+    counts = spark.createDataFrame([(key, n) for n, key in enumerate(keys)], "key string, count bigint")
+    back = count_jobs.run_count_job(spark, counts, "key", scratch + "/one")
+    assert {r["key"]: r["count"] for r in back.collect()} == {key: n for n, key in enumerate(keys)}
+    tagged = counts.selectExpr("'007' AS task", "key", "count")
+    rows = count_jobs.write_task_counts(spark, tagged, scratch + "/all").collect()
+    assert {(r.task, r["key"], r["count"]) for r in rows} == {("007", key, n) for n, key in enumerate(keys)}
