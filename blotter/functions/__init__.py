@@ -14,6 +14,7 @@ from blotter.functions.columns import (
     label_from_flag,
     lstrip_ws,
     normalize_category,
+    occurred_at,
     strip_ws,
     year_from_date_text,
 )
@@ -32,6 +33,7 @@ __all__ = [
     "label_from_flag",
     "lstrip_ws",
     "normalize_category",
+    "occurred_at",
     "strip_ws",
     "year_from_date_text",
 ]

@@ -122,6 +122,18 @@ def hour_of_day(c: Column | str) -> Column:
     return F.when((is12 | is24) & date_ok, hour).cast("int")
 
 
+def occurred_at(c: Column | str) -> Column:
+    """Written wall-clock time of date text that :func:`hour_of_day` can read, else null."""
+    text = _col(c)
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).try_cast("int")
+
+    return F.try_make_timestamp_ntz(
+        part(7, 4), part(1, 2), part(4, 2), hour_of_day(text), part(15, 2), part(18, 2)
+    )
+
+
 def year_from_date_text(c: Column | str) -> Column:
     """Year text cut from raw date text without validating the date.
 

@@ -8,7 +8,7 @@ shuffle as one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import flag_is_recognised, hour_of_day, integer_value, is_blank
@@ -66,20 +66,44 @@ def current_incidents(raw: DataFrame, key: str = "id", version: str = "updated_o
     return latest.select(key, *[F.col(f"v.{c}").alias(c) for c in (version, *others)]).select(*raw.columns)
 
 
+def incident_history(raw: DataFrame, key: str = "id", version: str = "updated_on", landed: str = "ingested_at") -> DataFrame:
+    """Every version of each ``key``, with its number, validity and changed columns.
+
+    Rows equal in key and version are copies and count once. A version is valid until
+    the next one's ``version`` time. ``changed_fields`` names the columns, ascending,
+    whose value differs from the version before; key, version and landing time are left out.
+    """
+    compared = sorted(c for c in raw.columns if c not in (key, version, landed))
+    in_order = Window.partitionBy(key).orderBy(version)
+    versions = raw.dropDuplicates([key, version]).select(
+        "*",
+        F.row_number().over(in_order).alias("version"),
+        F.lead(version).over(in_order).alias("valid_to"),
+        F.lag(F.struct(*compared)).over(in_order).alias("before"),
+    )
+    changed = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in compared])
+    no_fields = F.array().cast("array<string>")
+    return versions.select(
+        *raw.columns,
+        "version",
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+        F.when(F.col("version") == 1, no_fields).otherwise(F.array_compact(changed)).alias("changed_fields"),
+    )
+
+
 def validation_counts(raw: DataFrame, key: str = "id", version: str = "updated_on") -> DataFrame:
     """``check, rows``: how many rows fail each check; all checks are always present."""
     exprs = row_checks()
     per_row = raw.agg(*[F.count_if(exprs[name]).alias(name) for name in exprs])
 
-    # Copies beyond the first of identical rows: one partial row per distinct
-    # content per task before the shuffle.
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
-    exact = copies.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("exact_repeat"))
-
-    # Rows of an id that has a later version. Versions are first collapsed to
-    # (id, version) counts and joined to each id's latest version, an aggregate
-    # that combines map-side; adaptive execution splits a skewed id in the join.
+    # Rows equal in key and version are copies, so their counts give the copies
+    # beyond the first without comparing whole rows.
     versions = raw.groupBy(key, version).agg(F.count(F.lit(1)).alias("rows"))
+    exact = versions.agg(F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).alias("exact_repeat"))
+
+    # Rows of an id that has a later version, by joining those counts to each id's
+    # latest version; adaptive execution splits a skewed id in the join.
     latest = raw.groupBy(key).agg(F.max(version).alias("latest"))
     superseded = (
         versions.join(latest, key)
@@ -101,19 +125,15 @@ def repeat_deliveries_by_day(raw: DataFrame, key: str = "id", version: str = "up
     """Per landing day: rows, exact copies beyond the first, and corrected versions.
 
     A corrected version is a row whose id already has a row with an earlier
-    ``version``. Identical rows land together, so copies count on their own day.
-    Both measures come from aggregates combined map-side (by full row, by id
-    and version) before anything is joined.
+    ``version``. Rows equal in key and version are copies and land together, so
+    both measures come from counts per key and version, not from whole rows.
     """
     day = F.date_trunc("day", F.col(landed)).cast("timestamp_ntz")
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).select(
-        day.alias("day"), F.col("copies")
-    )
-    per_day = copies.groupBy("day").agg(
-        F.sum("copies").cast("bigint").alias("rows"),
-        F.sum(F.col("copies") - 1).cast("bigint").alias("exact_copies"),
-    )
     versions = raw.groupBy(key, version, day.alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    per_day = versions.groupBy("day").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum(F.col("rows") - 1).cast("bigint").alias("exact_copies"),
+    )
     first = raw.groupBy(key).agg(F.min(version).alias("first_version"))
     corrections = (
         versions.join(first, key)

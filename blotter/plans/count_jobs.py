@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from blotter.functions import arrest_status, integer_value, lstrip_ws, normalize_category, year_from_date_text
 from blotter.operators.reports import count_by_type
 from blotter.session import run_folder
+from blotter.sources.export_files import file_records
 from blotter.sources.export_lines import (
     bind_headers,
     count_job_records,
+    counted_records,
     field_at,
     export_records,
     positional_field,
@@ -132,7 +134,10 @@ def count_job_arrests_by_district(spark: SparkSession, data_dir: str, output: st
     return _lines_job(spark, data_dir, district_arrest_counts, "district", "count-job-district-arrests", output)
 
 
-# Count tasks of the single-pass job: name, field read, and the key it yields.
+TASKS = ("type", "location", "year", "arrest", "district")
+
+
+# The count tasks: name, field read, and the key it yields.
 def _all_count_keys() -> list[tuple[str, int, Column]]:
     district = lstrip_ws(_field(DISTRICT_FIELD))
     return [
@@ -149,16 +154,21 @@ def _all_count_keys() -> list[tuple[str, int, Column]]:
 
 
 def all_counts(lines: DataFrame) -> DataFrame:
-    """Every count-job distribution from one pass over the export records.
+    """Every count-job distribution from one pass over export lines."""
+    return task_counts(count_job_records(lines, 1), TASKS)
+
+
+def task_counts(records: DataFrame, tasks: tuple[str, ...]) -> DataFrame:
+    """The distributions of the named count tasks from one pass over records.
 
     Each kept record yields one (task, key) pair per count it takes part in; a
     single aggregate, combined map-side, counts them all. Output: task, key, count.
     """
-    records = count_job_records(lines, 1)
     pairs = F.array(
         *[
             F.struct(F.lit(task).alias("task"), F.when(F.size("fields") >= index + 1, key).alias("key"))
             for task, index, key in _all_count_keys()
+            if task in tasks
         ]
     )
     keyed = records.select(F.explode(pairs).alias("p")).select("p.task", "p.key").filter(F.col("key").isNotNull())
@@ -191,6 +201,19 @@ def count_job_all(spark: SparkSession, data_dir: str, output: str | None = None)
     return write_task_counts(spark, counts, output or run_folder(spark, "count-job-all"))
 
 
+def csv_count_job(spark: SparkSession, path: str, task: str, output: str | None = None) -> DataFrame:
+    """Count job on CSV export files in place: the distribution of one of :data:`TASKS`.
+
+    Written as ``key<TAB>count`` text in key order under ``output/task``, replacing the
+    output of an earlier run; returns ``task, key, count`` as read back.
+    """
+    if task not in TASKS:
+        raise ValueError(f"unknown count task {task!r}: choose from {', '.join(TASKS)}")
+    counts = task_counts(counted_records(file_records(spark, path), 1), (task,)).drop("task")
+    written = run_count_job(spark, counts, "key", f"{output or run_folder(spark, 'csv-counts')}/{task}")
+    return written.select(F.lit(task).alias("task"), "key", "count")
+
+
 def positional_field_scan(spark: SparkSession, data_dir: str, index: int = LOCATION_FIELD) -> DataFrame:
     """One field by position from export lines, as the count jobs read it."""
     return positional_field(read_incident_lines(spark, data_dir), index)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.quality import QUARANTINE_CHECKS, current_incidents as merge_current
+from blotter.operators.quality import incident_history as versions_of
 from blotter.operators.quality import repeat_deliveries_by_day, validation_counts, with_reasons
 from blotter.plans.report_queries import WS_CLASS, hour_sql, int_value_sql
 from blotter.session import run_folder
@@ -24,6 +25,16 @@ def current_incidents(spark: SparkSession, data_dir: str, output: str | None = N
     return read_keyed(spark, path).select(*INCIDENT_COLUMNS)
 
 
+def incident_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every version of every incident with its validity, and return the written table.
+
+    Repeated deliveries change nothing, so a rerun writes the same rows.
+    """
+    path = output or run_folder(spark, "incident-history")
+    versions_of(read_incidents(spark, data_dir).select(*INCIDENT_COLUMNS)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def quarantine_invalid_incidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split rows into clean and quarantined tables and return the status of each row.
 
@@ -135,3 +146,15 @@ SELECT p.day AS landing_day, CAST(p.rows AS BIGINT) AS rows, CAST(p.exact_copies
        CAST(coalesce(c.corrected_versions, 0) AS BIGINT) AS corrected_versions
 FROM per_day p LEFT JOIN corr c USING (day)
 """.replace("ALL_COLUMNS_PLACEHOLDER", ", ".join(INCIDENT_COLUMNS))
+
+_COMPARED = sorted(set(INCIDENT_COLUMNS) - {"id", "updated_on", "ingested_at"})
+_CHANGES = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in _COMPARED)
+
+# DuckDB text of the versions of each incident.
+INCIDENT_HISTORY_SQL = f"""
+WITH v AS (SELECT DISTINCT ON (id, updated_on) {", ".join(INCIDENT_COLUMNS)} FROM incidents)
+SELECT *, row_number() OVER w AS version, lead(updated_on) OVER w AS valid_to,
+       lead(updated_on) OVER w IS NULL AS is_current,
+       CASE WHEN row_number() OVER w = 1 THEN [] ELSE list_filter([{_CHANGES}], lambda x: x IS NOT NULL) END AS changed_fields
+FROM v WINDOW w AS (PARTITION BY id ORDER BY updated_on)
+"""

@@ -13,7 +13,7 @@ Python's CSV reader. All of this runs as built-in expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import BROADCAST_MAX_ROWS, join_with_small, materialise_small
@@ -207,27 +207,35 @@ def field_at(fields: Column | str, index: Column | int) -> Column:
     return unquote(F.get(arr, index))
 
 
-def export_records(lines: DataFrame) -> DataFrame:
-    """Records of export lines: ``file_name``, ``line_no`` and ``fields`` as written (see :func:`field_at`)."""
+def split_records(records: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` and the ``fields`` of each record as written (see :func:`field_at`)."""
     # The split runs once per record inside a generator: filters and keys that
     # read the fields then use the produced array instead of being rewritten to
     # split the record again for every reference.
-    once = F.inline(F.array(F.struct(split_raw_fields("record").alias("fields"))))
-    return assemble_records(lines).select("file_name", "line_no", once)
+    return records.select(*keep, F.inline(F.array(F.struct(split_raw_fields("record").alias("fields")))))
 
 
-def count_job_records(lines: DataFrame, min_fields: int) -> DataFrame:
+def export_records(lines: DataFrame) -> DataFrame:
+    """Records of export lines: ``file_name``, ``line_no`` and ``fields``."""
+    return split_records(assemble_records(lines), "file_name", "line_no")
+
+
+def counted_records(records: DataFrame, min_fields: int) -> DataFrame:
     """Records as the count jobs keep them.
 
     Empty records, every header copy (first field exactly ``ID``) and records
     with fewer than ``min_fields`` fields are dropped.
     """
-    records = export_records(lines)
     return records.filter(
         (F.size("fields") >= F.lit(max(min_fields, 1))) & (field_at("fields", 0) != F.lit("ID"))
     )
 
 
+def count_job_records(lines: DataFrame, min_fields: int) -> DataFrame:
+    """Records of export lines as the count jobs keep them."""
+    return counted_records(export_records(lines), min_fields)
+
+
 def positional_field(lines: DataFrame, index: int) -> DataFrame:
     """One field by 0-based position, as the count jobs read it.
 
@@ -269,6 +277,16 @@ def bind_headers(lines: DataFrame, records: DataFrame, columns: dict[str, str] |
     return join_with_small(records, headers, ["file_name"])
 
 
+def named_fields(columns: dict[str, str]) -> list[Column]:
+    """The required fields of records bound to their header, empty ones as null."""
+
+    def field(col: str) -> Column:
+        value = field_at("fields", F.col(f"pos_{col}"))
+        return F.when(value != "", value).alias(col)
+
+    return [field(col) for col in columns.values()]
+
+
 def read_incident_export(lines: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
     """Read export files by header name into text columns, as the report jobs load them.
 
@@ -278,41 +296,7 @@ def read_incident_export(lines: DataFrame, columns: dict[str, str] | None = None
     are null; values are not trimmed. Fails when a file lacks a required name.
     """
     columns = columns or EXPORT_HEADER_COLUMNS
-
-    def field(col: str) -> Column:
-        value = field_at("fields", F.col(f"pos_{col}"))
-        return F.when(value != "", value).alias(col)
-
     bound = bind_headers(lines, export_records(lines), columns).filter(
         (F.col("line_no") != F.col("header_line")) & (F.size("fields") > 0)
     )
-    return bound.select("file_name", "line_no", *[field(c) for c in columns.values()])
-
-
-def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False, columns: dict[str, str] | None = None) -> DataFrame:
-    """Read export CSV files by header name into text columns, renamed once to snake case.
-
-    Every value is text; ``"`` is both quote and escape. ``multi_line`` joins
-    quoted line breaks but stops Spark from splitting a file across tasks, so
-    it is off by default. All files must share one header layout (each file's
-    header is checked against the first); files with differing layouts are read
-    with :func:`read_incident_export` from their lines, which also copes with a
-    file that mixes CRLF and LF endings while holding quoted line breaks (Spark's
-    multi-line CSV reader takes one line ending per file). Fails when a required
-    header name is missing.
-    """
-    columns = columns or EXPORT_HEADER_COLUMNS
-    raw = (
-        spark.read.option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("inferSchema", "false")
-        .option("multiLine", "true" if multi_line else "false")
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", "false")
-        .csv(path)
-    )
-    missing = [name for name in columns if name not in raw.columns]
-    if missing:
-        raise ValueError(f"export lacks required header names: {missing}")
-    return raw.select(*[F.col(f"`{name}`").alias(col) for name, col in columns.items()])
+    return bound.select("file_name", "line_no", *named_fields(columns))

@@ -60,13 +60,15 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> str:
-    """One CSV with a header, rows in the frame's order, replacing earlier output.
+def write_csv_report(df: DataFrame, path: str, *order: Column) -> str:
+    """One CSV with a header, rows in ``order``, replacing earlier output.
 
-    ``single_file`` merges into one partition and is meant for bounded reports
-    (top-k tables, per-category summaries); an ordered frame keeps its order.
+    Meant for bounded reports (top-k tables, per-category summaries): the rows are
+    gathered into one partition and sorted there.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1)
+    if order:
+        out = out.sortWithinPartitions(*order)
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 

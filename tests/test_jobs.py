@@ -7,11 +7,13 @@ import os
 
 import pytest
 
-from pyspark.sql import functions as F
-
+from blotter.__main__ import main
+from blotter.operators import reports
+from blotter.operators.cleaning import prepare_incidents
 from blotter.plans import count_jobs, jobs, report_queries
-from blotter.sources.export_lines import read_export_csv, read_incident_export
-from test_export_lines import FILE_A, FILE_B, lines_frame
+from blotter.sources.export_files import read_export_files
+from blotter.sources.export_lines import read_incident_export
+from test_export_lines import FILES, lines_frame
 
 
 def files(folder, suffix):
@@ -67,30 +69,51 @@ def test_reduce_job_writes_per_task(spark, sf0001, scratch):
         assert keys == sorted(keys)
 
 
-def test_csv_files_read_by_header(spark, scratch):
-    folder = os.path.join(scratch, "export")
+@pytest.fixture()
+def exports(scratch):
+    """The made-up export files as CSV files in one folder."""
+    folder = os.path.join(scratch, "exports")
     os.makedirs(folder)
-    single_line = [line for line in FILE_A if not line.endswith('"OVER') and not line.startswith("see attached")]
-    for name in ("a.csv", "a2.csv"):
-        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
-            fh.write("\n".join(single_line) + "\n")
-    from_files = read_export_csv(spark, folder)
-    lines = lines_frame(spark).filter(
-        (F.col("file_name") == "a.csv") & ~F.col("line").endswith('"OVER') & ~F.col("line").startswith("see attached")
-    )
-    from_lines = read_incident_export(lines).drop("file_name", "line_no")
-    assert sorted(map(tuple, from_files.collect()), key=repr) == sorted(list(map(tuple, from_lines.collect())) * 2, key=repr)
-
-    spanning_file = os.path.join(scratch, "c.csv")
-    with open(spanning_file, "w", encoding="utf-8") as fh:
-        fh.write("\n".join(FILE_A) + "\n")
-    spanning = read_export_csv(spark, spanning_file, multi_line=True)
-    assert spanning.filter(F.col("id") == "4").first().primary_type == " THEFT "
-
-    mixed = os.path.join(scratch, "mixed")
-    os.makedirs(mixed)
-    for name, rows in (("a.csv", single_line), ("b.csv", [x.rstrip("\r") for x in FILE_B])):
-        with open(os.path.join(mixed, name), "w", encoding="utf-8") as fh:
-            fh.write("\n".join(rows) + "\n")
-    with pytest.raises(Exception):
-        read_export_csv(spark, mixed).collect()
+    for name, lines in FILES.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as file:
+            file.write("\n".join(lines) + "\n")
+    return folder
+
+
+def test_csv_files_read_as_their_lines(spark, exports):
+    """Also with columns in another order, CRLF endings and quotes left open."""
+    from_files = read_export_files(spark, exports).drop("row_place")
+    from_lines = read_incident_export(lines_frame(spark)).drop("file_name", "line_no")
+    assert sorted(map(tuple, from_files.collect()), key=repr) == sorted(map(tuple, from_lines.collect()), key=repr)
+
+
+def test_csv_file_without_a_required_name_fails(spark, scratch):
+    with open(os.path.join(scratch, "a.csv"), "w") as file:
+        file.write("ID,Date\n1,x\n")
+    with pytest.raises(ValueError):
+        read_export_files(spark, scratch)
+
+
+def test_csv_count_job_from_command_line(spark, exports, scratch):
+    out = os.path.join(scratch, "counts")
+    together = count_jobs.all_counts(lines_frame(spark)).collect()
+    for task in ("location", "location", "district"):
+        main(["csv-count", "--task", task, "--data", exports, "--out", out])
+        written = count_jobs.read_keyed_output(spark, os.path.join(out, task), "key", "count")
+        assert {(r["key"], r["count"]) for r in written.collect()} == {(r["key"], r["count"]) for r in together if r.task == task}
+    with pytest.raises(ValueError):
+        count_jobs.csv_count_job(spark, exports, "no-such-task")
+
+
+def test_csv_report_job(spark, exports, scratch):
+    out = os.path.join(scratch, "reports")
+    rows = jobs.csv_report_job(spark, exports, out).collect()
+    prepared = prepare_incidents(jobs.csv_incidents(spark, exports))
+    overall = next(r for r in rows if r.report == "arrest_overall")
+    assert (overall.position, overall.group_value, overall.n) == (1, None, prepared.count())
+    types = [(r.position, r.group_value, r.n) for r in rows if r.report == "top_types"]
+    want = reports.top_types(prepared).collect()
+    assert types == [(i + 1, r.primary_type, r["count"]) for i, r in enumerate(want)]
+    years = [r.group_value for r in rows if r.report == "yearly_trend"]
+    assert years == sorted(years, key=lambda year: (year is not None, year))
+    assert files(os.path.join(out, "run_record"), ".json")

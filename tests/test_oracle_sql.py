@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from blotter.plans import count_jobs, jobs, model_queries, quality_queries, report_queries
+from blotter.plans import count_jobs, hotspot_queries, jobs, model_queries, quality_queries, report_queries
 from blotter.streaming import jobs as streaming_jobs
 
 PAIRS = [
@@ -57,6 +57,10 @@ PAIRS = [
     (quality_queries.current_incidents, quality_queries.CURRENT_INCIDENTS_SQL),
     (quality_queries.quarantine_invalid_incidents, quality_queries.QUARANTINE_INVALID_INCIDENTS_SQL),
     (quality_queries.incident_validation_report, quality_queries.INCIDENT_VALIDATION_REPORT_SQL),
+    (quality_queries.incident_history, quality_queries.INCIDENT_HISTORY_SQL),
+    (hotspot_queries.place_dictionary, hotspot_queries.PLACE_DICTIONARY_SQL),
+    (hotspot_queries.incident_series, hotspot_queries.INCIDENT_SERIES_SQL),
+    (hotspot_queries.district_record_weeks, hotspot_queries.DISTRICT_RECORD_WEEKS_SQL),
     (model_queries.confusion_matrix, model_queries.CONFUSION_MATRIX_SQL),
     (model_queries.accuracy, model_queries.ACCURACY_SQL),
     (model_queries.weighted_f1, model_queries.WEIGHTED_F1_SQL),
