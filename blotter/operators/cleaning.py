@@ -58,12 +58,15 @@ def project_cast(raw: DataFrame) -> DataFrame:
     )
 
 
-def prepare_incidents(raw: DataFrame, fraction: float = 1.0, seed: int = 42) -> DataFrame:
+def prepare_incidents(
+    raw: DataFrame, fraction: float = 1.0, seed: int = 42, keep: tuple[str, ...] = ("row_place",)
+) -> DataFrame:
     """The prepared rows: casts, 0/1 label, lower-case domestic text, hour and sentinels.
 
     One row per input row; nothing is dropped. Missing district and hour become
     -1 so that the model features keep those rows; a missing year stays null.
-    The place of a row in the export (``row_place``) is kept where the input has it.
+    Columns named in ``keep`` stay where the input has them, by default the place of a
+    row in the export.
     A ``fraction`` below 1 keeps a seeded Bernoulli sample of the prepared rows.
     """
     prepared = raw.select(
@@ -78,7 +81,7 @@ def prepare_incidents(raw: DataFrame, fraction: float = 1.0, seed: int = 42) ->
         label_from_flag("arrest").alias("label"),
         flag_category("domestic").alias("domestic_str"),
         F.coalesce(hour_of_day("date_raw"), F.lit(SENTINEL)).alias("hour"),
-        *[c for c in raw.columns if c == "row_place"],
+        *[c for c in raw.columns if c in keep],
     )
     return prepared if fraction >= 1.0 else bernoulli_sample(prepared, fraction, seed)
 

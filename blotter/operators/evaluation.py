@@ -118,6 +118,29 @@ def auc_roc_value(scored: DataFrame, score: str = "score", label: str = "label",
     return area / (2 * positives * negatives) if positives and negatives else None
 
 
+def quality_by(scored: DataFrame, by: str, score: str = "score", label: str = "label") -> DataFrame:
+    """Per value of ``by``: scored rows, mean label, mean score and exact area under the ROC curve.
+
+    Rows are first totalled per score, so a group is ranked over its distinct scores. Meant
+    for models with few distinct scores, such as trees on categories. The area is null when a
+    class is absent.
+    """
+    totals = scored.groupBy(by, score).agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("p"))
+    below = F.sum(F.col("n") - F.col("p")).over(Window.partitionBy(by).orderBy(score))
+    wins = F.col("p") * (below - (F.col("n") - F.col("p")) / 2)
+    rows, positives = F.sum("n"), F.sum("p")
+    return (
+        totals.withColumn("wins", wins)
+        .groupBy(by)
+        .agg(
+            rows.alias("scored_rows"),
+            (positives / rows).alias("arrest_rate"),
+            (F.sum(F.col(score) * F.col("n")) / rows).alias("mean_score"),
+            F.try_divide(F.sum("wins"), positives.cast("double") * (rows - positives)).alias("auc_roc"),
+        )
+    )
+
+
 def auc_frame(spark: SparkSession, value: float | None) -> DataFrame:
     """A one-row ``auc_roc`` table."""
     return spark.createDataFrame([(value,)], "auc_roc double")

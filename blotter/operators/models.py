@@ -138,6 +138,15 @@ def fit_model(split: TrainedSplit, config: dict):
     return split.models[name]
 
 
+def fit_arrest_model(prepared: DataFrame, config: dict) -> PipelineModel:
+    """Dictionaries and classifier of ``config`` fitted on all ``prepared`` rows, as one model."""
+    split = featurise_split(prepared, prepared.limit(0))
+    try:
+        return PipelineModel([split.features, fit_model(split, config)])
+    finally:
+        split.release()
+
+
 def score(model, vectors: DataFrame, keep: tuple[str, ...] = ("id", "label")) -> DataFrame:
     """``keep`` columns with ``score`` (class-1 probability) and 0/1 ``prediction``."""
     scored = model.transform(vectors)

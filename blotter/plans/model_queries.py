@@ -149,6 +149,31 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         split.release()
 
 
+def model_ageing_report(spark: SparkSession, data_dir: str, train_share: float = 0.8) -> DataFrame:
+    """Fit the forest on past years and see how its quality holds in each later year.
+
+    The training years are the earliest ones that together hold ``train_share`` of the rows
+    with a year. One row per later year.
+    """
+    shared_dir(spark)
+    known = prepared_rows(spark, data_dir).where(F.col("year").isNotNull())
+    # One row per calendar year.
+    years = known.groupBy("year").count().orderBy("year").collect()
+    least, rows, train_until = train_share * sum(r["count"] for r in years), 0, None
+    for year in years:
+        if rows < least:
+            rows, train_until = rows + year["count"], year["year"]
+    later = spark.createDataFrame(
+        [(r["year"], train_until, r["count"]) for r in years if r["year"] > train_until],
+        "year int, train_until int, test_rows bigint",
+    )
+    past = known.where(F.col("year") <= F.lit(train_until))
+    model = models.fit_arrest_model(past, config_of(models.RANDOM_FOREST))
+    scored = models.score(model, known.where(F.col("year") > F.lit(train_until)), keep=("year", "label"))
+    quality = evaluation.quality_by(scored, "year")
+    return later.join(quality, "year", "left").fillna(0, ["scored_rows"])
+
+
 # ---------------------------------------------------------------- evaluation with the type-mean scorer
 
 

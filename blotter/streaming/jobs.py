@@ -9,13 +9,16 @@ so a batch replayed after a failure changes nothing twice.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions import label_from_flag, normalize_category
+from blotter.operators.cleaning import prepare_incidents
+from blotter.operators.models import score
 from blotter.operators.quality import current_incidents
-from blotter.streaming.tables import append_changes, read_changes
+from blotter.streaming.tables import BATCH, append_changes, read_changes
 
 # Landing schema of incident rows.
 INCIDENT_SCHEMA = (
@@ -35,9 +38,13 @@ def landing_stream(spark: SparkSession, landing: str, files_per_batch: int | Non
 
 
 def _run(query: StreamingQuery, timeout: float | None) -> StreamingQuery:
-    query.awaitTermination(timeout)
+    """Wait for a stream to read all that has landed; stop it and fail when time runs out."""
+    ended = query.awaitTermination(timeout)
     if query.exception() is not None:
         raise query.exception()
+    if timeout is not None and not ended:
+        query.stop()
+        raise TimeoutError(f"the stream did not finish within {timeout} seconds; start it again to continue")
     return query
 
 
@@ -176,6 +183,37 @@ def landing_day_counts(
     return landing_day_report(spark, table)
 
 
+# ---------------------------------------------------------------- scoring
+
+
+def stream_score_incidents(
+    spark: SparkSession, landing: str, model: str, table: str, checkpoint: str, files_per_batch: int | None = None,
+    timeout: float | None = None,
+) -> DataFrame:
+    """Score incidents for arrest as they land, with the model saved at ``model``.
+
+    Each micro-batch writes its scores to its own folder of the table, so a replayed batch
+    scores no row twice. Rows whose category or domestic flag the model never saw are left
+    out. Returns the table: id, ingested_at, label, score and prediction.
+    """
+    fitted = PipelineModel.load(model)
+
+    def scored(batch: DataFrame) -> DataFrame:
+        prepared = prepare_incidents(batch, keep=("ingested_at",))
+        rows = score(fitted, prepared, keep=("id", "ingested_at", "label"))
+        return rows.withColumn("prediction", (F.col("score") > 0.5).cast("double"))
+
+    query = (
+        landing_stream(spark, landing, files_per_batch)
+        .writeStream.foreachBatch(lambda batch, batch_id: append_changes(table, batch, batch_id, scored))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query, timeout)
+    return spark.read.parquet(table).drop(BATCH)
+
+
 # DuckDB text of the landing monitor's final report.
 LANDING_DAY_COUNTS_SQL = """
 SELECT CAST(date_trunc('day', ingested_at) AS TIMESTAMP) AS window_start, COUNT(*) AS rows,

@@ -85,15 +85,10 @@ def upsert(
         # Materialise before overwriting: the new files must not depend on the
         # old ones. Only the touched partitions are materialised.
         merged = merged.checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # Spread by key within each partition value, so a hot partition value
-        # is written by many tasks.
-        spread = merged.repartition(BUCKET, *[F.col(c) for c in key_cols])
-        spread.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Ranges of partition value and key: a task writes few partitions, and a hot
+    # partition value is written by many tasks.
+    spread = merged.repartitionByRange(BUCKET, *[F.col(c) for c in key_cols])
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:

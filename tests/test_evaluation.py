@@ -10,7 +10,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
 from pyspark.sql import functions as F
 
-from blotter.operators.evaluation import auc_roc_value, confusion_matrix, metrics
+from blotter.operators.evaluation import auc_roc_value, confusion_matrix, metrics, quality_by
 
 # Recorded confusion cells (tn, fp, fn, tp) with their accuracy, weighted F1 and weighted precision.
 GOLDENS = [
@@ -64,3 +64,11 @@ def test_binned_auc_of_many_scores(spark):
     exact = auc_roc_value(rows, "score", "label")
     assert abs(auc_roc_value(rows, "score", "label", num_bins=1000) - exact) < 0.01
     assert abs(auc_roc_value(rows, "score", "label", num_bins=50) - exact) < 0.02
+
+
+def test_quality_per_group(spark):
+    rows = [(1, 0.2, 0), (1, 0.5, 1), (1, 0.5, 0), (1, 0.9, 1), (2, 0.4, 1)]
+    found = {r.year: r for r in quality_by(spark.createDataFrame(rows, "year int, score double, label int"), "year").collect()}
+    assert found[1].scored_rows == 4 and found[1].arrest_rate == 0.5
+    assert abs(found[1].mean_score - 0.525) < 1e-12 and found[1].auc_roc == 3.5 / 4
+    assert found[2].auc_roc is None

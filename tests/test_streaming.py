@@ -5,8 +5,13 @@ from __future__ import annotations
 import os
 import time
 
+import pytest
+
+from blotter.operators.cleaning import prepare_incidents
+from blotter.operators.models import fit_arrest_model, score
 from blotter.operators.quality import current_incidents
 from blotter.operators.reports import count_by_type
+from blotter.plans.model_queries import config_of
 from blotter.sources.tables import INCIDENT_COLUMNS, read_incidents
 from blotter.streaming import jobs
 
@@ -59,3 +64,27 @@ def test_landing_days(spark, sf0001, scratch):
         label = 1 if (r.arrest or "").lower() in ("true", "1", "yes") else 0
         want[day] = (rows + 1, arrests + label, ids | {r.id})
     assert got == {d: (a, b, len(c)) for d, (a, b, c) in want.items()}
+
+
+def test_scores_survive_restart(spark, sf0001, scratch):
+    incidents = read_incidents(spark, sf0001)
+    prepared = prepare_incidents(incidents)
+    model = fit_arrest_model(prepared, config_of("LogisticRegression"))
+    saved, landing, staged = (os.path.join(scratch, name) for name in ("model", "landing", "staged"))
+    model.save(saved)
+    files = land(spark, incidents, staged, 4)
+    os.makedirs(landing)
+    for part in (files[:2], files[2:]):
+        for f in part:
+            os.rename(f, os.path.join(landing, os.path.basename(f)))
+        table, progress = os.path.join(scratch, "scores"), os.path.join(scratch, "progress")
+        found = jobs.stream_score_incidents(spark, landing, saved, table, progress, files_per_batch=1)
+    want = score(model, prepared).select("id", "label", "score")
+    assert sorted(map(tuple, found.select("id", "label", "score").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_stream_out_of_time_fails(spark, sf0001, scratch):
+    landing = os.path.join(scratch, "landing")
+    land(spark, read_incidents(spark, sf0001), landing, 4)
+    with pytest.raises(TimeoutError):
+        jobs.stream_type_counts(spark, landing, os.path.join(scratch, "t"), os.path.join(scratch, "c"), 1, timeout=0.01)
