@@ -180,32 +180,34 @@ def score_batches(batches, lexicon: Lexicon, end_type: int, classes: np.ndarray,
         counts = np.where(found, lexicon.counts[at], 0)
         row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         n = len(bounds) - 1
-        doc_ids = rows.column("doc_id").to_numpy()
+        places = rows.column("place").to_numpy()
         rare = np.flatnonzero(~found)
         _, first, times = np.unique(mix(hashes[rare] ^ mix(row[rare].astype(np.uint64))), return_index=True, return_counts=True)
         word = hashes[rare[first]]
         whole, none = np.zeros(n, dtype=np.int64), np.zeros(len(word))
         arrays = [
-            np.concatenate([doc_ids, doc_ids[row[rare[first]]]]),
-            np.concatenate([mix(doc_ids.astype(np.uint64)), word]).view(np.int64),
+            np.concatenate([places, places[row[rare[first]]]]),
+            np.concatenate([mix(places.astype(np.uint64)), word]).view(np.int64),
             np.concatenate([whole, times]),
             np.concatenate([np.diff(bounds), none.astype(np.int64)]),
             np.concatenate([np.bincount(row, weights=counts > 0, minlength=n).astype(np.int64), none.astype(np.int64)]),
             np.concatenate([np.bincount(row, weights=np.log10(counts + 1.0), minlength=n), none]),
             np.concatenate([np.bincount(row, weights=local, minlength=n), none]),
         ]
+        doc_ids = rows.column("doc_id").take(pa.array(np.concatenate([np.arange(n), row[rare[first]]])))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(a) for a in arrays], ["doc_id", "word", "times", "n_tokens", "n_known", "known_log", "local"]
+            [doc_ids, *(pa.array(a) for a in arrays)], ["doc_id", "place", "word", "times", "n_tokens", "n_known", "known_log", "local"]
         )
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Log10 probability of every text under a model learned from ``training``.
 
-    Both tables have a unique 64-bit ``doc_id`` and ``text``; other columns are ignored. Returns
+    Both tables have a 64-bit ``doc_id`` and ``text``; other columns are ignored. Returns
     ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (add-one word frequencies) and ``score`` (the class model).
     Null and empty texts are an end token. With no training texts all words are unknown.
+    Repeated rows and rows without an id are scored each for itself.
 
     Counts cover all training texts. Counts of frequent words, whose number is bounded by
     their share, go to every task; those of rare words are joined.
@@ -251,15 +253,15 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     follow = (pairs + size / max(size.sum(), 1) + 1e-6) / (pairs.sum(axis=1, keepdims=True) + 1 + CLASSES * 1e-6)
     chance = np.log10(CLASS_WEIGHT * follow / (size + members + 1) + (1 - CLASS_WEIGHT) / (total + distinct + 1))
 
-    parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    parts = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("place"), "text").mapInArrow(
         lambda b: score_batches(b, lexicon, end_type, classes, chance),
-        "doc_id long, word long, times long, n_tokens long, n_known long, known_log double, local double",
+        "doc_id long, place long, word long, times long, n_tokens long, n_known long, known_log double, local double",
     )
     rare = counts.where(F.col("n") < SENT_SHARE * total).select("word", F.lit(True).alias("seen"), F.log10(F.col("n") + 1).alias("log_n"))
     seen = F.when(F.col("seen"), F.col("times")).otherwise(0)
     return (
         parts.join(rare, (parts.word == rare.word) & (parts.times > 0), "left")
-        .groupBy("doc_id")
+        .groupBy("place", "doc_id")
         .agg(
             F.sum("n_tokens").alias("n_tokens"),
             F.sum(F.col("n_known") + seen).alias("n_known"),

@@ -235,8 +235,8 @@ def search_batches(batches, index: Index, passages: Passages) -> Iterator[pa.Rec
                 key, found = (row, int(passages.items[passage])), (overlap, told, cosine, start - int(bounds[row]))
                 if told >= LEAST_ANSWER and found > best.get(key, (0,)):
                     best[key] = found
-        doc_ids = rows.column("doc_id").to_numpy()
-        made = [(int(doc_ids[row]), item, cosine, overlap, told, word) for (row, item), (overlap, told, cosine, word) in best.items()]
+        doc_ids = rows.column("doc_id")
+        made = [(doc_ids[row].as_py(), item, cosine, overlap, told, word) for (row, item), (overlap, told, cosine, word) in best.items()]
         names = ["doc_id", "item_id", "cosine", "overlap", "answer_overlap", "word"]
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.int64()]
         yield pa.RecordBatch.from_arrays([pa.array([m[i] for m in made], kind) for i, kind in enumerate(kinds)], names)
@@ -248,8 +248,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has a 64-bit ``doc_id`` and ``text``, ``benchmark`` an ``item_id`` and ``text``. Returns a
     row per document and benchmark item found in it: ``doc_id``, ``item_id``, ``cosine``,
     ``overlap`` and ``answer_overlap`` (shares of the passage's and its answer's words found in
-    order) and ``word`` (where the window starts). Null and empty texts hold and match nothing;
-    repeated benchmark texts are each reported; other columns are ignored.
+    order) and ``word`` (where the window starts). Null and empty texts hold and match nothing.
+    Repeated documents and those without an id are each reported; benchmark rows that share an
+    id count as one item, and those without an id are skipped. Other columns are ignored.
 
     Every window of every document is compared with every passage. The benchmark is
     searched for in blocks of bounded size, each in a pass over the documents.

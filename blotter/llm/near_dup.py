@@ -168,9 +168,11 @@ def near_duplicates(
 
     Returns ``doc_id``, ``n_shingles`` (distinct shingles), ``component_id`` (smallest id
     that similarity links lead to) and ``kept`` (true for that document itself). Ids are
-    64-bit integers and unique. Null or blank texts have no shingles and stay alone;
-    texts shorter than a shingle count as one; repeated texts join their first copy. An
-    empty table gives an empty result; other columns are ignored.
+    64-bit integers and tell texts apart. Null or blank texts have no shingles and stay alone;
+    texts shorter than a shingle count as one; repeated texts join their first copy. A repeated
+    row gets the same result each time. A row without an id joins only documents with the same
+    shingles, and without those it is kept with a null component. An empty table gives an empty
+    result; other columns are ignored.
 
     Equal sets are merged first, so copies cost one row each. Groups of similar texts too
     large for one task are compared block by block, and no group's pairs are ever written.
@@ -214,9 +216,7 @@ def near_duplicates(
 
     first = sets.select("set_key", F.col("id").alias("node")).join(found, "node")
     copies = sketches.select("id", "n_shingles", "set_key").join(sets.select("set_key", F.col("id").alias("copy_of")), "set_key", "left")
+    component = F.coalesce("component", "copy_of", "id")
     return copies.join(first.select("set_key", "component"), "set_key", "left").select(
-        F.col("id").alias("doc_id"),
-        "n_shingles",
-        F.coalesce("component", "copy_of", "id").alias("component_id"),
-        (F.coalesce("component", "copy_of", "id") == F.col("id")).alias("kept"),
+        F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
     )

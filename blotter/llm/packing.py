@@ -73,7 +73,7 @@ def best_fit(lengths: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray,
     return window, offset, used
 
 
-def pack_block(doc_ids: np.ndarray, ids: np.ndarray, bounds: np.ndarray, length: int, first_window: int) -> tuple[pa.RecordBatch, int]:
+def pack_block(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, length: int, first_window: int) -> tuple[pa.RecordBatch, int]:
     """Pieces of some documents with their windows, and the number of windows used."""
     sizes = np.diff(bounds)
     full = sizes // length
@@ -86,23 +86,24 @@ def pack_block(doc_ids: np.ndarray, ids: np.ndarray, bounds: np.ndarray, length:
     offset = np.concatenate([np.zeros(full.sum(), dtype=np.int64), offset])
     begin = bounds[doc] + before
     body = [ids[a : a + n].astype("<u4").tobytes() for a, n in zip(begin, own)]
-    columns = [doc_ids[doc], before, own, sizes[doc], window, offset]
+    columns = [before, own, sizes[doc], window, offset]
     names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
-    batch = pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(body, pa.binary())], [*names, "ids"])
+    arrays = [doc_ids.take(pa.array(doc)), *(pa.array(c, pa.int64()) for c in columns), pa.array(body, pa.binary())]
+    batch = pa.RecordBatch.from_arrays(arrays, [*names, "ids"])
     return batch, used + int(full.sum())
 
 
 def pack_batches(batches, vocabulary: str, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
     next_window = TaskContext.get().partitionId() << 40
-    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 
     def packed():
         ids = np.concatenate([h[1] for h in held])
         sizes = np.concatenate([np.diff(h[2]) for h in held])
-        return pack_block(np.concatenate([h[0] for h in held]), ids, np.concatenate([[0], np.cumsum(sizes)]), length, next_window)
+        return pack_block(pa.concat_arrays([h[0] for h in held]), ids, np.concatenate([[0], np.cumsum(sizes)]), length, next_window)
 
     for rows, data, offsets in text_slices(batches):
-        held.append((rows.column("id").to_numpy(), *encoder(vocabulary).encode(data, offsets, end_id)))
+        held.append((rows.column("id"), *encoder(vocabulary).encode(data, offsets, end_id)))
         if sum(len(h[1]) for h in held) >= BLOCK_TOKENS:
             batch, used = packed()
             next_window, held[:] = next_window + used, []
@@ -124,8 +125,8 @@ def pack_documents(
     Returns one row per piece: ``doc_id``, ``start`` (ids of the document before it),
     ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the window and ``ids`` (unsigned
     32-bit, little-endian). Every document ends with ``end_id``; null and empty texts are just
-    that id. Repeated rows are packed each for itself, an empty table gives an empty result
-    and other columns are ignored.
+    that id. Repeated rows and rows without an id are packed each for itself, an empty table
+    gives an empty result and other columns are ignored.
 
     Each task packs the documents it reads, a bounded number of ids at a time, so nothing is
     shuffled and the padding left is about half a window for each such block.

@@ -78,11 +78,14 @@ def block_batches(batches, vocabulary: str, end_id: int) -> Iterator[pa.RecordBa
     """Encode ordered documents and cut them into blocks."""
     shard, block, before = TaskContext.get().partitionId(), 0, 0
     for rows, data, offsets in text_slices(batches):
-        names = rows.column("id").to_numpy()
+        # Documents without an id come first and get blocks of their own.
+        nameless = rows.column("id").null_count
+        names = rows.column("id").fill_null(0).to_numpy()
         ids, bounds = encoder(vocabulary).encode(data, offsets, end_id)
         row = 0
         while row < len(names):
             stop = min(max(int(np.searchsorted(bounds, bounds[row] + BLOCK_TOKENS, side="right")) - 1, row + 1), len(names))
+            stop = min(stop, nameless) if row < nameless else stop
             own = ids[bounds[row] : bounds[stop]]
             width = 2 if own.max() < 1 << 16 else 4
             yield pa.RecordBatch.from_pylist(
@@ -93,7 +96,7 @@ def block_batches(batches, vocabulary: str, end_id: int) -> Iterator[pa.RecordBa
                         "before": before,
                         "tokens": len(own),
                         "documents": stop - row,
-                        "first_id": int(names[row]),
+                        "first_id": int(names[row]) if row >= nameless else None,
                         "width": width,
                         "id_gaps": EliasFano.pack(names[row:stop] - names[row]),
                         "boundaries": EliasFano.pack(bounds[row + 1 : stop + 1] - bounds[row]),
@@ -115,7 +118,8 @@ def write_tokens(
     """Write all documents' ids in ascending order of their 64-bit document ids.
 
     Every document ends with ``end_id``; null and empty texts are just that id. Rows that
-    share an id stay next to each other. Other columns are ignored.
+    share an id stay next to each other, and rows without an id come first. Other columns
+    are ignored.
     """
     shared_dir(docs.sparkSession)
     vocabulary = read_vocabulary(tokenizer_path)
@@ -131,9 +135,11 @@ def document_batches(batches, bases: dict[int, int]) -> Iterator[pa.RecordBatch]
             ends = EliasFano(block["boundaries"]).values()
             starts = np.concatenate([[0], ends[:-1]])
             ids = np.frombuffer(block["ids"], dtype=f"<u{block['width']}").astype("<u4")
+            first = block["first_id"]
+            names = pa.nulls(len(ends), pa.int64()) if first is None else pa.array(EliasFano(block["id_gaps"]).values() + first, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(EliasFano(block["id_gaps"]).values() + block["first_id"], pa.int64()),
+                    names,
                     pa.array(starts + bases[block["shard"]] + block["before"], pa.int64()),
                     pa.array(ends - starts, pa.int64()),
                     pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),

@@ -23,7 +23,7 @@ def header_value(value: Column) -> Column:
 def record_header(captured: str) -> Column:
     """The WARC/1.1 header block of a page record."""
     revisit = F.col("refers_to").isNotNull()
-    number = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
+    number = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("unknown")), F.lit(">"))
     lines = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
@@ -44,18 +44,18 @@ def write_archive(pages: DataFrame, folder: str, least_shared: int = 100, captur
     Of pages with equal payloads of at least ``least_shared`` bytes, the one with the smallest
     id is a response and the others are revisits of it; all smaller ones are responses. Null
     html is an empty payload. ``captured`` is the capture time for all records, as the table
-    has none. Page ids are unique; other columns are ignored.
+    has none. Every row becomes a record: repeats of the first page and pages without an id
+    are responses. Other columns are ignored.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    digests = pages.select("page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).cast("long").alias("size"))
+    digest = F.sha2(payload, 256).alias("digest")
+    digests = pages.select("page_id", "url", digest, F.octet_length(payload).cast("long").alias("size"))
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first"))
     records = digests.join(firsts, "digest").withColumn(
         "refers_to", F.when((F.col("size") >= least_shared) & (F.col("page_id") != F.col("first")), F.col("first"))
     )
-    urls = pages.select("page_id", "url")
-    records.join(urls, "page_id").select("page_id", "digest", record_header(captured).alias("header")).write.parquet(f"{folder}/headers")
-    stored = firsts.select(F.col("first").alias("page_id"), "digest")
-    pages.select("page_id", payload.alias("payload")).join(stored, "page_id").select("digest", "payload").write.parquet(f"{folder}/payloads")
+    records.select("page_id", "digest", record_header(captured).alias("header")).write.parquet(f"{folder}/headers")
+    pages.select(digest, payload.alias("payload")).dropDuplicates(["digest"]).write.parquet(f"{folder}/payloads")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,11 +73,11 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         F.when(own == F.col("digest"), own).otherwise(F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest"))).cast("string")).alias("payload_digest"),
     )
     headers = spark.read.parquet(f"{folder}/headers").select(
-        F.regexp_extract("header", r"WARC-Record-ID: <urn:page:(-?\d+)>", 1).cast("long").alias("page_id"),
+        F.regexp_extract("header", r"\r\nWARC-Record-ID: <urn:page:(-?\d+)>", 1).try_cast("long").alias("page_id"),
         "header",
-        F.regexp_extract("header", r"WARC-Payload-Digest: sha256:([0-9a-f]+)", 1).alias("digest"),
-        F.regexp_extract("header", r"WARC-Type: (\w+)", 1).alias("record_type"),
-        F.regexp_extract("header", r"WARC-Refers-To: <urn:page:(-?\d+)>", 1).try_cast("long").alias("refers_to"),
+        F.regexp_extract("header", r"\r\nWARC-Payload-Digest: sha256:([0-9a-f]+)", 1).alias("digest"),
+        F.regexp_extract("header", r"\r\nWARC-Type: (\w+)", 1).alias("record_type"),
+        F.regexp_extract("header", r"\r\nWARC-Refers-To: <urn:page:(-?\d+)>", 1).try_cast("long").alias("refers_to"),
     )
     return headers.join(payloads, "digest").drop("digest")
 

@@ -18,20 +18,41 @@ from blotter.session import run_folder
 from blotter.sources.tables import read_table
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Texts under a key of their own, as document ids may be missing or repeated.
+
+    Rows with the same id and text share a key, and so the decision about them.
+    """
+    return docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", "lang")
+
+
+def with_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi- or anti-join of whole documents with the keys in the only column of ``keys``."""
+    keys = keys.toDF("key")
+    return docs.join(keys, F.xxhash64(docs["doc_id"], docs["text"]) == keys["key"], how)
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that pass the quality rules."""
-    return docs.join(quality_report(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep documents that pass the quality rules; those without text don't."""
+    return with_keys(docs, quality_report(keyed_texts(docs)).where("kept").select("doc_id"), "left_semi")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each near-duplicate group: that with the smallest id, if any has one.
+
+    Of repeated rows one stays. Documents without words are no duplicates of each other.
+    """
+    found = near_duplicates(keyed_texts(docs)).select(F.col("doc_id").alias("key"), "component_id").distinct()
+    named = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(F.col("doc_id").isNull(), "doc_id").alias("name"))
+    first = found.join(named, "key").groupBy("component_id").agg(F.min_by("key", F.struct("name", "key")).alias("key"))
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("doc"))
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items."""
-    leaks = find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    leaks = find_benchmark_passages(keyed_texts(docs), read_table(spark, data_dir, "benchmark"))
+    return with_keys(docs, leaks.select("doc_id"), "left_anti")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
