@@ -32,7 +32,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ESCAPED_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPED_CHARACTER = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-SOLID = re.compile(r"\S+")
+# Escapes are decoded line by line, as a name and its escaped value may have spaces between them.
+LINE = re.compile(r"[^\r\n]+")
 
 # A compressed layer that unpacks to more bytes than this is left packed.
 MAX_UNPACKED = 64 << 20
@@ -122,7 +123,7 @@ def inner_layers(layer: Layer) -> Iterator[Layer]:
     """What one step of decoding finds inside a layer."""
     for mark, pattern, decode in (("%", ESCAPED_BYTES, unescaped_bytes), ("\\", ESCAPED_CHARACTER, unescaped_character)):
         if mark in layer.text and pattern.search(layer.text):
-            for run in SOLID.finditer(layer.text):
+            for run in LINE.finditer(layer.text):
                 if mark in run[0] and (found := replaced(layer, run.start(), run.end(), pattern, decode)):
                     yield found
     for run in BASE64.finditer(layer.text):
