@@ -1,8 +1,9 @@
 """Benchmark passages in documents, also paraphrased, by latent semantic retrieval.
 
 TF-IDF vectors of the benchmark's passages are factorised by a distributed randomised SVD.
-Windows of each document are projected into that space and compared by cosine; what comes
-close is checked by longest common subsequence, for the passage and for its answer.
+Windows of each document are projected into that space. A window goes on if its weight along a
+passage is at least what the passage's least telling words would give, so none is lost that
+the check by longest common subsequence, for the passage and for its answer, would accept.
 """
 
 from __future__ import annotations
@@ -19,20 +20,20 @@ from pyspark.sql import functions as F
 from blotter.llm.words import text_buffer, text_slices, word_hashes
 from blotter.session import shared_dir
 
-WINDOW, STEP = 64, 16
-# Benchmark passages are at most this long, so that some window holds each of them whole.
-PASSAGE = WINDOW - STEP
+WINDOW, STEP = 96, 16
+# Benchmark passages are at most this long; windows have room for as many words put in between.
+PASSAGE = WINDOW // 2
 # Steps whose latent vectors a task holds at once.
 BLOCK_STEPS = 4096
-# Benchmark texts searched for at once. All texts are searched for, this many in each pass.
-BLOCK_ITEMS = 500
-RANK = 512
-# A window that holds a whole passage has at least the passage's length along its direction;
-# this share of it makes a candidate, however short the passage is beside the window.
-LEAST_SHARE = 0.6
-# Terms in more documents than this share carry no weight, unless a passage has few others.
-COMMON_SHARE = 0.05
-LEAST_TERMS = 4
+# Benchmark passages searched for at once, about this many in each pass. All are searched for.
+BLOCK_PASSAGES = 500
+# Terms in fewer documents than the first share weigh alike, so that rare words don't decide.
+# More common ones weigh less, and count only where a passage needs them to stand out. Words
+# that most documents hold are no sign of a passage, unless it has no others.
+COMMON_SHARES = (0.05, 0.1, 0.2, 0.3, 0.5)
+LEAST_WEIGHT = 2.0
+# For rounding in the latent vectors.
+SLACK = 0.99
 LEAST_OVERLAP = 0.6
 LEAST_ANSWER = 0.5
 
@@ -48,13 +49,15 @@ class Passages(NamedTuple):
 
 
 class Index(NamedTuple):
-    """Terms with their weights and weighted latent directions, and the passages in latent space."""
+    """Terms with their weighted latent directions, and the passages in latent space.
+
+    ``least`` is how far a window with enough of a passage's words reaches along it.
+    """
 
     terms: np.ndarray
-    idf: np.ndarray
     directions: np.ndarray
     vectors: np.ndarray
-    norms: np.ndarray
+    least: np.ndarray
 
 
 def answer_start(words: list[bytes]) -> int:
@@ -152,7 +155,7 @@ def power_batches(batches, directions: np.ndarray, idf: np.ndarray) -> Iterator[
 def latent_directions(docs: DataFrame, passages: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
     """Orthonormal term directions that span the passages, by randomised subspace iteration."""
     spark = docs.sparkSession
-    rank = min(RANK, len(idf), len(passages) + 10)
+    rank = min(len(idf), len(passages) + 10)
     rows = [(terms.tolist(),) for terms in passages]
     table = spark.createDataFrame(rows, "terms array<long>").repartition(4)
     directions = np.random.default_rng(11).standard_normal((len(idf), rank)).astype(np.float32)
@@ -164,18 +167,33 @@ def latent_directions(docs: DataFrame, passages: list[np.ndarray], idf: np.ndarr
     return np.linalg.qr(directions)[0].astype(np.float32)
 
 
+def least_weights(passages: list[np.ndarray], terms: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """For each passage, the summed weight of the least telling words that make up a match."""
+    own = [np.sort(squares[np.searchsorted(terms, words)]) for words in passages]
+    return np.array([o[: int(np.ceil(LEAST_OVERLAP * len(o) - 1e-9))].sum() for o in own])
+
+
 def build_index(docs: DataFrame, passages: Passages) -> Index:
     every = np.unique(np.concatenate(passages.words))
     idf = term_weights(docs, every)
-    telling = every[idf >= -np.log(COMMON_SHARE)]
-    few = [words for words in passages.words if len(np.intersect1d(words, telling)) < LEAST_TERMS]
-    used = np.isin(every, np.concatenate([telling, *few]))
-    terms, idf = every[used], idf[used]
+    flat = -np.log(COMMON_SHARES[0])
+    weights = (idf / flat).clip(0.1, 1)
+    used = idf >= flat
+    for share in COMMON_SHARES[1:]:
+        low = least_weights(passages.words, every, np.where(used, weights**2, 0)) < LEAST_WEIGHT
+        few = [words for words, is_low in zip(passages.words, low) if is_low]
+        if few:
+            used |= np.isin(every, np.concatenate(few)) & (idf >= -np.log(share))
+    plain = [words for words in passages.words if not used[np.searchsorted(every, words)].any()]
+    used |= np.isin(every, np.concatenate([every[:0], *plain]))
+    # A match shares at least one of the terms.
+    least = np.maximum(least_weights(passages.words, every, np.where(used, weights**2, 0)), weights[used].min() ** 2)
+    terms, weights = every[used], weights[used]
     own = [term_hits(terms, words)[1] for words in passages.words]
-    directions = latent_directions(docs, own, idf)
-    vectors = weighted_sums(directions, idf, np.concatenate(own), np.array([len(o) for o in own]))
+    directions = latent_directions(docs, own, weights)
+    vectors = weighted_sums(directions, weights, np.concatenate(own), np.array([len(o) for o in own]))
     norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
-    return Index(terms, idf, directions * idf[:, None], vectors / norms[:, None], norms)
+    return Index(terms, directions * weights[:, None], vectors / norms[:, None], (SLACK * least / norms).astype(np.float32))
 
 
 def common_subsequence(first: np.ndarray, second: np.ndarray) -> int:
@@ -186,8 +204,9 @@ def common_subsequence(first: np.ndarray, second: np.ndarray) -> int:
     every = (1 << len(first)) - 1
     rest = every
     for word in second.tolist():
-        shared = rest & places.get(word, 0)
-        rest = (rest + shared | rest - shared) & every
+        if word in places:
+            shared = rest & places[word]
+            rest = (rest + shared | rest - shared) & every
     return len(first) - rest.bit_count()
 
 
@@ -214,12 +233,13 @@ def candidates(words: np.ndarray, bounds: np.ndarray, index: Index) -> Iterator[
         windows = sum(parts[i : i + size] for i in range(tail + 1))
         length = np.sqrt(np.einsum("ij,ij->i", windows, windows))
         # A window can't reach further along a passage than its own length.
-        long = np.flatnonzero(length >= LEAST_SHARE * index.norms.min())
+        long = np.flatnonzero(length >= index.least.min())
         along = windows[long] @ index.vectors.T
-        for i, passage in zip(*np.nonzero(along >= LEAST_SHARE * index.norms)):
-            found = int(np.searchsorted(first, start + long[i], side="right")) - 1
-            word = int(bounds[found]) + STEP * int(start + long[i] - first[found])
-            yield found, word, int(passage), float(along[i, passage] / length[long[i]])
+        i, passage = np.nonzero(along >= index.least)
+        found = np.searchsorted(first, start + long[i], side="right") - 1
+        word = bounds[found] + STEP * (start + long[i] - first[found])
+        cosine = along[i, passage] / np.maximum(length[long[i]], 1e-9)
+        yield from zip(found.tolist(), word.tolist(), passage.tolist(), cosine.tolist())
 
 
 def search_batches(batches, index: Index, passages: Passages) -> Iterator[pa.RecordBatch]:
@@ -228,7 +248,7 @@ def search_batches(batches, index: Index, passages: Passages) -> Iterator[pa.Rec
         best: dict[tuple[int, int], tuple] = {}
         for row, start, passage, cosine in candidates(words, bounds, index):
             wanted, answer = passages.words[passage], passages.answers[passage]
-            near = words[max(bounds[row], start - STEP) : min(bounds[row + 1], start + WINDOW + STEP)]
+            near = words[start : min(bounds[row + 1], start + WINDOW)]
             overlap = common_subsequence(wanted, near) / len(wanted)
             if overlap >= LEAST_OVERLAP:
                 told = common_subsequence(wanted[answer:], near) / max(len(wanted) - answer, 1)
@@ -253,13 +273,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     id count as one item, and those without an id are skipped. Other columns are ignored.
 
     Every window of every document is compared with every passage. The benchmark is
-    searched for in blocks of bounded size, each in a pass over the documents.
+    searched for in blocks of whole items, each in a pass over the documents.
     """
     spark = docs.sparkSession
     shared_dir(spark)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").checkpoint()
-    blocks = -(-items.count() // BLOCK_ITEMS)
+    n_passages = F.greatest(F.ceil(F.size(F.split("text", r"\s+")) / (PASSAGE // 2)) - 1, F.lit(1))
+    blocks = -(-(items.agg(F.sum(n_passages)).first()[0] or 0) // BLOCK_PASSAGES)
     found = spark.createDataFrame([], FOUND)
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
