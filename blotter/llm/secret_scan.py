@@ -9,7 +9,6 @@ the original text.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from collections.abc import Iterator
@@ -32,6 +31,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ESCAPED_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPED_CHARACTER = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Encoders wrap long base64 text; its last line may be short.
+LINE_BREAK = re.compile(r"[ \t]*\r?\n[ \t]*")
+LAST_LINE = re.compile(r"[A-Za-z0-9+/_-]{1,15}={0,2}(?![A-Za-z0-9+/_=-])")
+# Characters of a run that show whether readable text or a compressed stream may start there.
+HEAD = 24
 # Escapes are decoded line by line, as a name and its escaped value may have spaces between them.
 LINE = re.compile(r"[^\r\n]+")
 
@@ -96,9 +100,14 @@ def unescaped_character(m: re.Match) -> str:
     return chr(int(m[1] or m[2], 16))
 
 
+def is_packed(data: bytes) -> bool:
+    """Whether ``data`` starts like a gzip or zlib stream."""
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0)
+
+
 def unpacked(data: bytes) -> bytes | None:
     """``data`` without its gzip or zlib wrapping, if it has one."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0):
+    if not is_packed(data):
         return data
     stream = zlib.decompressobj(wbits=47)
     try:
@@ -108,15 +117,69 @@ def unpacked(data: bytes) -> bytes | None:
     return plain if stream.eof else None
 
 
-def decoded_base64(run: str) -> str | None:
-    """The text in a base64 run, or None if it holds no readable text."""
+def readable(text: str) -> bool:
+    """Whether at least three quarters of the characters are readable."""
+    return 4 * sum((c.isprintable() or c.isspace()) and c != "\ufffd" for c in text) >= 3 * len(text) > 0
+
+
+def base64_bytes(run: str) -> bytes:
     body = run.rstrip("=").translate({45: 43, 95: 47})
-    try:
-        plain = unpacked(base64.b64decode(body + "=" * (-len(body) % 4), validate=True))
-        text = plain.decode("utf-8") if plain else ""
-    except (binascii.Error, UnicodeDecodeError):
-        return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    return base64.b64decode(body + "=" * (-len(body) % 4))
+
+
+def decoded_base64(run: str) -> str | None:
+    """The text in a base64 run, or None if it holds no mostly readable text."""
+    text = (unpacked(base64_bytes(run)) or b"").decode("utf-8", "replace")
+    return text if readable(text) else None
+
+
+def base64_text(run: str) -> tuple[int, str] | None:
+    """Where readable text starts in a run, and the text: at its start, or after the slashes of a path."""
+    if (text := decoded_base64(run)) is not None:
+        return 0, text
+    at = run.find("/") + 1
+    while at and len(run) - at >= 16:
+        head = base64_bytes(run[at : at + HEAD])
+        if is_packed(head) or readable(head.decode("utf-8", "replace")):
+            if (text := decoded_base64(run[at:])) is not None:
+                return at, text
+        at = run.find("/", at) + 1
+    return None
+
+
+def wrapped_base64(text: str, runs: list[re.Match]) -> Iterator[tuple[int, int, str]]:
+    """Start, end and decoded text of base64 that goes on over several lines.
+
+    All lines but the first, which may follow other text, and the last have the same length.
+    """
+    chains: list[list[tuple[int, int]]] = []
+    for run in runs:
+        gap = LINE_BREAK.match(text, chains[-1][-1][1]) if chains else None
+        if gap and gap.end() == run.start() and text[gap.start() - 1] != "=":
+            chains[-1].append(run.span())
+        else:
+            chains.append([run.span()])
+    for lines in chains:
+        gap = LINE_BREAK.match(text, lines[-1][1])
+        if gap and text[gap.start() - 1] != "=" and (last := LAST_LINE.match(text, gap.end())):
+            lines.append(last.span())
+        sizes = [len(text[a:b].rstrip("=")) for a, b in lines]
+        i = 0
+        while i + 1 < len(lines):
+            stop = i + 1
+            while stop < len(lines) and sizes[stop] == sizes[i + 1]:
+                stop += 1
+            ends = [stop + 1, stop] if stop < len(lines) and sizes[stop] < sizes[i + 1] else [stop]
+            for end in ends:
+                plain = decoded_base64("".join(text[a:b] for a, b in lines[i:end]))
+                if plain is not None:
+                    yield lines[i][0], lines[end - 1][1], plain
+                    i = end - 1
+                    break
+            i += 1
+            while i < stop - 1 and sizes[i] == sizes[i - 1]:
+                i += 1
 
 
 def inner_layers(layer: Layer) -> Iterator[Layer]:
@@ -126,10 +189,11 @@ def inner_layers(layer: Layer) -> Iterator[Layer]:
             for run in LINE.finditer(layer.text):
                 if mark in run[0] and (found := replaced(layer, run.start(), run.end(), pattern, decode)):
                     yield found
-    for run in BASE64.finditer(layer.text):
-        if (text := decoded_base64(run[0])) is not None:
-            start, end = layer.starts[run.start()], layer.ends[run.end() - 1]
-            yield Layer(text, [start] * len(text), [end] * len(text))
+    runs = [*BASE64.finditer(layer.text)]
+    found = [(run.start() + part[0], run.end(), part[1]) for run in runs if (part := base64_text(run[0]))]
+    for begin, stop, text in [*found, *wrapped_base64(layer.text, runs)]:
+        start, end = layer.starts[begin], layer.ends[stop - 1]
+        yield Layer(text, [start] * len(text), [end] * len(text))
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
