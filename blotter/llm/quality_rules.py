@@ -116,38 +116,32 @@ def text_measures(docs: DataFrame, id_column: str, text_column: str) -> DataFram
 
 
 def language_references(measures: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """Summed histograms of each known language over all documents that pass the base rules.
-
-    There is one row per language with a word list, so at most that many reach the driver.
-    """
+    """Summed histograms of each language in the table over all documents that pass the base rules."""
     sizes = {"characters": len(CLASSES) + 1, "common_words": len(VOCABULARY) + 1}
     sums = [F.sum(F.col(name)[i]).alias(f"{name}_{i}") for name, size in sizes.items() for i in range(size)]
-    rows = measures.where(~F.col("base_failed") & F.col("lang").isin(list(COMMON_WORDS))).groupBy("lang").agg(*sums).collect()
+    rows = measures.where(~F.col("base_failed") & F.col("lang").isNotNull()).groupBy("lang").agg(*sums).collect()
     return {r["lang"]: tuple([r[f"{name}_{i}"] for i in range(size)] for name, size in sizes.items()) for r in rows}
 
 
-def jensen_shannon(counts: Column, reference: list[float]) -> Column:
-    """Jensen-Shannon distance (0 to 1) between a histogram and a reference histogram."""
-    total = sum(reference)
-    shares = F.array(*(F.lit(x / total) for x in reference))
+def jensen_shannon(own: Column, reference: Column) -> Column:
+    """Jensen-Shannon distance (0 to 1) between two histograms of shares."""
 
-    def distance(own: Column) -> Column:
-        def term(p: Column, q: Column) -> Column:
-            middle = (p + q) / 2
-            part = lambda x: F.when(x > 0, x * F.log2(x / middle)).otherwise(0.0)
-            return (part(p) + part(q)) / 2
+    def term(p: Column, q: Column) -> Column:
+        middle = (p + q) / 2
+        part = lambda x: F.when(x > 0, x * F.log2(x / middle)).otherwise(0.0)
+        return (part(p) + part(q)) / 2
 
-        parts = F.zip_with(own, shares, term)
-        return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, x: a + x), F.lit(0.0)))
-
-    size = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
-    return bound(F.transform(counts, lambda x: F.try_divide(x, size)), distance)
+    return F.sqrt(F.greatest(F.aggregate(F.zip_with(own, reference, term), F.lit(0.0), lambda a, x: a + x), F.lit(0.0)))
 
 
 def nearest(counts: Column, references: list[list[float]]) -> Column:
     """Distance to the closest reference; null if there is none."""
-    found = [jensen_shannon(counts, r) for r in references if sum(r) > 0]
-    return F.array_min(F.array(*found)) if found else F.lit(None).cast("double")
+    shares = [F.array(*(F.lit(x / sum(r)) for x in r)) for r in references if sum(r) > 0]
+    if not shares:
+        return F.lit(None).cast("double")
+    size = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
+    own = F.transform(counts, lambda x: F.try_divide(x, size))
+    return bound(own, lambda p: F.array_min(F.transform(F.array(*shares), lambda r: jensen_shannon(p, r))))
 
 
 def quality_report(
@@ -165,8 +159,8 @@ def quality_report(
     A document fails the base rules with fewer than 20 words or with more than 30 % of its
     words in repeated 8-word windows. Otherwise it is dropped if its character classes or
     common words are further from every language's than allowed; texts under 200 characters
-    or 100 words are not judged by the respective histogram. Null and empty texts have no
-    words and fail. Repeated rows are judged each for itself; other columns are ignored.
+    or 100 words are not judged by the respective histogram, nor are the common words of
+    languages without a word list. Null and empty texts have no words and fail. Repeated rows are judged each for itself; other columns are ignored.
     """
     shared_dir(docs.sparkSession)
     measures = (
@@ -175,10 +169,12 @@ def quality_report(
         .checkpoint()
     )
     references = language_references(measures)
+    common_words = [r[1] for lang, r in references.items() if lang in COMMON_WORDS]
+    listed = (F.col("n_words") >= LEAST_WORDS) & F.col("lang").isin(list(COMMON_WORDS))
     judged = measures.select(
         "*",
         F.when(F.col("characters_read") >= LEAST_CHARACTERS, nearest(F.col("characters"), [r[0] for r in references.values()])).alias("character_distance"),
-        F.when(F.col("n_words") >= LEAST_WORDS, nearest(F.col("common_words"), [r[1] for r in references.values()])).alias("word_distance"),
+        F.when(listed, nearest(F.col("common_words"), common_words)).alias("word_distance"),
     )
     near = (F.coalesce("character_distance", F.lit(0.0)) <= max_character_distance) & (
         F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance
