@@ -23,13 +23,16 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "a", "b")
     placed = turns.select("conv_id", "turn", "a", "b").withColumn("n", F.row_number().over(order))
-    # The hash of a prefix is the xor of its turns' hashes, each taken with its position.
+    # The hash of a prefix is the xor of its turns' hashes, each taken with its position. Ordered
+    # by position, a repeated turn isn't counted before its place.
+    place = Window.partitionBy("conv_id").orderBy("n")
+    so_far = place.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prefixes = placed.select(
         "conv_id",
         "n",
-        F.bit_xor(F.xxhash64("n", "a", "b")).over(order).alias("p"),
-        F.bit_xor(F.xxhash64("b", "n", "a")).over(order).alias("q"),
-        F.lead("n").over(order).isNull().alias("whole"),
+        F.bit_xor(F.xxhash64("n", "a", "b")).over(so_far).alias("p"),
+        F.bit_xor(F.xxhash64("b", "n", "a")).over(so_far).alias("q"),
+        F.lead("n").over(place).isNull().alias("whole"),
     )
     whole = prefixes.where("whole").groupBy("n", "p", "q").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     longer = prefixes.where("not whole").select("n", "p", "q").distinct()
