@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.brown import score_texts
 from blotter.llm.chat import format_conversations
+from blotter.llm.exact_dedup import find_copies, track_texts
 from blotter.llm.latent import find_benchmark_passages
 from blotter.llm.near_dup import near_duplicates
 from blotter.llm.packing import pack_documents
@@ -15,7 +16,7 @@ from blotter.llm.ranking import rank_quality
 from blotter.llm.secret_scan import KINDS, scan_secrets
 from blotter.llm.token_store import read_tokens, write_tokens
 from blotter.llm.warc_store import archive_round_trip
-from blotter.session import run_folder
+from blotter.session import run_folder, table_path
 from blotter.sources.tables import read_table
 
 
@@ -94,3 +95,10 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "character_distance", "word_distance"
     )
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays of those with the same text."""
+    source, store = table_path(data_dir, "documents"), run_folder(spark, "texts")
+    track_texts(spark, source, store)
+    return find_copies(spark, source, store).select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
