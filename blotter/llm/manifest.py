@@ -120,7 +120,8 @@ def prove_rows(spark: SparkSession, folder: str, wanted: Column | None = None) -
     root = top.first()
     start = top.withColumn("path", F.array().cast("array<struct<left:string,right:string>>"))
     groups = spark.read.parquet(f"{folder}/{TREES}").select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("rank"), F.col("height").alias("below"))
-    groups = descend(start, groups, f"{folder}/{TOP_NODES}").select(F.col("rank").alias("tree"), F.col("below").alias("height"), "digest", "path")
+    groups = descend(start, groups, f"{folder}/{TOP_NODES}")
+    groups = groups.select(F.col("rank").alias("tree"), F.col("below").alias("height"), "digest", "path").checkpoint()
     found = descend(groups, leaves, f"{folder}/{NODES}")
     return found.select(
         "row",
