@@ -3,7 +3,7 @@
 A stream keeps one entry per distinct digest in a state store on disk: how many rows
 had it, and the id and place of the row that stays. Which rows are copies is then
 settled on the texts themselves: rows that share a digest are compared byte by byte
-with the text at the place that the state names.
+with each other, so that no text is lost to a chance match.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import BROADCAST_MAX_ROWS, materialise_small
 from blotter.session import shared_dir
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,8 +24,6 @@ STATE_CONF = {
     f"{ROCKSDB}.boundedMemoryUsage": "true",
     f"{ROCKSDB}.maxMemoryUsageMB": "256",
 }
-# Copies that are compared with one row of the text that stays.
-COPIES_PER_TASK = 10_000
 
 
 def sha256(text: Column) -> Column:
@@ -73,20 +72,6 @@ def known_texts(spark: SparkSession, store: str) -> DataFrame:
     return latest.select("digest", "entry.rows", "entry.stays")
 
 
-def compare_texts(rows: DataFrame) -> DataFrame:
-    """Compare the rows of each digest with the text that stays; ``other`` is a text that differs.
-
-    The text that stays is repeated for every few thousand rows, so that a text with very
-    many copies is spread over tasks.
-    """
-    parts = F.floor(F.col("rows") / COPIES_PER_TASK)
-    staying = rows.where(F.col("place") == F.col("stays.place"))
-    staying = staying.select("digest", F.explode(F.sequence(F.lit(0).cast("long"), parts)).alias("part"), F.col("text").alias("staying_text"))
-    dealt = rows.withColumn("part", F.pmod(F.xxhash64("place"), parts + 1))
-    other = F.when(F.col("text") != F.col("staying_text"), F.col("text")).alias("other")
-    return dealt.join(staying, ["digest", "part"]).select("doc_id", "digest", "place", "rows", "stays", other)
-
-
 def find_copies(spark: SparkSession, source: str, store: str, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """Every row of ``source``, whose files ``track_texts`` has taken in, with the row that stays.
 
@@ -94,18 +79,19 @@ def find_copies(spark: SparkSession, source: str, store: str, digest: Callable[[
     the last one in the files. Null and empty texts are equal. Rows without an id give way
     to all others. Columns: ``doc_id``, ``digest``, ``keep_id``, ``group_size``, ``kept``.
     """
-    known = known_texts(spark, store)
-    single = known.where("rows = 1").select("stays.doc_id", "digest", F.col("stays.doc_id").alias("keep_id"), F.col("rows").alias("group_size"), F.lit(True).alias("kept"))
-    shared = with_places(spark.read.parquet(source), digest).join(known.where("rows > 1"), "digest")
-    compared = compare_texts(shared).checkpoint()
-
-    # Texts that only share a digest are counted apart.
-    strays = compared.where("other IS NOT NULL")
-    fewer = strays.groupBy("digest").agg(F.count(F.lit(1)).alias("strays"))
-    size = (F.col("rows") - F.coalesce("strays", F.lit(0))).alias("group_size")
-    equal = compared.where("other IS NULL").join(fewer, "digest", "left")
-    equal = equal.select("doc_id", "digest", F.col("stays.doc_id").alias("keep_id"), size, (F.col("place") == F.col("stays.place")).alias("kept"))
-    apart = strays.groupBy("digest", "other").agg(F.count(F.lit(1)).alias("group_size"), F.max(F.struct("doc_id", "place")).alias("first"))
-    apart = strays.join(apart, ["digest", "other"])
-    apart = apart.select("doc_id", "digest", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("place") == F.col("first.place")).alias("kept"))
-    return single.unionByName(equal).unionByName(apart)
+    rows, known = with_places(spark.read.parquet(source), digest), known_texts(spark, store)
+    single = known.where("rows = 1").select("stays.doc_id", "digest", "rows", "stays", F.col("stays.place").alias("place"))
+    shared = rows.join(known.where("rows > 1"), "digest").select(single.columns)
+
+    # Copies of a text become one row before they leave their task. A digest that is left
+    # with several texts says nothing about its rows, so those are grouped by the text itself.
+    texts = rows.select("digest", "text").distinct().groupBy("digest").agg(F.count(F.lit(1)).alias("texts"))
+    mixed, count = materialise_small(texts.where("texts > 1").select("digest"))
+    mixed = F.broadcast(mixed) if count <= BROADCAST_MAX_ROWS else mixed
+    apart = rows.join(mixed, "digest", "left_semi")
+    groups = apart.groupBy("digest", "text").agg(F.count(F.lit(1)).alias("rows"), F.max(F.struct("doc_id", "place")).alias("stays"))
+    apart = apart.join(groups, ["digest", "text"]).select(single.columns)
+
+    found = single.unionByName(shared.join(mixed, "digest", "left_anti")).unionByName(apart)
+    kept = (F.col("place") == F.col("stays.place")).alias("kept")
+    return found.select("doc_id", "digest", F.col("stays.doc_id").alias("keep_id"), F.col("rows").alias("group_size"), kept)
