@@ -4,8 +4,9 @@ The export files arrive as ``(file_name, line_no, line)`` rows. A CSV record may
 span lines when a quoted field holds a line break. Whether a line starts inside
 such a field depends on the lines before it, but only lines with quotes change
 that. Two flags of each of those lines are therefore followed through its file, and
-the lines where a break opens or closes bound the records that span lines. Texts are
-shuffled only for those records, as long as their lines are few enough to broadcast.
+the lines where a break opens or closes bound the records that span lines. The lines of
+those records are marked in a bit table of fixed size that every task gets. Only marked
+lines are shuffled, however many there are.
 
 A field is quoted when it starts with a quote; a quote elsewhere is plain text, as in
 Python's CSV reader. All of this runs as built-in expressions.
@@ -16,11 +17,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import BROADCAST_MAX_ROWS, join_with_small, materialise_small
+from blotter.operators.joins import join_with_small, materialise_small
 
 # Lines per chunk when following and ranking lines with quotes; bounds one window partition.
 CHUNK_LINES = 1 << 16
 
+# 64-bit words of the table that marks lines of spanning records. Lines share bits by chance,
+# so when a hundredth of the bits are set, a hundredth of the other lines is shuffled too.
+MARK_WORDS = 1 << 20
+
 # The inside of a quoted field, where a doubled quote stands for one.
 _QUOTED = r'[^"]*+(?:""[^"]*+)*+'
 
@@ -107,10 +112,9 @@ def assemble_records(lines: DataFrame, chunk_lines: int | None = None) -> DataFr
     (its lines joined by ``\\n``). Empty lines become empty records.
 
     The lines at which quoted line breaks open and close are ranked per file;
-    consecutive pairs of them bound the records that span lines. Those spans are
-    expanded to their member lines and joined to all lines (broadcast once their
-    size is checked), and only the lines of spanning records are regrouped.
-    ``chunk_lines`` sets the line range ranked by one task (default 65,536).
+    consecutive pairs of them bound the records that span lines. Only the lines of
+    those records are regrouped. ``chunk_lines`` sets the line range ranked by one
+    task (default 65,536).
     """
     line = F.col("line")
     base = lines.select(
@@ -146,35 +150,27 @@ def assemble_records(lines: DataFrame, chunk_lines: int | None = None) -> DataFr
     spans, _ = materialise_small(opens.join(closes, ["file_name", "k"], "left").select("file_name", "start", "end"))
 
     # A quote left open runs to the end of its file.
-    open_ended = spans.filter(F.col("end").isNull())
-    if open_ended.head(1):
-        open_files, n_open = materialise_small(open_ended.select("file_name"))
-        side = F.broadcast(open_files) if n_open <= BROADCAST_MAX_ROWS else open_files
-        last = base.join(side, "file_name", "left_semi").groupBy("file_name").agg(F.max("line_no").alias("last"))
-        spans = spans.join(last, "file_name", "left").select(
-            "file_name", "start", F.coalesce("end", "last").alias("end")
-        )
-    members = spans.select(
-        "file_name",
-        F.col("start").alias("record_start"),
-        F.explode(F.sequence("start", "end")).alias("line_no"),
-    )
-    tagged = join_with_small(base, members, ["file_name", "line_no"], how="left")
-    single = tagged.filter(F.col("record_start").isNull()).select(
-        "file_name", "line_no", F.col("line").alias("record")
-    )
-    grouped = (
-        tagged.filter(F.col("record_start").isNotNull())
-        .groupBy("file_name", "record_start")
-        .agg(
-            F.array_join(
-                F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]),
-                "\n",
-            ).alias("record")
-        )
-        .select("file_name", F.col("record_start").alias("line_no"), "record")
-    )
-    return single.unionByName(grouped)
+    if spans.where("end IS NULL").head(1):
+        last = base.groupBy("file_name").agg(F.max("line_no").alias("last"))
+        spans = spans.join(last, "file_name").select("file_name", "start", F.coalesce("end", "last").alias("end"))
+    members = spans.select("file_name", F.col("start").alias("record_start"), F.explode(F.sequence("start", "end")).alias("line_no"))
+    marked, others = mark_members(base, members)
+    first = F.coalesce("record_start", "line_no")
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", "line"))).getField("line")
+    joined = marked.join(members, ["file_name", "line_no"], "left").groupBy("file_name", first.alias("first"))
+    joined = joined.agg(F.array_join(in_order, "\n").alias("record"))
+    return others.select("file_name", "line_no", F.col("line").alias("record")).union(joined)
+
+
+def mark_members(lines: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split lines into those that may be among ``members``, and those that are not."""
+    place = F.xxhash64("file_name", "line_no")
+    bit = F.expr("shiftleft(1L, int(shiftrightunsigned(place, 58)))")
+    word = F.pmod("place", F.lit(MARK_WORDS)).alias("word")
+    words = members.select(place.alias("place")).groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    looked_up = lines.withColumn("place", place).withColumn("word", word).join(F.broadcast(words), "word", "left")
+    hit = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
+    return looked_up.where(hit).select(lines.columns), looked_up.where(~hit).select(lines.columns)
 
 
 def unquote(field: Column) -> Column:

@@ -8,7 +8,9 @@ import random
 
 import pytest
 
+from blotter.operators import joins
 from blotter.plans import count_jobs
+from blotter.sources import export_lines
 from blotter.sources.export_lines import assemble_records, positional_field, read_incident_export, split_fields
 
 HEADER = "ID,Case Number,Date,Block,IUCR,Primary Type,Description,Location Description,Arrest,Domestic,Beat,District,Year,Updated On"
@@ -90,6 +92,23 @@ def test_records_match_python_csv(spark, chunk_lines):
     assert got == want
 
 
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_only_lines_that_may_span_are_shuffled(spark, monkeypatch, words):
+    """No size bound applies, and lines marked by chance still become records of their own."""
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(export_lines, "MARK_WORDS", words)
+    records = assemble_records(lines_frame(spark))
+    got = {(r.file_name, r.line_no): list(r.fields) for r in records.select("file_name", "line_no", split_fields("record").alias("fields")).collect()}
+    assert got == {(f, n): rec for f, n, rec in python_records()}
+    # Records come from two branches; that of unmarked lines has no shuffle but the bit table's.
+    plan = records._jdf.queryExecution().optimizedPlan().children().head()
+    names = set()
+    while plan.children().size():
+        names.add(plan.nodeName())
+        plan = plan.children().head()
+    assert names <= {"Project", "Filter", "Join"}
+
+
 def test_positional_field(spark):
     got = {(r.file_name, r.line_no): r.field for r in positional_field(lines_frame(spark), 7).collect()}
     want = {(f, n): rec[7] for f, n, rec in python_records() if len(rec) >= 8 and rec[0] != "ID"}
