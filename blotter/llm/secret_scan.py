@@ -12,8 +12,11 @@ import base64
 import re
 import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +42,10 @@ HEAD = 24
 # Escapes are decoded line by line, as a name and its escaped value may have spaces between them.
 LINE = re.compile(r"[^\r\n]+")
 
-# A compressed layer that unpacks to more bytes than this is left packed.
-MAX_UNPACKED = 64 << 20
+# Compressed layers are unpacked and searched in pieces of this many bytes. Each piece repeats
+# the end of the one before, so that a secret on the border is whole in one of them.
+PIECE, OVERLAP, FEED = 16 << 20, 1 << 16, 1 << 16
+UNREADABLE = re.compile("[\x00-\x08\x0e-\x1f\x7f-\x84\x86-\x9f\ud800-\udfff\ufffd]+")
 
 Span = tuple[int, int, int]
 
@@ -49,8 +54,13 @@ class Layer(NamedTuple):
     """Decoded text and, for each character, where it starts and ends in the original."""
 
     text: str
-    starts: list[int] | range
-    ends: list[int] | range
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def at_one_place(text: str, start: int, end: int) -> Layer:
+    """A layer whose characters all come from the same run; the place is stored once."""
+    return Layer(text, np.broadcast_to(np.int64(start), len(text)), np.broadcast_to(np.int64(end), len(text)))
 
 
 def direct_spans(text: str) -> Iterator[Span]:
@@ -70,23 +80,23 @@ def direct_spans(text: str) -> Iterator[Span]:
 
 def replaced(layer: Layer, begin: int, end: int, pattern: re.Pattern, decode) -> Layer | None:
     """The run ``begin:end`` with each match decoded; None if nothing decodes."""
-    text, starts, ends, at, changed = [], [], [], begin, False
+    text, starts, ends, at = [], [], [], begin
     for m in pattern.finditer(layer.text, begin, end):
         plain = decode(m)
         if plain is None:
             continue
-        changed = True
         text += [layer.text[at : m.start()], plain]
-        starts += layer.starts[at : m.start()]
-        ends += layer.ends[at : m.start()]
         step = (m.end() - m.start()) // len(plain) if (m.end() - m.start()) % len(plain) == 0 else 0
-        for i in range(len(plain)):
-            starts.append(layer.starts[m.start() + i * step])
-            ends.append(layer.ends[m.start() + (i + 1) * step - 1] if step else layer.ends[m.end() - 1])
+        first = m.start() + step * np.arange(len(plain))
+        starts += [layer.starts[at : m.start()], layer.starts[first]]
+        ends += [layer.ends[at : m.start()], layer.ends[first + step - 1 if step else np.full(len(plain), m.end() - 1)]]
         at = m.end()
-    if not changed:
+    if not text:
         return None
-    return Layer("".join([*text, layer.text[at:end]]), [*starts, *layer.starts[at:end]], [*ends, *layer.ends[at:end]])
+    whole = "".join([*text, layer.text[at:end]])
+    if not layer.starts.strides[0]:
+        return at_one_place(whole, layer.starts[0], layer.ends[0])
+    return Layer(whole, np.concatenate([*starts, layer.starts[at:end]]), np.concatenate([*ends, layer.ends[at:end]]))
 
 
 def unescaped_bytes(m: re.Match) -> str | None:
@@ -105,21 +115,29 @@ def is_packed(data: bytes) -> bool:
     return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0)
 
 
-def unpacked(data: bytes) -> bytes | None:
-    """``data`` without its gzip or zlib wrapping, if it has one."""
+def unpacked(data: bytes | memoryview) -> Iterator[bytes]:
+    """``data`` without its gzip or zlib wrapping, in pieces, as far as it can be unpacked."""
     if not is_packed(data):
-        return data
-    stream = zlib.decompressobj(wbits=47)
+        yield data
+        return
+    stream, piece = zlib.decompressobj(wbits=47), b""
     try:
-        plain = stream.decompress(data, MAX_UNPACKED)
+        for at in range(0, len(data), FEED):
+            rest = data[at : at + FEED]
+            while rest and not stream.eof:
+                piece += stream.decompress(rest, PIECE)
+                rest = stream.unconsumed_tail
+                if len(piece) >= PIECE:
+                    yield piece
+                    piece = piece[-OVERLAP:]
     except zlib.error:
-        return data
-    return plain if stream.eof else None
+        pass
+    yield piece
 
 
 def readable(text: str) -> bool:
     """Whether at least three quarters of the characters are readable."""
-    return 4 * sum((c.isprintable() or c.isspace()) and c != "\ufffd" for c in text) >= 3 * len(text) > 0
+    return 4 * len(UNREADABLE.sub("", text)) >= 3 * len(text) > 0
 
 
 def base64_bytes(run: str) -> bytes:
@@ -128,28 +146,58 @@ def base64_bytes(run: str) -> bytes:
     return base64.b64decode(body + "=" * (-len(body) % 4))
 
 
-def decoded_base64(run: str) -> str | None:
-    """The text in a base64 run, or None if it holds no mostly readable text."""
-    text = (unpacked(base64_bytes(run)) or b"").decode("utf-8", "replace")
-    return text if readable(text) else None
+def texts_in(data: bytes | memoryview) -> Iterator[str]:
+    """The pieces of ``data``, unpacked if need be, that are mostly readable text."""
+    for piece in unpacked(data):
+        text = str(piece, "utf-8", "replace")
+        if readable(text):
+            yield text
+
+
+class Unshifted:
+    """A base64 run decoded from its first, second, third or fourth character.
+
+    Text that starts further on, behind a path, is in one of the four. Each is decoded
+    once, however many slashes the run has.
+    """
+
+    def __init__(self, run: str, shift: int):
+        self.data = memoryview(base64_bytes(run[shift:]))
+        codes = np.frombuffer(str(self.data, "utf-8", "surrogateescape").encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        escaped = (codes >= 0xDC80) & (codes <= 0xDCFF)
+        sizes = np.where(escaped, 1, np.searchsorted((0x80, 0x800, 0x10000), codes, side="right") + 1)
+        control = (codes < 0x20) & ((codes < 9) | (codes > 13)) | (codes >= 0x7F) & (codes < 0xA0) & (codes != 0x85)
+        self.places = np.concatenate([[0], np.cumsum(sizes)]).astype(np.uint32)
+        self.unreadable = np.concatenate([[0], np.cumsum(escaped | control)]).astype(np.uint32)
+
+    def has_text(self, begin: int, end: int) -> bool:
+        """Whether at least three quarters of the characters between two bytes are readable."""
+        first, last = np.searchsorted(self.places, np.array((begin, min(end, len(self.data))), dtype=np.uint32))
+        return 4 * int(self.unreadable[last] - self.unreadable[first]) <= last - first > 0
 
 
-def base64_text(run: str) -> tuple[int, str] | None:
+def base64_texts(run: str) -> tuple[int, Iterator[str]] | None:
     """Where readable text starts in a run, and the text: at its start, or after the slashes of a path."""
-    if (text := decoded_base64(run)) is not None:
-        return 0, text
-    at = run.find("/") + 1
-    while at and len(run) - at >= 16:
-        head = base64_bytes(run[at : at + HEAD])
-        if is_packed(head) or readable(head.decode("utf-8", "replace")):
-            if (text := decoded_base64(run[at:])) is not None:
-                return at, text
+    decoded: dict[int, Unshifted] = {}
+    at = 0
+    while len(run) - at >= 16:
+        if at % 4 not in decoded:
+            decoded[at % 4] = Unshifted(run, at % 4)
+        source, begin = decoded[at % 4], at // 4 * 3
+        data = source.data[begin:]
+        if is_packed(data) or (source.has_text(begin, begin + HEAD // 4 * 3) or not at) and source.has_text(begin, len(source.data)):
+            texts = texts_in(data)
+            first = next(texts, None)
+            if first is not None:
+                return at, chain([first], texts)
         at = run.find("/", at) + 1
+        if not at:
+            break
     return None
 
 
-def wrapped_base64(text: str, runs: list[re.Match]) -> Iterator[tuple[int, int, str]]:
-    """Start, end and decoded text of base64 that goes on over several lines.
+def wrapped_base64(text: str, runs: list[re.Match]) -> Iterator[tuple[int, int, Iterator[str]]]:
+    """Start, end and decoded texts of base64 that goes on over several lines.
 
     All lines but the first, which may follow other text, and the last have the same length.
     """
@@ -172,9 +220,10 @@ def wrapped_base64(text: str, runs: list[re.Match]) -> Iterator[tuple[int, int,
                 stop += 1
             ends = [stop + 1, stop] if stop < len(lines) and sizes[stop] < sizes[i + 1] else [stop]
             for end in ends:
-                plain = decoded_base64("".join(text[a:b] for a, b in lines[i:end]))
-                if plain is not None:
-                    yield lines[i][0], lines[end - 1][1], plain
+                texts = texts_in(base64_bytes("".join(text[a:b] for a, b in lines[i:end])))
+                first = next(texts, None)
+                if first is not None:
+                    yield lines[i][0], lines[end - 1][1], chain([first], texts)
                     i = end - 1
                     break
             i += 1
@@ -190,28 +239,32 @@ def inner_layers(layer: Layer) -> Iterator[Layer]:
                 if mark in run[0] and (found := replaced(layer, run.start(), run.end(), pattern, decode)):
                     yield found
     runs = [*BASE64.finditer(layer.text)]
-    found = [(run.start() + part[0], run.end(), part[1]) for run in runs if (part := base64_text(run[0]))]
-    for begin, stop, text in [*found, *wrapped_base64(layer.text, runs)]:
-        start, end = layer.starts[begin], layer.ends[stop - 1]
-        yield Layer(text, [start] * len(text), [end] * len(text))
+    found = ((run.start() + part[0], run.end(), part[1]) for run in runs if (part := base64_texts(run[0])))
+    for begin, stop, texts in chain(found, wrapped_base64(layer.text, runs)):
+        for text in texts:
+            yield at_one_place(text, layer.starts[begin], layer.ends[stop - 1])
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Plainly written secrets, and all secrets with those in decoded layers, by place.
 
-    A layer seen before at the same place is not unwrapped again, so the search ends.
+    A layer seen before at the same place is not unwrapped again, so the search ends. Layers
+    are unwrapped one by one, so only those around the current one are in memory.
     """
     plain = sorted(direct_spans(text))
     spans, seen = set(plain), set()
-    work = [*inner_layers(Layer(text, range(len(text)), range(1, len(text) + 1)))]
+    places = np.arange(len(text) + 1)
+    work = [inner_layers(Layer(text, places[:-1], places[1:]))]
     while work:
-        layer = work.pop()
-        key = (layer.text, layer.starts[0])
-        if key in seen:
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
             continue
-        seen.add(key)
-        spans.update((layer.starts[a], kind, layer.ends[b - 1]) for a, kind, b in direct_spans(layer.text))
-        work += inner_layers(layer)
+        key = (blake2b(layer.text.encode("utf-8", "surrogatepass")).digest(), int(layer.starts[0]))
+        if key not in seen:
+            seen.add(key)
+            spans.update((int(layer.starts[a]), kind, int(layer.ends[b - 1])) for a, kind, b in direct_spans(layer.text))
+            work.append(inner_layers(layer))
     return plain, sorted(spans)
 
 
