@@ -1,6 +1,6 @@
-"""Where and when incidents pile up: agreed place names, series of like incidents, record weeks.
+"""Where and when incidents pile up: place names, hot blocks, series, followers, record weeks.
 
-All three first total the incidents per text or week, so that a busy place, beat or
+All of them first total the incidents per text or week, so that a busy place, beat or
 district reaches the shuffle as a few rows per task.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import integer_value, label_from_flag, occurred_at, strip_ws
 from blotter.operators.cleaning import SENTINEL
+from blotter.operators.positions import with_position
 
 
 def place_key(text: str | None) -> str:
@@ -42,6 +43,28 @@ def place_dictionary(raw: DataFrame) -> DataFrame:
     return texts.join(places, "place").select("location_description", name.alias("place_name"), "n", "place_rows")
 
 
+def placed_incidents(rows: DataFrame, *columns: str) -> DataFrame:
+    """Beat, category and time of incidents that have all three."""
+    found = rows.select(
+        strip_ws("beat").alias("beat"), F.lower(strip_ws("primary_type")).alias("category"), occurred_at("date_raw").alias("at"), *columns
+    )
+    return found.where("beat <> '' AND category <> '' AND at IS NOT NULL")
+
+
+def join_runs(totals: DataFrame, keys: list[str], order: str, gap: str) -> DataFrame:
+    """Join totals (``first_at``, ``last_at``, ``incidents``) that start within ``gap`` of the end of the one before.
+
+    Other columns but ``order`` are summed.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    apart = F.col("first_at") > F.lag("last_at").over(in_order) + F.expr(f"INTERVAL {gap}")
+    runs = totals.withColumn("new_run", F.coalesce(apart, F.lit(True)).cast("int"))
+    runs = runs.withColumn("run", F.sum("new_run").over(in_order))
+    sums = [c for c in totals.columns if c not in (*keys, order, "first_at", "last_at")]
+    joined = runs.groupBy(*keys, "run").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *(F.sum(c).alias(c) for c in sums))
+    return joined.where("incidents > 1").drop("run")
+
+
 def incident_series(current: DataFrame, days: int = 7) -> DataFrame:
     """Runs of two or more incidents of one beat and category, each within ``days`` of the last.
 
@@ -51,35 +74,57 @@ def incident_series(current: DataFrame, days: int = 7) -> DataFrame:
     """
     if days < 7:
         raise ValueError("incidents of one week are taken together, so days must be at least 7")
-    found = current.select(
-        strip_ws("beat").alias("beat"),
-        F.lower(strip_ws("primary_type")).alias("category"),
-        occurred_at("date_raw").alias("at"),
-        label_from_flag("arrest").alias("label"),
-    ).where("beat <> '' AND category <> '' AND at IS NOT NULL")
-    monday = F.next_day(F.to_date("at"), "Mon")
-
-    weeks = found.groupBy("beat", "category", monday.alias("week")).agg(
+    found = placed_incidents(current, label_from_flag("arrest").alias("label"))
+    weeks = found.groupBy("beat", "category", F.next_day(F.to_date("at"), "Mon").alias("week")).agg(
         F.min("at").alias("first_at"),
         F.max("at").alias("last_at"),
         F.count(F.lit(1)).alias("incidents"),
         F.sum("label").alias("arrests"),
     )
-    in_order = Window.partitionBy("beat", "category").orderBy("week")
-    gap = F.col("first_at") > F.lag("last_at").over(in_order) + F.expr(f"INTERVAL {days} DAYS")
-    runs = weeks.withColumn("new_run", F.coalesce(gap, F.lit(True)).cast("int"))
-    runs = runs.withColumn("run", F.sum("new_run").over(in_order))
-    return (
-        runs.groupBy("beat", "category", "run")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("incidents").alias("incidents"),
-            F.sum("arrests").alias("arrests"),
-        )
-        .where("incidents > 1")
-        .drop("run")
+    return join_runs(weeks, ["beat", "category"], "week", f"{days} DAYS")
+
+
+def category_followups(current: DataFrame, hours: int = 2) -> DataFrame:
+    """How often an incident of one category is followed by one of another in the same beat.
+
+    The next incident starts later, by at most ``hours``. ``pairs`` counts pairs of incidents,
+    ``followed`` the incidents of the first category that have such a follower, and ``share``
+    is their part of all its incidents. Incidents meet by beat and time slot, so a busy beat is
+    spread over many tasks.
+    """
+    length = hours * 3600
+    second = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', at)")
+    found = placed_incidents(current).groupBy("beat", "category", second.alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    slot = F.floor(F.col("at") / length)
+    first = found.select("beat", F.col("category").alias("first_category"), F.col("at").alias("first_at"), F.col("n").alias("n_first"), F.explode(F.array(slot, slot + 1)).alias("slot"))
+    pairs = first.join(found.withColumn("slot", slot), ["beat", "slot"]).where(F.col("at") - F.col("first_at") > 0).where(F.col("at") - F.col("first_at") <= length)
+    followers = pairs.groupBy("beat", "first_category", "first_at", "n_first", F.col("category").alias("next_category")).agg(F.sum("n").alias("n_next"))
+    followers = followers.groupBy("first_category", "next_category").agg(
+        F.sum(F.col("n_first") * F.col("n_next")).alias("pairs"), F.sum("n_first").alias("followed")
     )
+    totals = found.groupBy(F.col("category").alias("first_category")).agg(F.sum("n").alias("total"))
+    share = (F.col("followed") / F.col("total")).alias("share")
+    return followers.join(totals, "first_category").select("first_category", "next_category", "pairs", "followed", share)
+
+
+def hot_blocks(current: DataFrame) -> DataFrame:
+    """The fewest blocks that together hold half of all incidents, and in how many years each was struck.
+
+    Blocks with the same number of incidents are totalled first, so the running share needs
+    no task that sees every block.
+    """
+    found = current.select(strip_ws("block").alias("block"), integer_value("year").alias("year")).where("block <> ''")
+    blocks = found.groupBy("block", "year").agg(F.count(F.lit(1)).alias("n"))
+    blocks = blocks.groupBy("block").agg(F.sum("n").alias("incidents"), F.count("year").alias("years"))
+    ranked = with_position(blocks.withColumn("fewer", -F.col("incidents")), "fewer", "block")
+
+    before = Window.orderBy("fewer").rowsBetween(Window.unboundedPreceding, -1)
+    levels = ranked.groupBy("fewer").agg(F.count(F.lit(1)).alias("blocks"), F.min("position").alias("first"), F.sum("incidents").alias("sum"))
+    levels = levels.select("fewer", "first", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("above"), F.sum("sum").over(Window.partitionBy()).alias("total"))
+    running = F.col("above") + F.col("incidents") * (F.col("position") - F.col("first") + 1)
+    shares = ranked.join(levels, "fewer").withColumn("running", running)
+    hot = shares.where(2 * (F.col("running") - F.col("incidents")) < F.col("total"))
+    return hot.select((F.col("position") + 1).alias("rank"), "block", "incidents", (F.col("running") / F.col("total")).alias("running_share"), "years")
 
 
 def district_record_weeks(current: DataFrame, weeks: int = 52) -> DataFrame:

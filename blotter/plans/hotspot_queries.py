@@ -1,4 +1,4 @@
-"""Hotspot queries over the incident table: place names, series and record weeks."""
+"""Hotspot queries over the incident table: place names, hot blocks, series, followers and record weeks."""
 
 from __future__ import annotations
 
@@ -27,6 +27,18 @@ def district_record_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.district_record_weeks(current_incidents(read_incidents(spark, data_dir).select(*columns)))
 
 
+def category_followups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which category tends to follow which in the same beat within two hours."""
+    columns = ["id", "updated_on", "beat", "primary_type", "date_raw"]
+    return hotspots.category_followups(current_incidents(read_incidents(spark, data_dir).select(*columns)))
+
+
+def hot_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest blocks that together hold half of all incidents."""
+    columns = ["id", "updated_on", "block", "year"]
+    return hotspots.hot_blocks(current_incidents(read_incidents(spark, data_dir).select(*columns)))
+
+
 # Agreed name of every spelling of a place.
 PLACE_DICTIONARY_SQL = r"""
 WITH t AS (SELECT location_description, COUNT(*) AS n FROM incidents GROUP BY 1),
@@ -70,3 +82,22 @@ h AS (SELECT a.district, a.week_start, a.n, coalesce(MAX(b.n), 0) AS previous_hi
 SELECT h.* FROM h JOIN (SELECT district, MIN(week_start) AS first_week FROM n GROUP BY 1) f USING (district)
 WHERE h.n > previous_high AND week_start - first_week >= 364
 """
+
+# Ordered pairs of categories that strike one beat within two hours.
+CATEGORY_FOLLOWUPS_SQL = f"""{_CURRENT},
+f AS (SELECT id, {strip_sql("beat")} AS beat, lower({strip_sql("primary_type")}) AS category, occurred FROM c WHERE occurred IS NOT NULL),
+p AS (SELECT a.category AS first_category, b.category AS next_category, a.id
+      FROM f a JOIN f b ON a.beat = b.beat AND b.occurred > a.occurred AND b.occurred <= a.occurred + INTERVAL 2 HOURS
+      WHERE a.beat <> '' AND a.category <> '' AND b.category <> '')
+SELECT first_category, next_category, COUNT(*) AS pairs, COUNT(DISTINCT id) AS followed,
+       COUNT(DISTINCT id) / (SELECT COUNT(*) FROM f WHERE category = first_category AND beat <> '') AS share
+FROM p GROUP BY 1, 2
+"""
+
+# Blocks by number of incidents, down to the one with which half of all incidents are reached.
+HOT_BLOCKS_SQL = f"""{_CURRENT},
+b AS (SELECT {strip_sql("block")} AS block, COUNT(*) AS incidents, COUNT(DISTINCT {int_value_sql("year")}) AS years FROM c GROUP BY 1),
+r AS (SELECT *, ROW_NUMBER() OVER w AS rank, SUM(incidents) OVER w AS running, SUM(incidents) OVER () AS total
+      FROM b WHERE block <> '' WINDOW w AS (ORDER BY incidents DESC, block ROWS UNBOUNDED PRECEDING))
+SELECT rank, block, incidents, running / total AS running_share, years FROM r WHERE 2 * (running - incidents) < total
+"""

@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from blotter.plans import count_jobs, hotspot_queries, jobs, model_queries, quality_queries, report_queries
+from blotter.plans import count_jobs, figure_queries, hotspot_queries, jobs, model_queries, quality_queries, report_queries
 from blotter.streaming import jobs as streaming_jobs
 
 PAIRS = [
@@ -61,6 +61,10 @@ PAIRS = [
     (hotspot_queries.place_dictionary, hotspot_queries.PLACE_DICTIONARY_SQL),
     (hotspot_queries.incident_series, hotspot_queries.INCIDENT_SERIES_SQL),
     (hotspot_queries.district_record_weeks, hotspot_queries.DISTRICT_RECORD_WEEKS_SQL),
+    (hotspot_queries.category_followups, hotspot_queries.CATEGORY_FOLLOWUPS_SQL),
+    (hotspot_queries.hot_blocks, hotspot_queries.HOT_BLOCKS_SQL),
+    (figure_queries.incident_subtotals, figure_queries.INCIDENT_SUBTOTALS_SQL),
+    (figure_queries.figure_revisions, figure_queries.FIGURE_REVISIONS_SQL),
     (model_queries.confusion_matrix, model_queries.CONFUSION_MATRIX_SQL),
     (model_queries.accuracy, model_queries.ACCURACY_SQL),
     (model_queries.weighted_f1, model_queries.WEIGHTED_F1_SQL),
