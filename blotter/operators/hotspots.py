@@ -84,6 +84,25 @@ def incident_series(current: DataFrame, days: int = 7) -> DataFrame:
     return join_runs(weeks, ["beat", "category"], "week", f"{days} DAYS")
 
 
+def beat_bursts(landed: DataFrame, hours: int = 24, late_days: int = 30) -> DataFrame:
+    """Runs of two or more incidents of one beat, each within ``hours`` of the last, and late incidents.
+
+    ``landed`` has one row per incident. Incidents that landed over ``late_days`` after they
+    occurred belong to no burst; one row of kind ``late`` sums them up per beat. Incidents of
+    one day are totalled first, so ``hours`` must be at least 24.
+    """
+    if hours < 24:
+        raise ValueError("incidents of one day are taken together, so hours must be at least 24")
+    found = landed.select(strip_ws("beat").alias("beat"), occurred_at("date_raw").alias("at"), "ingested_at").where("beat <> '' AND at IS NOT NULL")
+    totals = [F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.count(F.lit(1)).alias("incidents")]
+    is_late = F.col("ingested_at") > F.col("at") + F.expr(f"INTERVAL {late_days * 24} HOURS")
+    late = found.where(is_late).groupBy("beat").agg(*totals)
+    days = found.where(~is_late).groupBy("beat", F.to_date("at").alias("day")).agg(*totals)
+    bursts = join_runs(days, ["beat"], "day", f"{hours} HOURS")
+    columns = ["first_at", "last_at", "incidents"]
+    return bursts.select("beat", F.lit("burst").alias("kind"), *columns).union(late.select("beat", F.lit("late"), *columns))
+
+
 def category_followups(current: DataFrame, hours: int = 2) -> DataFrame:
     """How often an incident of one category is followed by one of another in the same beat.
 

@@ -101,3 +101,13 @@ r AS (SELECT *, ROW_NUMBER() OVER w AS rank, SUM(incidents) OVER w AS running, S
       FROM b WHERE block <> '' WINDOW w AS (ORDER BY incidents DESC, block ROWS UNBOUNDED PRECEDING))
 SELECT rank, block, incidents, running / total AS running_share, years FROM r WHERE 2 * (running - incidents) < total
 """
+
+# Bursts per beat among the first landed rows of all incidents, and late incidents apart.
+BEAT_BURSTS_SQL = f"""{_CURRENT.replace("FROM latest", "FROM (SELECT DISTINCT ON (id) * FROM incidents ORDER BY id, ingested_at, updated_on DESC)")},
+f AS (SELECT {strip_sql("beat")} AS beat, occurred, ingested_at > occurred + INTERVAL 720 HOURS AS late FROM c WHERE occurred IS NOT NULL),
+g AS (SELECT *, CASE WHEN occurred - lag(occurred) OVER w <= INTERVAL 24 HOURS THEN 0 ELSE 1 END AS starts
+      FROM f WHERE beat <> '' AND NOT late WINDOW w AS (PARTITION BY beat ORDER BY occurred)),
+r AS (SELECT *, SUM(starts) OVER (PARTITION BY beat ORDER BY occurred ROWS UNBOUNDED PRECEDING) AS run FROM g)
+SELECT beat, 'burst' AS kind, MIN(occurred) AS first_at, MAX(occurred) AS last_at, COUNT(*) AS incidents FROM r GROUP BY beat, run HAVING COUNT(*) > 1
+UNION ALL SELECT beat, 'late', MIN(occurred), MAX(occurred), COUNT(*) FROM f WHERE late AND beat <> '' GROUP BY beat
+"""

@@ -16,9 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions import label_from_flag, normalize_category
 from blotter.operators.cleaning import prepare_incidents
+from blotter.operators.figures import first_landed
+from blotter.operators.hotspots import beat_bursts
 from blotter.operators.models import score
 from blotter.operators.quality import current_incidents
-from blotter.streaming.tables import BATCH, append_changes, read_changes
+from blotter.streaming.tables import BATCH, append_changes, compact_changes, read_changes
 
 # Landing schema of incident rows.
 INCIDENT_SCHEMA = (
@@ -79,8 +81,9 @@ def stream_upsert_incidents(
     spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None,
     timeout: float | None = None,
 ) -> DataFrame:
-    """Run the streaming merge over all landed files and return the current table."""
+    """Run the streaming merge over all landed files, compact the table and return it."""
     _run(start_upsert_stream(spark, landing, table, checkpoint, files_per_batch), timeout)
+    compact_changes(spark, table, current_incidents)
     return current_table(spark, table)
 
 
@@ -140,16 +143,10 @@ def start_landing_day_stream(
     no watermark: a late row simply adds to its day when the report is read.
     """
 
-    def per_day_and_id(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(
-            F.date_trunc("day", F.col("ingested_at")).cast("timestamp_ntz").alias("window_start"), "id"
-        ).agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum(label_from_flag("arrest")).cast("bigint").alias("arrests"),
-        )
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        append_changes(table, batch, batch_id, per_day_and_id)
+        day = F.date_trunc("day", F.col("ingested_at")).cast("timestamp_ntz")
+        rows = batch.select(day.alias("window_start"), "id", F.lit(1).cast("bigint").alias("rows"), label_from_flag("arrest").alias("arrests"))
+        append_changes(table, rows, batch_id, per_day_and_id)
 
     return (
         landing_stream(spark, landing, files_per_batch)
@@ -160,13 +157,14 @@ def start_landing_day_stream(
     )
 
 
+def per_day_and_id(rows: DataFrame) -> DataFrame:
+    """Totals per landing day and id."""
+    return rows.groupBy("window_start", "id").agg(F.sum("rows").alias("rows"), F.sum("arrests").cast("bigint").alias("arrests"))
+
+
 def landing_day_report(spark: SparkSession, table: str) -> DataFrame:
     """Rows, arrests and distinct ids per landing day from the monitor's log."""
-    per_id = (
-        spark.read.parquet(table)
-        .groupBy("window_start", "id")
-        .agg(F.sum("rows").alias("rows"), F.sum("arrests").alias("arrests"))
-    )
+    per_id = read_changes(spark, table, per_day_and_id)
     return per_id.groupBy("window_start").agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.sum("arrests").cast("bigint").alias("arrests"),
@@ -178,11 +176,43 @@ def landing_day_counts(
     spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None,
     timeout: float | None = None,
 ) -> DataFrame:
-    """Run the landing monitor over all landed files and return the per-day report."""
+    """Run the landing monitor over all landed files, compact its log and return the per-day report."""
     _run(start_landing_day_stream(spark, landing, table, checkpoint, files_per_batch), timeout)
+    compact_changes(spark, table, per_day_and_id)
     return landing_day_report(spark, table)
 
 
+# ---------------------------------------------------------------- bursts
+
+
+def stream_beat_bursts(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None,
+    timeout: float | None = None,
+) -> DataFrame:
+    """Bursts of incidents per beat as of all landed files, and late incidents, counted apart.
+
+    The stream keeps the first landed row of every incident in a change log at
+    ``{table}/incidents`` and writes the bursts to ``{table}/bursts``. It sets no watermark:
+    times of occurrence are typed by hand, and one in the future would make all others late.
+    """
+
+    def first(rows: DataFrame) -> DataFrame:
+        return first_landed(rows, "updated_on", "beat", "date_raw")
+
+    log, bursts = f"{table}/incidents", f"{table}/bursts"
+    query = (
+        landing_stream(spark, landing, files_per_batch)
+        .writeStream.foreachBatch(lambda batch, batch_id: append_changes(log, batch, batch_id, first))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query, timeout)
+    compact_changes(spark, log, first)
+    beat_bursts(read_changes(spark, log, first)).write.mode("overwrite").parquet(bursts)
+    return spark.read.parquet(bursts)
+
+
 # ---------------------------------------------------------------- scoring
 
 

@@ -11,7 +11,8 @@ Two layouts are offered:
 * A **change log**: each micro-batch writes its own rows, merged per key, into
   its own ``batch=<id>`` folder, and the current table is the merge of all
   batches on read. A batch then costs only its own size, whatever the size of
-  the table, which suits keys spread evenly over every partition.
+  the table, which suits keys spread evenly over every partition. Compaction
+  merges the batches so far, so that readers need not do it again.
 
 Every merge is idempotent, so re-applying a batch after a failure changes nothing.
 """
@@ -27,6 +28,8 @@ from blotter.session import shared_dir
 
 BUCKET = "bucket"
 BATCH = "batch"
+# Spark's readers of the log pass over folders that start with an underscore.
+COMPACTED = "_compacted"
 
 
 def bucket_of(key_cols: list[str], buckets: int) -> Column:
@@ -104,6 +107,42 @@ def append_changes(path: str, batch: DataFrame, batch_id: int, merge: Callable[[
     merge(batch).write.mode("overwrite").parquet(f"{path}/{BATCH}={int(batch_id):012d}")
 
 
+def _batches(spark: SparkSession, path: str, finished: bool = False) -> list[int]:
+    """Numbers of the batches below a folder, ascending; ``finished`` leaves out partly written ones."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found = [status.getPath() for status in fs.listStatus(hpath) if status.getPath().getName().startswith(f"{BATCH}=")]
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return sorted(int(p.getName().split("=")[1]) for p in found if not finished or fs.exists(done(p, "_SUCCESS")))
+
+
+def _read_log(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
+    """The compacted rows of a change log with all later batches, and whether there are such batches."""
+    compacted = _batches(spark, f"{path}/{COMPACTED}", finished=True)
+    if not compacted:
+        return spark.read.parquet(path).drop(BATCH), True
+    base = spark.read.parquet(f"{path}/{COMPACTED}/{BATCH}={compacted[-1]:012d}")
+    if _batches(spark, path)[-1] == compacted[-1]:
+        return base, False
+    later = spark.read.parquet(path).where(F.col(BATCH) > compacted[-1]).drop(BATCH)
+    return base.unionByName(later), True
+
+
 def read_changes(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The current table of a change log: every batch merged per key."""
-    return merge(spark.read.parquet(path).drop(BATCH))
+    """The current table of a change log: compacted rows, merged per key with any later batches."""
+    rows, unmerged = _read_log(spark, path)
+    return merge(rows) if unmerged else rows
+
+
+def compact_changes(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the current table of a change log as rows of its own, one per key.
+
+    Readers use them instead of the batches they came from, once they are complete; a
+    compaction that was cut short is ignored and done again. Folders that are no longer
+    read stay until the table's owner removes them.
+    """
+    batches = _batches(spark, path)
+    rows, unmerged = _read_log(spark, path) if batches else (None, False)
+    if unmerged:
+        merge(rows).write.mode("overwrite").parquet(f"{path}/{COMPACTED}/{BATCH}={batches[-1]:012d}")

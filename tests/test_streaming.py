@@ -5,15 +5,18 @@ from __future__ import annotations
 import os
 import time
 
+import duckdb
 import pytest
 
 from blotter.operators.cleaning import prepare_incidents
 from blotter.operators.models import fit_arrest_model, score
 from blotter.operators.quality import current_incidents
 from blotter.operators.reports import count_by_type
+from blotter.plans.hotspot_queries import BEAT_BURSTS_SQL
 from blotter.plans.model_queries import config_of
 from blotter.sources.tables import INCIDENT_COLUMNS, read_incidents
 from blotter.streaming import jobs
+from blotter.streaming.tables import COMPACTED
 
 
 def land(spark, rows, folder, batches):
@@ -47,6 +50,11 @@ def test_upsert_and_counts_survive_restart(spark, sf0001, scratch):
     # A rerun with nothing new changes nothing.
     current = jobs.stream_upsert_incidents(spark, landing, table, ckpt)
     want = sorted(map(tuple, current_incidents(incidents).collect()))
+    # The compacted table has one row per id by itself. A compaction that was cut short is ignored.
+    stored = sorted(os.listdir(os.path.join(table, COMPACTED)))
+    assert spark.read.parquet(os.path.join(table, COMPACTED, stored[-1])).count() == len(want)
+    os.makedirs(os.path.join(table, COMPACTED, "batch=000000000999"))
+    assert jobs.current_table(spark, table).count() == len(want)
     assert sorted(map(tuple, current.select(*INCIDENT_COLUMNS).collect())) == want
     assert sorted(map(tuple, typed.collect())) == sorted(map(tuple, count_by_type(incidents).collect()))
 
@@ -66,6 +74,23 @@ def test_landing_days(spark, sf0001, scratch):
     assert got == {d: (a, b, len(c)) for d, (a, b, c) in want.items()}
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 4])
+def test_bursts_equal_sql_after_a_restart(spark, data_root, scratch, files_per_batch):
+    incidents = read_incidents(spark, os.path.join(data_root, "sf0.01"))
+    landing, staged = (os.path.join(scratch, name) for name in ("landing", "staged"))
+    files = land(spark, incidents, staged, 5)
+    os.makedirs(landing)
+    for part in (files[:2], files[2:]):
+        for f in part:
+            os.rename(f, os.path.join(landing, os.path.basename(f)))
+        found = jobs.stream_beat_bursts(spark, landing, os.path.join(scratch, "t"), os.path.join(scratch, "c"), files_per_batch)
+    con = duckdb.connect()
+    con.sql(f"CREATE VIEW incidents AS SELECT * FROM '{data_root}/sf0.01/incidents.parquet'")
+    want = con.sql(BEAT_BURSTS_SQL).fetchall()
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    assert {r[1] for r in want} == {"burst", "late"}
+
+
 def test_scores_survive_restart(spark, sf0001, scratch):
     incidents = read_incidents(spark, sf0001)
     prepared = prepare_incidents(incidents)
