@@ -89,7 +89,7 @@ def district_trend(prepared: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), (F.sum("label") / F.count(F.lit(1))).cast("double").alias("arrest_rate")
     )
     before = now.select(
-        "district", (F.col("year") + 1).alias("year"), F.col("n").alias("n_before"), F.col("arrest_rate").alias("rate_before")
+        "district", F.try_add("year", F.lit(1)).alias("year"), F.col("n").alias("n_before"), F.col("arrest_rate").alias("rate_before")
     )
     return now.join(before, ["district", "year"], "left").select(
         "district",

@@ -291,14 +291,14 @@ def reduce_mapper_output(spark: SparkSession, data_dir: str, output: str | None
     totals = sum_by_key(spark, data_dir)
     path = output or run_folder(spark, "reduce-mapper-output")
     lines = totals.orderBy("task", "key").select(
-        "task", F.concat_ws("\t", "key", F.col("total").cast("string")).alias("value")
+        "task", F.concat_ws("\t", escape_breaks(F.col("key")), F.col("total").cast("string")).alias("value")
     )
     lines.write.mode("overwrite").partitionBy("task").text(path)
     # Task names are text even where they look like numbers.
     back = spark.read.schema("value string, task string").text(path)
     return back.select(
         "task",
-        F.regexp_extract("value", KEYED_LINE, 1).alias("key"),
+        restore_breaks(F.regexp_extract("value", KEYED_LINE, 1)).alias("key"),
         F.regexp_extract("value", KEYED_LINE, 2).cast("decimal(38,0)").alias("total"),
     )
 

@@ -17,14 +17,12 @@ from blotter.sources.export_lines import EXPORT_HEADER_COLUMNS, bind_headers, na
 _LINE_END = r"\r(?=\n|\z)"
 
 
-def file_records(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
-    """Records of all CSV files below ``path``: ``file_name``, ``record_no`` and ``fields``.
+def record_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The text of all records in the CSV files below ``path``, headers included.
 
-    ``record_no`` rises within a file and tells equal records apart. ``header`` leaves out
-    the first line of each file. See :func:`blotter.sources.export_lines.field_at`.
+    ``line_no`` rises within a file.
     """
     read = spark.read.schema("only_field string, record string").options(
-        header=header,
         multiLine=True,
         lineSep="\n",
         quote='"',
@@ -36,34 +34,29 @@ def file_records(spark: SparkSession, path: str, header: bool = False) -> DataFr
     only = F.regexp_replace("only_field", _LINE_END, "")
     quoted = F.concat(F.lit('"'), F.replace(only, F.lit('"'), F.lit('""')), F.lit('"'))
     text = F.coalesce(F.regexp_replace("record", _LINE_END, ""), F.when(only != "", quoted), F.lit(""))
-    records = read.csv(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.monotonically_increasing_id().alias("record_no"),
-        text.alias("record"),
+    return read.csv(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.monotonically_increasing_id().alias("line_no"), text.alias("record")
     )
-    return split_records(records, "file_name", "record_no")
 
 
-def first_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines in the first block of each file, with a rising ``line_no``."""
-    lines = spark.read.option("recursiveFileLookup", True).text(path)
-    return (
-        lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
-        .where("file_block_start = 0")
-        .select(
-            F.col("file_path").alias("file_name"), F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
-        )
-    )
+def file_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records of all CSV files below ``path``: ``file_name``, ``line_no`` and ``fields``.
+
+    See :func:`blotter.sources.export_lines.field_at`.
+    """
+    return split_records(record_texts(spark, path), "file_name", "line_no")
 
 
 def read_export_files(spark: SparkSession, path: str, columns: dict[str, str] | None = None) -> DataFrame:
     """Records of CSV export files as text columns, bound by the header names of each file.
 
     Missing and empty fields are null, values are not trimmed, and later copies of the header
-    are ordinary records. ``row_place`` holds the file and number of each record. Fails when a
-    file lacks a required name.
+    are ordinary records. ``row_place`` holds the file and the number of each record in it,
+    however Spark groups the files. Fails when a file lacks a required name.
     """
     columns = columns or EXPORT_HEADER_COLUMNS
-    bound = bind_headers(first_lines(spark, path), file_records(spark, path, header=True), columns)
-    place = F.struct("file_name", "record_no").alias("row_place")
-    return bound.where(F.size("fields") > 0).select(*named_fields(columns), place)
+    lines = record_texts(spark, path).withColumnRenamed("record", "line")
+    bound = bind_headers(lines, file_records(spark, path), columns)
+    # A file is read by one task, so its records are numbered without gaps from its header on.
+    number = (F.col("line_no") - F.col("header_line")).alias("record_no")
+    return bound.where((F.size("fields") > 0) & (number > 0)).select(*named_fields(columns), F.struct("file_name", number).alias("row_place"))

@@ -69,6 +69,17 @@ def test_reduce_job_writes_per_task(spark, sf0001, scratch):
         assert keys == sorted(keys)
 
 
+def test_reduce_job_keeps_line_breaks_in_keys(spark, scratch):
+    rows = [("type", "a\rb\t3"), ("type", "a\\rb\t4"), ("type", "a\rb\t2")]
+    spark.createDataFrame(rows, "task string, line string").write.parquet(f"{scratch}/count_lines.parquet")
+    assert {(r["key"], int(r.total)) for r in count_jobs.reduce_mapper_output(spark, scratch).collect()} == {("a\rb", 5), ("a\\rb", 4)}
+
+
+def test_last_year_that_fits_has_no_next_year(spark):
+    rows = spark.createDataFrame([(1, 2**31 - 1, 1), (1, 2**31 - 2, 0)], "district int, year int, label int")
+    assert {(r.year, r.n_change) for r in reports.district_trend(rows).collect()} == {(2**31 - 1, 0), (2**31 - 2, None)}
+
+
 @pytest.fixture()
 def exports(scratch):
     """The made-up export files as CSV files in one folder."""
@@ -87,6 +98,17 @@ def test_csv_files_read_as_their_lines(spark, exports):
     assert sorted(map(tuple, from_files.collect()), key=repr) == sorted(map(tuple, from_lines.collect()), key=repr)
 
 
+def test_record_places_do_not_depend_on_how_files_are_grouped(spark, exports):
+    def places():
+        return sorted(map(str, read_export_files(spark, exports).collect()))
+
+    together = places()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1)
+    apart = places()
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert apart == together and len(set(apart)) == len(apart)
+
+
 def test_csv_file_without_a_required_name_fails(spark, scratch):
     with open(os.path.join(scratch, "a.csv"), "w") as file:
         file.write("ID,Date\n1,x\n")
