@@ -1,16 +1,18 @@
 """Document quality rules: repetition, length and divergence from each language's usual text.
 
 Only DataFrame functions are used. A document's shares of character classes and of very
-common words are compared with those of each language by Jensen-Shannon distance.
+common words are compared with those of all other documents in its language by
+Jensen-Shannon distance. The common words of each language are learned from the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import join_with_small
 from blotter.session import shared_dir
 
 SPACE = r" \t-\r"
@@ -19,23 +21,17 @@ SPACE = r" \t-\r"
 CLASSES = {
     "upper": r"\p{Lu}",
     "lower": r"\p{Ll}",
+    "caseless": r"\p{Lo}",
     "digit": r"\p{Nd}",
     "space": SPACE,
     "mark": r".,;:'\"()\-",
     "symbol": r"#*$%&|<>!",
 }
 
-# The most frequent function words of each language.
-COMMON_WORDS = {
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "ist", "im"],
-    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "was", "with"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est"],
-}
-VOCABULARY = sorted({word for words in COMMON_WORDS.values() for word in words})
-
-# Shorter texts have shares too uneven to judge.
-LEAST_CHARACTERS, LEAST_WORDS = 200, 100
+# Shorter texts have shares too uneven to judge, and so have languages with fewer documents.
+LEAST_CHARACTERS, LEAST_WORDS, LEAST_DOCUMENTS = 200, 100, 20
+# Words per language whose shares are compared.
+COMMON_WORDS = 12
 
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -48,7 +44,7 @@ def count_of(text: str, characters: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
-def times(words: Column, word: str) -> Column:
+def times(words: Column, word: Column) -> Column:
     """How often an array of words holds ``word``."""
     return F.size(F.filter(words, lambda w: w == word))
 
@@ -84,10 +80,18 @@ def words_in_repeated_windows(words: Column, width: int = 8) -> Column:
     )
 
 
+def common_words(texts: DataFrame) -> DataFrame:
+    """The most frequent words of each language, as ``lang`` and ``listed``."""
+    words = texts.where("lang IS NOT NULL").select("lang", F.explode(F.split("text", f"[{SPACE}]+")).alias("word")).where("word <> ''")
+    by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    ranked = words.groupBy("lang", "word").count().withColumn("rank", F.row_number().over(by_count))
+    return ranked.where(F.col("rank") <= COMMON_WORDS).groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("listed"))
+
+
 def text_measures(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Counts that the rules use, one row per document."""
     text = docs.select(F.col(id_column).alias("doc_id"), "lang", F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    split = text.select(
+    split = join_with_small(text, common_words(text), ["lang"], "left").select(
         "*",
         F.filter(F.split("text", f"[{SPACE}]+"), lambda w: w != "").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{SPACE}]")).alias("lines"),
@@ -95,7 +99,7 @@ def text_measures(docs: DataFrame, id_column: str, text_column: str) -> DataFram
         *(count_of("text", kind).alias(name) for name, kind in CLASSES.items()),
         count_of("text", "#*$%&|<>").alias("n_symbols"),
     )
-    common = F.filter("words", lambda w: w.isin(VOCABULARY))
+    common = F.filter("words", lambda w: F.array_contains("listed", w))
     return split.select(
         "doc_id",
         "lang",
@@ -107,7 +111,7 @@ def text_measures(docs: DataFrame, id_column: str, text_column: str) -> DataFram
         F.array(*CLASSES, F.col("n_chars") - sum(F.col(c) for c in CLASSES)).cast("array<double>").alias("characters"),
         bound(
             common,
-            lambda c: F.array(*(times(c, word) for word in VOCABULARY), F.size("words") - F.size(c)),
+            lambda c: F.concat(F.transform("listed", lambda word: times(c, word)), F.array(F.size("words") - F.size(c))),
         )
         .cast("array<double>")
         .alias("common_words"),
@@ -115,12 +119,17 @@ def text_measures(docs: DataFrame, id_column: str, text_column: str) -> DataFram
     )
 
 
-def language_references(measures: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """Summed histograms of each language in the table over all documents that pass the base rules."""
-    sizes = {"characters": len(CLASSES) + 1, "common_words": len(VOCABULARY) + 1}
-    sums = [F.sum(F.col(name)[i]).alias(f"{name}_{i}") for name, size in sizes.items() for i in range(size)]
-    rows = measures.where(~F.col("base_failed") & F.col("lang").isNotNull()).groupBy("lang").agg(*sums).collect()
-    return {r["lang"]: tuple([r[f"{name}_{i}"] for i in range(size)] for name, size in sizes.items()) for r in rows}
+def total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
+
+
+def language_references(measures: DataFrame) -> DataFrame:
+    """Summed histograms of each language over all documents that pass the base rules."""
+    sums = [
+        F.array(*(F.coalesce(F.sum(F.get(name, i)), F.lit(0.0)) for i in range(size))).alias(f"all_{name}")
+        for name, size in {"characters": len(CLASSES) + 1, "common_words": COMMON_WORDS + 1}.items()
+    ]
+    return measures.where("NOT base_failed").groupBy("lang").agg(F.count(F.lit(1)).alias("documents"), *sums)
 
 
 def jensen_shannon(own: Column, reference: Column) -> Column:
@@ -134,14 +143,15 @@ def jensen_shannon(own: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(F.zip_with(own, reference, term), F.lit(0.0), lambda a, x: a + x), F.lit(0.0)))
 
 
-def nearest(counts: Column, references: list[list[float]]) -> Column:
-    """Distance to the closest reference; null if there is none."""
-    shares = [F.array(*(F.lit(x / sum(r)) for x in r)) for r in references if sum(r) > 0]
-    if not shares:
-        return F.lit(None).cast("double")
-    size = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
-    own = F.transform(counts, lambda x: F.try_divide(x, size))
-    return bound(own, lambda p: F.array_min(F.transform(F.array(*shares), lambda r: jensen_shannon(p, r))))
+def distance(own: Column, everyone: Column) -> Column:
+    """Distance of a document's counts from those of everyone else, which ``everyone`` includes it in."""
+
+    def shares(counts: Column) -> Column:
+        return bound(counts, lambda c: bound(total(c), lambda size: F.transform(c, lambda x: F.try_divide(x, size))))
+
+    counted = F.when(F.col("base_failed"), 0.0).otherwise(1.0)
+    others = F.zip_with(own, everyone, lambda x, y: y - counted * F.coalesce(x, F.lit(0.0)))
+    return jensen_shannon(shares(own), shares(others))
 
 
 def quality_report(
@@ -158,9 +168,12 @@ def quality_report(
 
     A document fails the base rules with fewer than 20 words or with more than 30 % of its
     words in repeated 8-word windows. Otherwise it is dropped if its character classes or
-    common words are further from every language's than allowed; texts under 200 characters
-    or 100 words are not judged by the respective histogram, nor are the common words of
-    languages without a word list. Null and empty texts have no words and fail. Repeated rows are judged each for itself; other columns are ignored.
+    common words are further than allowed from those of the other documents in its language.
+    Texts under 200 characters or 100 words are not judged by the respective histogram. Where
+    a language has fewer than 20 other documents, or is missing, common words are not judged
+    and characters are compared with all documents, unless most of the text is in a script
+    without upper and lower case. Null and empty texts have no words and fail. Repeated rows
+    are judged each for itself; an empty table gives an empty report; other columns are ignored.
     """
     shared_dir(docs.sparkSession)
     measures = (
@@ -168,13 +181,18 @@ def quality_report(
         .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
         .checkpoint()
     )
-    references = language_references(measures)
-    common_words = [r[1] for lang, r in references.items() if lang in COMMON_WORDS]
-    listed = (F.col("n_words") >= LEAST_WORDS) & F.col("lang").isin(list(COMMON_WORDS))
-    judged = measures.select(
+    references = language_references(measures).checkpoint()
+    sums = [F.coalesce(F.sum(F.col("all_characters")[i]), F.lit(0.0)) for i in range(len(CLASSES) + 1)]
+    count, *everything = references.agg(F.coalesce(F.sum("documents"), F.lit(0)), *sums).first()
+
+    listed = F.coalesce(F.col("documents") > LEAST_DOCUMENTS, F.lit(False))
+    cased = 2 * F.get("characters", list(CLASSES).index("caseless")) < F.col("word_chars")
+    overall = F.when(cased & F.lit(count > LEAST_DOCUMENTS), F.array(*map(F.lit, everything)))
+    character_distance = distance(F.col("characters"), F.when(listed, F.col("all_characters")).otherwise(overall))
+    judged = join_with_small(measures, references.where("lang IS NOT NULL"), ["lang"], "left").select(
         "*",
-        F.when(F.col("characters_read") >= LEAST_CHARACTERS, nearest(F.col("characters"), [r[0] for r in references.values()])).alias("character_distance"),
-        F.when(listed, nearest(F.col("common_words"), common_words)).alias("word_distance"),
+        F.when(F.col("characters_read") >= LEAST_CHARACTERS, character_distance).alias("character_distance"),
+        F.when(listed & (F.col("n_words") >= LEAST_WORDS), distance(F.col("common_words"), F.col("all_common_words"))).alias("word_distance"),
     )
     near = (F.coalesce("character_distance", F.lit(0.0)) <= max_character_distance) & (
         F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance
