@@ -21,6 +21,8 @@ ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
     f"{ROCKSDB}.changelogCheckpointing.enabled": "true",
+    # Many small stores would each reserve several megabytes of disk.
+    f"{ROCKSDB}.allowFAllocate": "false",
     f"{ROCKSDB}.boundedMemoryUsage": "true",
     f"{ROCKSDB}.maxMemoryUsageMB": "256",
 }
