@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.words import text_buffer, text_slices, word_hashes
@@ -35,6 +35,9 @@ LEAST_WEIGHT = 2.0
 # For rounding in the latent vectors.
 SLACK = 0.99
 LEAST_OVERLAP = 0.6
+# Few words in order prove little: texts of fewer than this many words count only where they
+# stand word for word, and the shortest are in too many documents to mean anything.
+LOOSE_WORDS, LEAST_WORDS = 12, 5
 LEAST_ANSWER = 0.5
 
 FOUND = "doc_id long, item_id long, cosine double, overlap double, answer_overlap double, word long"
@@ -210,6 +213,12 @@ def common_subsequence(first: np.ndarray, second: np.ndarray) -> int:
     return len(first) - rest.bit_count()
 
 
+def holds(words: np.ndarray, run: np.ndarray) -> bool:
+    """Whether ``run`` stands in ``words`` without gaps."""
+    starts = np.flatnonzero(words[: max(len(words) - len(run) + 1, 0)] == run[0])
+    return any((words[i : i + len(run)] == run).all() for i in starts)
+
+
 def candidates(words: np.ndarray, bounds: np.ndarray, index: Index) -> Iterator[tuple[int, int, int, float]]:
     """Row, first word of the window, passage and cosine of each close pair.
 
@@ -250,7 +259,7 @@ def search_batches(batches, index: Index, passages: Passages) -> Iterator[pa.Rec
             wanted, answer = passages.words[passage], passages.answers[passage]
             near = words[start : min(bounds[row + 1], start + WINDOW)]
             overlap = common_subsequence(wanted, near) / len(wanted)
-            if overlap >= LEAST_OVERLAP:
+            if overlap >= LEAST_OVERLAP and (len(wanted) >= LOOSE_WORDS or holds(near, wanted)):
                 told = common_subsequence(wanted[answer:], near) / max(len(wanted) - answer, 1)
                 key, found = (row, int(passages.items[passage])), (overlap, told, cosine, start - int(bounds[row]))
                 if told >= LEAST_ANSWER and found > best.get(key, (0,)):
@@ -262,6 +271,16 @@ def search_batches(batches, index: Index, passages: Passages) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([pa.array([m[i] for m in made], kind) for i, kind in enumerate(kinds)], names)
 
 
+def is_searchable() -> Column:
+    """Whether a benchmark text has words enough to be searched for."""
+    return F.regexp_count("text", F.lit(r"[^ \t-\r]+")) >= LEAST_WORDS
+
+
+def short_benchmark_items(benchmark: DataFrame) -> DataFrame:
+    """The rows of a benchmark that are too short to be searched for, or have no text."""
+    return benchmark.where(~F.coalesce(is_searchable(), F.lit(False)))
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark text or most of it, with changed or dropped words.
 
@@ -271,6 +290,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     order) and ``word`` (where the window starts). Null and empty texts hold and match nothing.
     Repeated documents and those without an id are each reported; benchmark rows that share an
     id count as one item, and those without an id are skipped. Other columns are ignored.
+    Texts of fewer than 12 words are found only word for word, and those of fewer than 5 not
+    at all; see :func:`short_benchmark_items`. Empty tables give no rows.
 
     Every window of every document is compared with every passage. The benchmark is
     searched for in blocks of whole items, each in a pass over the documents.
@@ -278,7 +299,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     shared_dir(spark)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").checkpoint()
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("item_id").isNotNull() & is_searchable()).checkpoint()
     n_passages = F.greatest(F.ceil(F.size(F.split("text", r"\s+")) / (PASSAGE // 2)) - 1, F.lit(1))
     blocks = -(-(items.agg(F.sum(n_passages)).first()[0] or 0) // BLOCK_PASSAGES)
     found = spark.createDataFrame([], FOUND)
