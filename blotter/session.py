@@ -67,6 +67,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base}/blotter-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run has written and no longer needs."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")

@@ -14,7 +14,7 @@ from blotter.llm.near_dup import near_duplicates
 from blotter.llm.packing import pack_documents
 from blotter.llm.quality_rules import quality_report
 from blotter.llm.secret_scan import redact_secrets
-from blotter.session import run_folder
+from blotter.session import remove_folder, run_folder
 from blotter.sources.tables import read_table
 
 
@@ -50,18 +50,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark items."""
+    """Drop documents that hold benchmark items; those without text hold none."""
     leaks = find_benchmark_passages(keyed_texts(docs), read_table(spark, data_dir, "benchmark"))
     return with_keys(docs, leaks.select("doc_id"), "left_anti")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets in the texts by their kind."""
+    """Replace secrets in the texts by their kind; null and empty texts stay as they are."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
+    """Tokenize the documents and pack them into training sequences.
+
+    Each row is packed for itself, repeated or not; a null or empty text is one end token.
+    """
     return pack_documents(docs)
 
 
@@ -75,10 +78,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the document table and return the packed sequences."""
+    """Apply all stages to the document table and return the packed sequences.
+
+    What a stage has written is deleted once the next one is done.
+    """
     folder = run_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            remove_folder(spark, f"{folder}/{number - 1}")
     return docs
