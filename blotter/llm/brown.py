@@ -192,31 +192,32 @@ def joining_batches(batches, affinity: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Count and class of each word, from its occurrences in a row, then this task's class pairs and class sizes."""
     pairs, members = np.zeros((CLASSES, CLASSES)), np.zeros(CLASSES)
 
-    def joined(words: np.ndarray, contexts: np.ndarray) -> pa.RecordBatch:
-        first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-        counts = np.diff(np.append(first, len(words)))
-        which = np.repeat(np.arange(len(first)), counts)
-        before, after = np.divmod(contexts, CLASSES)
-        size = len(first) * CLASSES
-        left = np.bincount(which * CLASSES + before, minlength=size).reshape(-1, CLASSES)
-        right = np.bincount(which * CLASSES + after, minlength=size).reshape(-1, CLASSES)
-        own = np.argmax(left @ affinity + right @ affinity.T, axis=1)
-        np.add.at(pairs, (before, own[which]), 1)
+    def joined(words: np.ndarray, sides: np.ndarray) -> pa.RecordBatch:
+        own = np.argmax(sides[:, 0] @ affinity + sides[:, 1] @ affinity.T, axis=1)
+        np.add.at(pairs.T, own, sides[:, 0])
         np.add.at(members, own, 1)
+        counts = sides[:, 0].sum(axis=1).astype(np.int64)
         return pa.RecordBatch.from_arrays(
-            [pa.array(words[first]), pa.array(counts), pa.array(own), pa.nulls(len(first), pa.binary())], ["word", "n", "class", "totals"]
+            [pa.array(words), pa.array(counts), pa.array(own), pa.nulls(len(words), pa.binary())], ["word", "n", "class", "totals"]
         )
 
-    words, contexts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    # The last word may go on in the next batch: only its counts by class, before and after it, are kept.
+    open_word, open_sides = np.zeros(0, dtype=np.int64), np.zeros((0, 2, CLASSES))
     for word, context in columns(batches, "word", "context"):
-        words, contexts = np.concatenate([words, word]), np.concatenate([contexts, context])
-        # The last word may go on in the next batch.
-        whole = int(np.searchsorted(words, words[-1]))
-        if whole:
-            yield joined(words[:whole], contexts[:whole])
-            words, contexts = words[whole:], contexts[whole:]
-    if len(words):
-        yield joined(words, contexts)
+        which = np.cumsum(np.append(False, word[1:] != word[:-1]))
+        words = word[np.flatnonzero(np.append(True, word[1:] != word[:-1]))]
+        sides = np.zeros((len(words), 2, CLASSES))
+        for side, kind in enumerate(np.divmod(context, CLASSES)):
+            sides[:, side] = np.bincount(which * CLASSES + kind, minlength=len(words) * CLASSES).reshape(-1, CLASSES)
+        if len(open_word) and open_word[0] == words[0]:
+            sides[0] += open_sides[0]
+        elif len(open_word):
+            yield joined(open_word, open_sides)
+        if len(words) > 1:
+            yield joined(words[:-1], sides[:-1])
+        open_word, open_sides = words[-1:], sides[-1:]
+    if len(open_word):
+        yield joined(open_word, open_sides)
     totals = np.vstack([pairs, members]).tobytes()
     yield pa.RecordBatch.from_arrays([*(pa.nulls(1, pa.int64()) for _ in range(3)), pa.array([totals], pa.binary())], ["word", "n", "class", "totals"])
 
