@@ -1,4 +1,4 @@
-"""Published figures over incidents: subtotals, revisions, reporting delay, distinct counts.
+"""Published figures over incidents: subtotals, revisions, reporting delay, distinct counts, forecasts.
 
 Each figure is totalled as finely as it needs before rows are combined further, so that
 a busy category, district or day reaches the shuffle as a few rows per task.
@@ -127,3 +127,48 @@ def distinct_incident_rollup(spark: SparkSession, summaries: str) -> DataFrame:
 
     all_days = periods("day", F.col("day")).union(periods("month", F.trunc("day", "month").cast("date")))
     return all_days.union(periods("all", F.lit(None).cast("date")))
+
+
+def district_forecast(current: DataFrame, year: int, base_years: int = 3) -> DataFrame:
+    """Expected incidents of each district in every month of ``year``, with what happened.
+
+    Last year's total is dealt out by each district's and each calendar month's share of the
+    ``base_years`` before ``year``. Single months of a district are small numbers, so these shares
+    foretell them better than the same month of last year does. A district without incidents in
+    those years is expected to have none. Incidents without a readable date are left out.
+    """
+    monthly = (
+        current.select(F.coalesce(integer_value("district"), F.lit(SENTINEL)).alias("district"), F.trunc(occurred_at("date_raw"), "month").alias("month"))
+        .where(F.col("month").isNotNull())
+        .groupBy("district", "month")
+        .agg(count_rows().alias("n"))
+    )
+    years_back = year - F.year("month")
+    is_base = years_back.between(1, base_years)
+    by_month = monthly.where(is_base).groupBy(F.month("month").alias("month"))
+    # At most twelve rows.
+    base = by_month.agg(F.sum("n").alias("n"), F.sum(F.when(years_back == 1, F.col("n")).otherwise(0)).alias("last")).collect()
+    total, last = sum(r["n"] for r in base), sum(r["last"] for r in base)
+    # What one incident of a district's base years adds to each calendar month.
+    season = dict.fromkeys(range(1, 13), 0.0) | {r["month"]: last * r["n"] / total**2 for r in base}
+
+    # At most 24 months of each district are kept apart.
+    recent = F.when(years_back.between(0, 1), F.struct("month", "n"))
+    districts = monthly.groupBy("district").agg(
+        F.coalesce(F.sum(F.when(is_base, F.col("n"))), F.lit(0)).alias("district_base"),
+        F.map_from_entries(F.collect_list(recent)).alias("counts"),
+    )
+    months = F.expr(f"sequence(DATE'{year}-01-01', DATE'{year}-12-01', INTERVAL 1 MONTH)")
+    rows = districts.select("*", F.explode(months).alias("month"))
+
+    def count_of(month: Column) -> Column:
+        return F.coalesce(F.try_element_at("counts", month), F.lit(0).cast("bigint"))
+
+    weight = F.element_at(F.array(*(F.lit(season[m]) for m in range(1, 13))), F.month("month"))
+    return rows.select(
+        "district",
+        "month",
+        (F.col("district_base") * weight).alias("forecast"),
+        count_of(F.col("month")).alias("actual"),
+        count_of(F.add_months("month", -12)).alias("last_year"),
+    )

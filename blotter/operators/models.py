@@ -219,6 +219,21 @@ def fit_models(split: TrainedSplit, configs: list[dict]) -> None:
         fit_model(split, config)
 
 
+def aucs_by_setting(past: DataFrame, test: DataFrame, configs: list[dict]) -> tuple[int, list[float | None]]:
+    """Rows of ``test`` that can be scored, and each configuration's AUC there after a fit on ``past``.
+
+    All fits share one set of cached vectors. Without rows to fit on or to score, every AUC is None.
+    """
+    split = featurise_split(past, test)
+    try:
+        rows = 0 if split.train_vectors.isEmpty() else split.test_vectors.count()
+        if not rows:
+            return 0, [None] * len(configs)
+        return rows, [auc_roc_value(score(fit_model(split, c), split.test_vectors)) for c in configs]
+    finally:
+        split.release()
+
+
 def compare_models(spark: SparkSession, split: TrainedSplit, configs: list[dict]) -> DataFrame:
     """One row per configuration: held-out metrics, cells, row counts and fit times."""
     fit_models(split, configs)

@@ -1,4 +1,4 @@
-"""Statistics to publish over the incident table: subtotals, revisions, delays and distinct counts."""
+"""Statistics to publish over the incident table: subtotals, revisions, delays, distinct counts and forecasts."""
 
 from __future__ import annotations
 
@@ -34,6 +34,12 @@ def distinct_incident_rollup(spark: SparkSession, data_dir: str, output: str | N
     return figures.distinct_incident_rollup(spark, summaries)
 
 
+def district_forecast(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """Expected and actual incidents of each district in every month of ``year``."""
+    columns = ["id", "updated_on", "district", "date_raw"]
+    return figures.district_forecast(current_incidents(read_incidents(spark, data_dir).select(*columns)), year)
+
+
 _LATEST = """
 SELECT DISTINCT ON (i.id) i.* FROM incidents i
 JOIN (SELECT id, MAX(updated_on) AS last FROM incidents GROUP BY id) m ON i.id = m.id AND i.updated_on = m.last"""

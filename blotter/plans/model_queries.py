@@ -174,6 +174,38 @@ def model_ageing_report(spark: SparkSession, data_dir: str, train_share: float =
     return later.join(quality, "year", "left").fillna(0, ["scored_rows"])
 
 
+SEARCHED_SETTINGS = tuple((trees, depth) for trees in (20, 100) for depth in (5, 10))
+
+
+def forest_setting_search(
+    spark: SparkSession, data_dir: str, test_years: tuple[int, ...] = (2023, 2024, 2025), output: str | None = None
+) -> DataFrame:
+    """Test each size and depth of the forest on years it has not seen, and save a model with the best.
+
+    For each test year the forests are fitted on all earlier years. The chosen setting has the
+    greatest mean AUC over the test years; ties go to the smaller forest. It is then fitted on all
+    rows with a year, and that model is saved to ``output``.
+    """
+    shared_dir(spark)
+    known = prepared_rows(spark, data_dir).where(F.col("year").isNotNull())
+    base = config_of(models.RANDOM_FOREST)
+    configs = [base | {"model": f"{n} trees, depth {d}", "num_trees": n, "max_depth": d} for n, d in SEARCHED_SETTINGS]
+    tested = [models.aucs_by_setting(known.where(F.col("year") < y), known.where(F.col("year") == y), configs) for y in test_years]
+    scored_rows = sum(rows for rows, _ in tested)
+    means = []
+    for aucs in zip(*(aucs for _, aucs in tested), strict=True):
+        found = [auc for auc in aucs if auc is not None]
+        means.append(sum(found) / len(found) if found else None)
+    # Settings are listed from the smallest forest up, and the first of equal ones is taken.
+    best = max(range(len(configs)), key=lambda i: -1.0 if means[i] is None else means[i])
+    model = models.fit_arrest_model(known, configs[best])
+    model.write().overwrite().save(output or run_folder(spark, "chosen-forest"))
+    return spark.createDataFrame(
+        [(n, d, scored_rows, means[i], i == best) for i, (n, d) in enumerate(SEARCHED_SETTINGS)],
+        "num_trees int, max_depth int, scored_rows bigint, mean_auc double, chosen boolean",
+    )
+
+
 # ---------------------------------------------------------------- evaluation with the type-mean scorer
 
 

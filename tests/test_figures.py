@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions import integer_value, occurred_at
 from blotter.operators import figures
+from blotter.operators.quality import current_incidents
 from blotter.plans import figure_queries
 from blotter.plans.hotspot_queries import _CURRENT
 from blotter.sources.tables import read_incidents
@@ -66,3 +70,38 @@ def test_changes_of_published_figures(spark):
         ("2025-06-01", "2021", 1, 1, 0, 0),
         ("2025-06-01", "None", 1, 1, 0, 0),
     ]
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "odd"])
+def test_forecast_beats_last_year(spark, data_root, size):
+    path = f"{data_root}/{size}"
+    rows = figure_queries.district_forecast(spark, path).collect()
+    current = current_incidents(read_incidents(spark, path)).select(
+        F.coalesce(integer_value("district"), F.lit(-1)).alias("district"), occurred_at("date_raw").alias("at")
+    )
+    counts = Counter((r.district, r.at.year, r.at.month) for r in current.where("at IS NOT NULL").collect())
+    assert Counter((r.district, r.month.month) for r in rows) == Counter((d, m) for d in {d for d, _, _ in counts} for m in range(1, 13))
+    for r in rows:
+        assert r.month.year == 2025 and r.month.day == 1 and r.forecast >= 0
+        assert (r.actual, r.last_year) == (counts[r.district, 2025, r.month.month], counts[r.district, 2024, r.month.month])
+    if sum(r.actual for r in rows) >= 500:
+        assert sum(abs(r.forecast - r.actual) for r in rows) <= sum(abs(r.last_year - r.actual) for r in rows)
+
+
+def test_forecast_rests_on_earlier_years(spark):
+    # District 1 has two thirds of the base years' incidents; June has half of them, and 2024 had four.
+    dates = {1: ["06/01/2024", "06/02/2024", "01/03/2023", "06/03/2022"], 2: ["01/05/2024", "02/05/2024"], 3: ["01/01/2019"]}
+    old = [(str(d), f"{day} 10:00:00 AM") for d, days in dates.items() for day in days]
+    new = [("1", "06/09/2025 10:00:00 AM"), ("1", "03/09/2026 10:00:00 AM"), (None, "no date")]
+
+    def forecast(rows):
+        table = spark.createDataFrame(rows, "district string, date_raw string")
+        return {(r.district, r.month.month): r for r in figures.district_forecast(table, 2025).collect()}
+
+    found, before = forecast(old + new), forecast(old)
+    assert {k: r.forecast for k, r in found.items()} == {k: r.forecast for k, r in before.items()} and len(found) == 36
+    assert found[1, 6].forecast == pytest.approx(4 * 4 / 6 * 3 / 6)
+    assert (found[1, 6].actual, found[1, 6].last_year, found[3, 1].forecast, found[2, 3].forecast) == (1, 2, 0, 0)
+    assert sum(r.forecast for r in found.values()) == pytest.approx(4)
+    assert forecast(new[2:]) == {}
+    assert {r.forecast for r in forecast(new[:1]).values()} == {0}

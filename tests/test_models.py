@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from blotter.operators import features
+from blotter.operators import features, models
 from blotter.operators.cleaning import prepare_incidents
 from blotter.plans import model_queries
 from blotter.sources.tables import read_incidents
@@ -98,3 +99,21 @@ def test_sampled_rates_within_bounds(spark, sf001):
         assert abs(r.n_sampled - 0.05 * n) <= 4 * math.sqrt(0.0475 * n) + 1e-9
         if n >= 2000:
             assert abs(r.arrest_rate - p) <= 4 * math.sqrt(p * (1 - p) / (0.05 * n)) + 1e-9
+
+
+def test_setting_search_uses_only_earlier_years(spark, sf0001, scratch, monkeypatch):
+    seen = []
+    fit = models.featurise_split
+
+    def recorded(past, test):
+        seen.append((past.agg(F.max("year")).first()[0], test.agg(F.min("year")).first()[0]))
+        return fit(past, test)
+
+    monkeypatch.setattr(models, "featurise_split", recorded)
+    monkeypatch.setattr(model_queries, "SEARCHED_SETTINGS", ((2, 2), (4, 3)))
+    rows = model_queries.forest_setting_search(spark, sf0001, output=scratch).collect()
+    assert all(last < first for last, first in seen[:3]) and len(seen) == 4
+    assert [(r.num_trees, r.max_depth) for r in rows] == [(2, 2), (4, 3)]
+    assert [r.chosen for r in rows] == [r.mean_auc == max(q.mean_auc for q in rows) for r in rows]
+    saved = PipelineModel.load(scratch).stages[-1]
+    assert saved.getNumTrees == next(r.num_trees for r in rows if r.chosen)
