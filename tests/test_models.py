@@ -117,3 +117,21 @@ def test_setting_search_uses_only_earlier_years(spark, sf0001, scratch, monkeypa
     assert [r.chosen for r in rows] == [r.mean_auc == max(q.mean_auc for q in rows) for r in rows]
     saved = PipelineModel.load(scratch).stages[-1]
     assert saved.getNumTrees == next(r.num_trees for r in rows if r.chosen)
+
+
+def test_equal_rows_share_weighted_vectors(spark):
+    # Made-up incidents: 12 distinct rows, each many times.
+    rows = spark.range(6000).selectExpr(
+        "id", "int(id % 3) AS district", "concat('T', id % 4) AS primary_type", "int(id % 2) AS hour", "'false' AS domestic_str", "int(id % 4 = 1) AS label"
+    )
+    split = models.featurise_split(rows, rows.limit(0), single_rows=100)
+    weights = [r.weight for r in split.train_vectors.collect()]
+    assert sum(weights) == split.train_rows() == 6000
+    assert len(weights) <= 100 + 12 and max(weights) <= 60
+    single = models.featurise_split(rows, rows.limit(0))
+    assert single.train_vectors.count() == single.train_rows() == 6000
+    boosted = {"model": "GBT", "family": "gradient_boosted_trees", "max_iter": 3, "max_depth": 2, "random_state": 1}
+    found = [{(r.id, round(r.score, 9)) for r in models.score(models.fit_model(s, boosted), single.train_vectors).collect()} for s in (split, single)]
+    assert found[0] == found[1]
+    split.release()
+    single.release()
