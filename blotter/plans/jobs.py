@@ -277,8 +277,8 @@ def batch_score_incidents(spark: SparkSession, data_dir: str, output: str | None
     path = output or run_folder(spark, "scored-incidents")
     split = model_queries.trained_split(spark, data_dir)
     forest = models.fit_model(split, model_queries.config_of(models.RANDOM_FOREST))
-    split.release()
-    tagged = model_queries.tagged_rows(spark, data_dir)
-    scored = models.score(forest, split.features.transform(tagged), keep=("id", "split", "label"))
+    # Training and test rows come from the same cached table.
+    scored = models.score(forest, split.features.transform(split.source), keep=("id", "split", "label"))
     scored.write.mode("overwrite").parquet(path)
+    split.release()
     return spark.read.parquet(path)
