@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from blotter.llm.words import IS_SPACE, mix, text_slices, word_hashes
 from blotter.session import shared_dir
 
-# Labelled documents that the model is fitted on at most, taken in order of a hash of their id.
-MAX_LABELLED = 50_000
+# Labelled documents that a task pairs with each other, about.
+ROWS_PER_GROUP = 50_000
 # Better documents that each worse one is paired with.
 PAIRS_EACH = 20
 
@@ -75,30 +75,68 @@ def feature_batches(batches) -> Iterator[pa.RecordBatch]:
 
 
 class Ranking(NamedTuple):
-    """Weights of the features, the strength that separates good from bad, and a scale."""
+    """Mean and weights of the features, and the strength that separates good from bad."""
 
     mean: np.ndarray
     weights: np.ndarray
     threshold: float
 
 
-def fit_ranking(features: np.ndarray, good: np.ndarray, penalty: float = 1e-3, steps: int = 30) -> Ranking:
-    """Minimise the logistic loss of strength differences over pairs of one good and one bad text."""
-    mean, spread = features.mean(axis=0), features.std(axis=0)
-    scaled = (features - mean) / np.where(spread > 0, spread, 1.0)
+def pair_sums(batches, mean: np.ndarray, spread: np.ndarray, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Slope and curvature of the logistic loss, summed over pairs of one good and one bad text of a task."""
+    table = pa.Table.from_batches(batches, pa.schema([("features", pa.list_(pa.float64())), ("good", pa.bool_())]))
+    good = table.column("good").to_numpy()
+    scaled = (table.column("features").combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES) - mean) / spread
     better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
-        return Ranking(mean, np.zeros(features.shape[1]), 0.0 if len(better) else 1.0)
-    first = np.random.default_rng(7).integers(0, len(better), len(worse) * PAIRS_EACH)
-    difference = scaled[better[first]] - scaled[np.repeat(worse, PAIRS_EACH)]
-    weights = np.zeros(features.shape[1])
-    for _ in range(steps):
+    if len(better) and len(worse):
+        first = np.random.default_rng(7).integers(0, len(better), len(worse) * PAIRS_EACH)
+        difference = scaled[better[first]] - scaled[np.repeat(worse, PAIRS_EACH)]
         lost = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        slope = difference.T @ lost / len(lost) - penalty * weights
-        curve = (difference * (lost * (1 - lost))[:, None]).T @ difference / len(lost) + penalty * np.eye(len(weights))
-        weights += np.linalg.solve(curve, slope)
-    strength = scaled @ weights
-    return Ranking(mean, weights / np.where(spread > 0, spread, 1.0), float(np.quantile(strength, np.mean(~good))))
+        curve = (difference * (lost * (1 - lost))[:, None]).T @ difference
+        sums_found = np.concatenate([[len(lost)], difference.T @ lost, curve.ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array([sums_found], pa.list_(pa.float64()))], ["sums"])
+
+
+def fit_ranking(known: DataFrame, penalty: float = 1e-3, steps: int = 30) -> Ranking:
+    """Minimise the logistic loss of strength differences over pairs of one good and one bad text.
+
+    ``known`` has ``doc_id``, ``features`` and a boolean ``good``. All its rows are fitted on, in groups
+    dealt by a hash of the id; each bad text is paired with good ones of its group. Only sums
+    reach the driver.
+    """
+    rows, n_good = known.agg(F.count(F.lit(1)), F.count_if("good")).first()
+    n_bad = rows - n_good
+    if not rows:
+        return Ranking(np.zeros(N_FEATURES), np.zeros(N_FEATURES), 0.0)
+    each = [F.col("features")[i] for i in range(N_FEATURES)]
+    moments = np.array(known.agg(*map(F.avg, each), *map(F.stddev_pop, each)).first(), dtype=float)
+    mean, spread = moments[:N_FEATURES], np.where(moments[N_FEATURES:] > 0, moments[N_FEATURES:], 1.0)
+    if not n_good or not n_bad:
+        return Ranking(mean, np.zeros(N_FEATURES), 0.0 if n_good else 1.0)
+    # Each group gets about 20 texts of the rarer kind at least, so that none is without pairs.
+    groups = max(1, min(-(-rows // ROWS_PER_GROUP), min(n_good, n_bad) // 20))
+    place = F.xxhash64("doc_id")
+    dealt = known.repartition(groups, place).sortWithinPartitions(place, "doc_id").select("features", "good").checkpoint()
+    weights = np.zeros(N_FEATURES)
+    for _ in range(steps):
+        at = weights
+        found = dealt.mapInArrow(lambda b: pair_sums(b, mean, spread, at), "sums array<double>").collect()
+        total = np.sum([r["sums"] for r in found], axis=0)
+        slope = total[1 : N_FEATURES + 1] / total[0] - penalty * weights
+        curve = total[N_FEATURES + 1 :].reshape(N_FEATURES, N_FEATURES) / total[0] + penalty * np.eye(N_FEATURES)
+        step = np.linalg.solve(curve, slope)
+        weights = weights + step
+        if np.abs(step).max() < 1e-10:
+            break
+    weights = weights / spread
+    strength = sum((F.col("features")[i] - float(mean[i])) * float(weights[i]) for i in range(N_FEATURES))
+    strengths = known.select(strength.alias("s"))
+    share = n_bad / rows
+    low = strengths.agg(F.percentile_approx("s", share, 1_000_000)).first()[0]
+    # The threshold lies between the strength at that rank and the next.
+    upto, above = strengths.agg(F.count_if(F.col("s") <= low), F.min(F.when(F.col("s") > low, F.col("s")))).first()
+    high = low if upto > n_bad or above is None else above
+    return Ranking(mean, weights, low + (1 - share) * (high - low))
 
 
 def score_batches(batches, model: Ranking) -> Iterator[pa.RecordBatch]:
@@ -110,20 +148,17 @@ def score_batches(batches, model: Ranking) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(score)], ["doc_id", "score"])
 
 
-def rank_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", max_labelled: int = MAX_LABELLED) -> DataFrame:
+def rank_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
     """Score every document from 0 to 1; at 0.5 and above it counts as good.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and a 0/1 column, and only its
-    rows are learned from. Rows with a null label are skipped. At most ``max_labelled`` labelled
-    documents are fitted on, on the driver. Null and empty texts are scored like any other text.
-    Without labels of both kinds all documents get the same score. Other columns are ignored.
+    rows are learned from, all of them. Rows with a null label are skipped. Null and empty texts
+    are scored like any other text. Without labels of both kinds all documents get the same
+    score. Other columns are ignored.
     """
     shared_dir(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     features = docs.select("doc_id", "text").mapInArrow(feature_batches, f"doc_id {id_type}, features array<double>").checkpoint()
-    known = labels.select("doc_id", F.col(label).cast("int").alias("good")).where("good is not null")
-    rows = features.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).select("features", "good").collect()
-    table = np.array([r["features"] for r in rows]).reshape(-1, N_FEATURES)
-    good = np.array([r["good"] == 1 for r in rows], dtype=bool)
-    model = fit_ranking(table, good) if len(rows) else Ranking(np.zeros(N_FEATURES), np.zeros(N_FEATURES), 0.0)
+    known = labels.select("doc_id", (F.col(label).cast("int") == 1).alias("good")).where("good is not null")
+    model = fit_ranking(features.join(known, "doc_id").checkpoint())
     return features.mapInArrow(lambda b: score_batches(b, model), f"doc_id {id_type}, score double")

@@ -19,7 +19,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from blotter.llm import brown
+from blotter.llm import brown, ranking
 from blotter.llm.brown import score_texts
 from blotter.llm.chat import format_conversations
 from blotter.llm.latent import common_subsequence, cut_passages, find_benchmark_passages, short_benchmark_items
@@ -336,6 +336,17 @@ def test_ranking_separates_held_out_documents(spark, sf001):
     assert np.mean([(r.score >= 0.5) == (r.quality == 1) for r in scores]) > 0.95
 
 
+def test_ranking_learns_from_every_label(spark, monkeypatch):
+    # Made-up features: the last document alone is far from the others.
+    rows = [(i, [float(i % 2)] + [0.0] * (ranking.N_FEATURES - 1), i % 2 == 1) for i in range(400)]
+    rows.append((400, [1000.0] + [0.0] * (ranking.N_FEATURES - 1), True))
+    known = spark.createDataFrame(rows, "doc_id long, features array<double>, good boolean")
+    monkeypatch.setattr(ranking, "ROWS_PER_GROUP", 50)
+    model = ranking.fit_ranking(known)
+    assert model.mean[0] == pytest.approx(1200 / 401)
+    assert model.weights[0] > 0 and -model.mean[0] * model.weights[0] < model.threshold < (1 - model.mean[0]) * model.weights[0]
+
+
 def test_ranking_of_odd_tables(docs, spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert {r.score for r in rank_quality(docs, none).collect()} == {0.5}
