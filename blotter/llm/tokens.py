@@ -17,7 +17,8 @@ from blotter.llm.words import EXACT, IS_SPACE, hash_spans
 
 # Pieces whose ids a worker remembers before it starts afresh (about 30 bytes each).
 REMEMBERED = 2_000_000
-SEPARATOR = "<|endoftext|>"
+# Pieces tokenized in one call.
+RUN_PIECES = 512
 
 # Bytes that may follow a cut: no white space, no lead byte of a longer white-space character
 # and not the first byte of a special token, which ends the text before it.
@@ -35,11 +36,16 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level BPE tokenizer that has a ``<|endoftext|>`` token."""
+    """Encodes texts with a byte-level BPE tokenizer."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.separator = self.tokenizer.token_to_id(SEPARATOR)
+        special = self.tokenizer.get_added_tokens_decoder()
+        tokens = self.tokenizer.get_vocab()
+        # Bytes of text that each id stands for: one per character of its token, if that isn't special.
+        self.token_bytes = np.zeros(max(tokens.values()) + 1, dtype=np.int64)
+        for token, number in tokens.items():
+            self.token_bytes[number] = len(token.encode() if number in special else token)
         self.forget()
 
     def forget(self) -> None:
@@ -48,28 +54,42 @@ class TextEncoder:
         self.size = np.zeros(0, dtype=np.int64)
         self.pool = np.zeros(0, dtype=np.uint32)
 
-    def tokenize(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Ids of each piece, from one call in which the separator keeps pieces apart."""
-        texts = [p.decode("utf-8", "replace") for p in pieces]
-        ids = np.array(self.tokenizer.encode(SEPARATOR.join(texts), add_special_tokens=False).ids, dtype=np.uint32)
-        cuts = np.flatnonzero(ids == self.separator)
-        if len(cuts) != len(pieces) - 1:
-            return [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, dtype=np.uint32) for t in texts]
-        edges = np.concatenate([[-1], cuts, [len(ids)]])
-        return [ids[a + 1 : b] for a, b in zip(edges[:-1], edges[1:])]
+    def text_ids(self, text: bytes) -> np.ndarray:
+        # The batch call is the one that leaves out the offsets of tokens, which take much of the time.
+        (found,) = self.tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)
+        return np.array(found.ids, dtype=np.uint32)
+
+    def tokenize(self, pieces: list[memoryview]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces that can follow each other in a text, and the number of ids of each.
+
+        They are tokenized as one text; the bytes behind each id tell where a piece ends.
+        """
+        ids = self.text_ids(b"".join(pieces))
+        after, ends = np.cumsum(self.token_bytes[ids]), np.cumsum([len(p) for p in pieces])
+        if len(ids) and after[-1] == ends[-1]:
+            last = np.searchsorted(after, ends)
+            if np.array_equal(after[last], ends):
+                return ids, np.diff(last, prepend=-1)
+        # Bytes that are no UTF-8 were replaced by longer characters.
+        made = [self.text_ids(bytes(p)) for p in pieces]
+        return np.concatenate(made), np.array([len(m) for m in made], dtype=np.int64)
 
     def learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        """Remember the ids of pieces not met before."""
-        order = np.argsort(hashes)
-        made = []
-        for row in range(0, len(order), 4096):
-            made += self.tokenize([data[starts[i] : ends[i]].tobytes() for i in order[row : row + 4096]])
-        sizes = np.array([len(m) for m in made], dtype=np.int64)
-        at = np.searchsorted(self.known, hashes[order])
-        self.known = np.insert(self.known, at, hashes[order])
+        """Remember the ids of pieces not met before, given in ascending order of their hashes."""
+        view = memoryview(np.ascontiguousarray(data))
+        pieces = [view[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+        # Only a piece that opens with white space and a word can follow any other.
+        follows = ((data[starts] == 0x20) | (data[starts] == 0x0A)) & (ends - starts > 1)
+        follows &= OPENS_WORD[data[np.minimum(starts + 1, len(data) - 1)]]
+        follows[::RUN_PIECES] = False
+        runs = np.append(np.flatnonzero(~follows), len(pieces)).tolist()
+        made = [self.tokenize(pieces[a:b]) for a, b in zip(runs[:-1], runs[1:])]
+        sizes = np.concatenate([m[1] for m in made])
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
         self.first = np.insert(self.first, at, len(self.pool) + np.cumsum(sizes) - sizes)
         self.size = np.insert(self.size, at, sizes)
-        self.pool = np.concatenate([self.pool, *made])
+        self.pool = np.concatenate([self.pool, *(m[0] for m in made)])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows, each followed by ``end_id``, and each row's offsets in them."""
@@ -80,7 +100,8 @@ class TextEncoder:
         cut[inner] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
-        codes, pieces = pd.factorize(hash_spans(data, starts, ends, EXACT))
+        # In ascending order, neighbours are found near each other among the known pieces.
+        codes, pieces = pd.factorize(hash_spans(data, starts, ends, EXACT), sort=True)
         if len(self.known) > REMEMBERED:
             self.forget()
         at = np.searchsorted(self.known, pieces)

@@ -29,7 +29,7 @@ from blotter.llm.quality_rules import quality_report
 from blotter.llm.ranking import rank_quality
 from blotter.llm.secret_scan import PIECE, find_secrets, redacted, scan_secrets
 from blotter.llm.token_store import EliasFano, read_tokens, write_tokens
-from blotter.llm.tokens import encoder, read_vocabulary
+from blotter.llm.tokens import TextEncoder, encoder, read_vocabulary
 from blotter.llm.warc_store import archive_round_trip
 from blotter.llm.words import text_buffer, word_hashes
 from blotter.session import run_folder
@@ -87,6 +87,36 @@ def test_token_ids_are_those_of_the_tokenizer(texts):
         assert ids[bounds[i] : bounds[i + 1]].tolist() == own.encode(text, add_special_tokens=False).ids + [7]
 
 
+def test_new_words_are_tokenized_once_with_nothing_between():
+    sent = []
+
+    class Recorder:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def __getattr__(self, name):
+            def call(texts, **options):
+                sent.append(texts if isinstance(texts, str) else "".join(texts))
+                return getattr(self.tokenizer, name)(texts, **options)
+
+            return call
+
+    own = TextEncoder(read_vocabulary())
+    plain, own.tokenizer = own.tokenizer, Recorder(own.tokenizer)
+    text = "".join(f" word{i}x" for i in range(3000))
+    ids, bounds = own.encode(*text_buffer(pa.array([text, text])), 7)
+    assert ids.tolist() == 2 * (plain.encode(text, add_special_tokens=False).ids + [7])
+    assert len("".join(sent)) == len(text)
+
+
+def test_bytes_that_are_no_text_are_tokenized_as_replaced():
+    # Made-up corrupted text.
+    body = b"one \xff two\xc3 three \xe2\x82 four" * 3
+    own = TextEncoder(read_vocabulary())
+    ids, _ = own.encode(np.frombuffer(body, dtype=np.uint8), np.array([0, len(body)]), 7)
+    assert ids.tolist() == own.tokenizer.encode(body.decode("utf-8", "replace"), add_special_tokens=False).ids + [7]
+
+
 def test_near_duplicates_match_all_pairs(docs):
     sets = {}
     for i, text in TEXTS.items():
