@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from blotter.operators import features, models
+from blotter.operators import evaluation, features, models
 from blotter.operators.cleaning import prepare_incidents
 from blotter.plans import model_queries
 from blotter.sources.tables import read_incidents
@@ -135,3 +135,26 @@ def test_equal_rows_share_weighted_vectors(spark):
     assert found[0] == found[1]
     split.release()
     single.release()
+
+
+def test_comparison_scores_each_distinct_vector_once(spark, monkeypatch):
+    # Made-up incidents: 12 distinct rows, each many times.
+    rows = spark.range(1200).selectExpr(
+        "id", "int(id % 3) AS district", "concat('T', id % 4) AS primary_type", "int(id % 2) AS hour", "'false' AS domestic_str", "int(id % 4 = 1) AS label"
+    )
+    split = models.featurise_split(rows, rows)
+    small = {"model": "small", "family": "random_forest", "num_trees": 3, "max_depth": 1, "random_state": 1}
+    single = models.score(models.fit_model(split, small), split.test_vectors)
+    cells, auc = evaluation.metrics(single).first().asDict(), evaluation.auc_roc_value(single)
+    scored = []
+    score = models.score
+
+    def recorded(model, vectors, **options):
+        scored.append(vectors.count())
+        return score(model, vectors, **options)
+
+    monkeypatch.setattr(models, "score", recorded)
+    found = models.evaluate(split, small)
+    assert scored == [12]
+    assert {**cells, "auc_roc": auc, "scored_rows": 1200}.items() <= found.items()
+    split.release()
