@@ -9,6 +9,7 @@ so a batch replayed after a failure changes nothing twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from blotter.functions import label_from_flag, normalize_category
 from blotter.operators.cleaning import prepare_incidents
 from blotter.operators.figures import first_landed
 from blotter.operators.hotspots import beat_bursts
-from blotter.operators.models import score
+from blotter.operators.models import FITTED_COLUMNS, SCORED_COLUMNS, feature_scores
 from blotter.operators.quality import current_incidents
 from blotter.streaming.tables import BATCH, append_changes, compact_changes, read_changes
 
@@ -223,19 +224,32 @@ def stream_score_incidents(
     """Score incidents for arrest as they land, with the model saved at ``model``.
 
     Each micro-batch writes its scores to its own folder of the table, so a replayed batch
-    scores no row twice. Rows whose category or domestic flag the model never saw are left
+    scores no row twice. In a batch, the model scores each distinct combination of features
+    once, and the rows look their scores up. Rows whose category or domestic flag the model never saw are left
     out. Returns the table: id, ingested_at, label, score and prediction.
     """
     fitted = PipelineModel.load(model)
 
-    def scored(batch: DataFrame) -> DataFrame:
-        prepared = prepare_incidents(batch, keep=("ingested_at",))
-        rows = score(fitted, prepared, keep=("id", "ingested_at", "label"))
-        return rows.withColumn("prediction", (F.col("score") > 0.5).cast("double"))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # Both are read twice. Once counted, the scores have a known size, so that few are broadcast to the rows.
+        prepared = prepare_incidents(batch, keep=("ingested_at",)).select("id", "ingested_at", *FITTED_COLUMNS)
+        prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+        scores = feature_scores(fitted, prepared).persist(StorageLevel.MEMORY_AND_DISK)
+
+        def scored(rows: DataFrame) -> DataFrame:
+            found = rows.join(scores, list(SCORED_COLUMNS)).select("id", "ingested_at", "label", "score")
+            return found.withColumn("prediction", (F.col("score") > 0.5).cast("double"))
+
+        try:
+            scores.count()
+            append_changes(table, prepared, batch_id, scored)
+        finally:
+            scores.unpersist()
+            prepared.unpersist()
 
     query = (
         landing_stream(spark, landing, files_per_batch)
-        .writeStream.foreachBatch(lambda batch, batch_id: append_changes(table, batch, batch_id, scored))
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -8,6 +8,7 @@ import time
 import duckdb
 import pytest
 
+from blotter.operators import models
 from blotter.operators.cleaning import prepare_incidents
 from blotter.operators.models import fit_arrest_model, score
 from blotter.operators.quality import current_incidents
@@ -108,6 +109,34 @@ def test_scores_survive_restart(spark, sf0001, scratch):
     assert sorted(map(tuple, found.select("id", "label", "score").collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_stream_scores_each_distinct_combination_once(spark, scratch, monkeypatch):
+    # Made-up incidents: 12 distinct combinations of features, each many times, and some without a category.
+    rows = spark.range(1300).selectExpr(
+        "id", "'H1' AS case_number", "concat('01/02/2025 0', 1 + id % 2, ':00:00 PM') AS date_raw", "'1 A ST' AS block", "'0110' AS iucr",
+        "CASE WHEN id < 1200 THEN concat('T', id % 4) END AS primary_type", "'x' AS description", "'STREET' AS location_description",
+        "string(id % 4 = 1) AS arrest", "'false' AS domestic", "'0111' AS beat", "string(id % 3) AS district", "'2025' AS year",
+        "TIMESTAMP_NTZ'2025-06-01 00:00:00' AS updated_on", "TIMESTAMP_NTZ'2025-06-01 00:00:00' AS ingested_at",
+    )
+    landing, saved = os.path.join(scratch, "landing"), os.path.join(scratch, "model")
+    rows.coalesce(1).write.parquet(landing)
+    small = {"model": "small", "family": "random_forest", "num_trees": 3, "max_depth": 2, "random_state": 1}
+    model = fit_arrest_model(prepare_incidents(rows), small)
+    model.save(saved)
+    scored = []
+
+    def recorded(fitted, vectors, **options):
+        scored.append(vectors.count())
+        return score(fitted, vectors, **options)
+
+    monkeypatch.setattr(models, "score", recorded)
+    found = jobs.stream_score_incidents(spark, landing, saved, os.path.join(scratch, "scores"), os.path.join(scratch, "progress"))
+    # The combinations without a category are three times two more; they get no score.
+    assert scored == [12 + 6]
+    want = score(model, prepare_incidents(rows)).select("id", "label", "score").collect()
+    assert len(want) == 1200
+    assert sorted(map(tuple, found.select("id", "label", "score").collect())) == sorted(map(tuple, want))
+
+
 def test_stream_out_of_time_fails(spark, sf0001, scratch):
     landing = os.path.join(scratch, "landing")
     land(spark, read_incidents(spark, sf0001), landing, 4)
