Work out current incidents once when finding followers (category_followups)

Symptom: category_followups shuffled many times its input: it merged the versions of each incident three times and shuffled the grouped incidents three times.
Evidence: Over 1.7 million incidents (0.07 GB), 269 MB of shuffle written and 413 MB read, 1179 CPU seconds a GB, at most 80 MB of memory in a task.
Fix: Both sides of the join now have the same rows and columns, so they share one shuffle, and the totals reuse the grouped rows. Slots are four times as long as the reach, so about a quarter of the rows need a copy in a second slot instead of all.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1344 -> 596 s, shuffle 2.87 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 42 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6639 -> 2840 s, shuffle 21.61 -> 8.91 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1549 -> 772 s, shuffle 2.87 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 48 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import integer_value, label_from_flag, occurred_at, strip_ws
@@ -109,15 +109,28 @@ def category_followups(current: DataFrame, hours: int = 2) -> DataFrame:
     The next incident starts later, by at most ``hours``. ``pairs`` counts pairs of incidents,
     ``followed`` the incidents of the first category that have such a follower, and ``share``
     is their part of all its incidents. Incidents meet by beat and time slot, so a busy beat is
-    spread over many tasks.
+    spread over many tasks. An incident soon after the start of a slot is also in the slot
+    before, so that all followers of an incident are in its own slot.
     """
-    length = hours * 3600
+    reach = hours * 3600
+
+    def slot_of(at: Column) -> Column:
+        # Longer slots need fewer copies, but compare more incidents that are too far apart.
+        return F.floor(at / (4 * reach))
+
     second = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', at)")
     found = placed_incidents(current).groupBy("beat", "category", second.alias("at")).agg(F.count(F.lit(1)).alias("n"))
-    slot = F.floor(F.col("at") / length)
-    first = found.select("beat", F.col("category").alias("first_category"), F.col("at").alias("first_at"), F.col("n").alias("n_first"), F.explode(F.array(slot, slot + 1)).alias("slot"))
-    pairs = first.join(found.withColumn("slot", slot), ["beat", "slot"]).where(F.col("at") - F.col("first_at") > 0).where(F.col("at") - F.col("first_at") <= length)
-    followers = pairs.groupBy("beat", "first_category", "first_at", "n_first", F.col("category").alias("next_category")).agg(F.sum("n").alias("n_next"))
+    # The join below needs this filter. Here it also holds for the totals, which then use the same shuffled rows.
+    found = found.where("at IS NOT NULL")
+    own, before = slot_of(F.col("at")), slot_of(F.col("at") - reach)
+    slots = found.withColumn("slot", F.explode(F.array(own, F.when(before < own, before))))
+
+    # Both sides keep the same rows and columns, so that they are shuffled once for both.
+    pairs = slots.alias("a").join(slots.alias("b"), F.expr("a.beat = b.beat AND a.slot = b.slot"))
+    gap = F.col("b.at") - F.col("a.at")
+    pairs = pairs.where((gap > 0) & (gap <= reach) & (F.col("a.slot") == slot_of(F.least("a.at", "b.at"))))
+    first = ["a.beat", "a.slot", F.col("a.category").alias("first_category"), "a.at", F.col("a.n").alias("n_first")]
+    followers = pairs.groupBy(*first, F.col("b.category").alias("next_category")).agg(F.sum("b.n").alias("n_next"))
     followers = followers.groupBy("first_category", "next_category").agg(
         F.sum(F.col("n_first") * F.col("n_next")).alias("pairs"), F.sum("n_first").alias("followed")
     )

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from blotter.operators.hotspots import district_record_weeks, incident_series, place_dictionary
-from blotter.operators.quality import incident_history
+from blotter.operators.hotspots import category_followups, district_record_weeks, incident_series, place_dictionary
+from blotter.operators.quality import current_incidents, incident_history
 
 
 def test_spellings_share_the_commonest_name(spark):
@@ -37,6 +37,42 @@ def test_series_end_after_more_than_seven_days(spark):
     ]
 
 
+def test_followups_reach_over_slots_and_end_after_two_hours(spark):
+    rows = [
+        ("0101", "THEFT", "01/01/2020 07:59:59 AM"),
+        (" 0101", "arson ", "01/01/2020 08:00:00 AM"),
+        ("0101", "ARSON", "01/01/2020 08:00:00 AM"),
+        ("0101", "THEFT", "01/01/2020 09:59:59 AM"),
+        ("0101", "FRAUD", "01/01/2020 10:00:00 AM"),
+        ("0101", "FRAUD", "01/01/2020 12:00:01 PM"),
+        ("0102", "FRAUD", "01/01/2020 08:30:00 AM"),
+        ("0102", "THEFT", "01/01/2020 08:30:00 AM"),
+        (None, "THEFT", "01/01/2020 08:30:00 AM"),
+        ("0101", " ", "01/01/2020 08:30:00 AM"),
+        ("0101", "THEFT", None),
+        ("0101", "THEFT", "n/a"),
+    ]
+    found = category_followups(spark.createDataFrame(rows, "beat string, primary_type string, date_raw string")).collect()
+    assert sorted(map(tuple, found)) == [
+        ("arson", "fraud", 2, 2, 1.0),
+        ("arson", "theft", 2, 2, 1.0),
+        ("theft", "arson", 2, 1, 1 / 3),
+        ("theft", "fraud", 1, 1, 1 / 3),
+        ("theft", "theft", 1, 1, 1 / 3),
+    ]
+
+
+def test_followups_work_out_current_incidents_once(spark):
+    rows = spark.range(2000).selectExpr(
+        "id % 1900 AS id", "id AS updated_on", "string(id % 5) AS beat", "string(id % 7) AS primary_type",
+        "date_format(TIMESTAMP'2020-01-01 00:00:00' + make_dt_interval(0, 0, 11 * id), 'MM/dd/yyyy HH:mm:ss') AS date_raw",
+    )
+    found = category_followups(current_incidents(rows))
+    assert len(found.collect()) == 14
+    final = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("[max(struct(updated_on") == 1
+
+
 def test_record_weeks_beat_a_whole_year(spark):
     monday = dt.date(2019, 1, 7)
     per_week = {0: 2, 10: 3, 51: 9, 52: 9, 60: 10, 61: 10, 113: 1, 166: 1}
