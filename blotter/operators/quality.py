@@ -79,16 +79,16 @@ def incident_history(raw: DataFrame, key: str = "id", version: str = "updated_on
         "*",
         F.row_number().over(in_order).alias("version"),
         F.lead(version).over(in_order).alias("valid_to"),
-        F.lag(F.struct(*compared)).over(in_order).alias("before"),
+        # Column by column: a struct of them would be shuffled in addition to the columns.
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.lag(c).over(in_order)), F.lit(c)) for c in compared]).alias("changed"),
     )
-    changed = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in compared])
     no_fields = F.array().cast("array<string>")
     return versions.select(
         *raw.columns,
         "version",
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
-        F.when(F.col("version") == 1, no_fields).otherwise(F.array_compact(changed)).alias("changed_fields"),
+        F.when(F.col("version") == 1, no_fields).otherwise(F.array_compact("changed")).alias("changed_fields"),
     )
 
 

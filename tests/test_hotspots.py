@@ -103,3 +103,27 @@ def test_history_lists_what_changed(spark):
         (1, 3, None, True, []),
         (2, 1, None, True, []),
     ]
+
+
+def test_history_shuffles_each_column_once(spark):
+    landed = "TIMESTAMP_NTZ'2025-01-01 00:00:00' + make_dt_interval(int(id))"
+    rows = spark.range(10).selectExpr("id % 4 AS id", "string(id) AS arrest", "string(-id) AS block", f"{landed} AS updated_on", f"{landed} AS ingested_at")
+    plan = incident_history(rows)._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Window":
+        plan = plan.children().head()
+    assert plan.children().head().output().size() == len(rows.columns)
+
+
+def test_history_tells_null_from_blank_and_joins_copies(spark):
+    first, second, third = (dt.datetime(2025, month, 1) for month in (1, 2, 3))
+    rows = [(1, " ", None, third), (1, None, None, second), (1, "", None, first), (1, "", None, first), (None, "x", "y", first), (None, "x", None, second)]
+    made = spark.createDataFrame([(*r, r[-1]) for r in rows], "id bigint, arrest string, block string, updated_on timestamp_ntz, ingested_at timestamp_ntz")
+    found = incident_history(made).orderBy("id", "version").collect()
+    assert [(r.id, r.version, r.arrest, r.valid_to, r.changed_fields) for r in found] == [
+        (None, 1, "x", second, []),
+        (None, 2, "x", None, ["block"]),
+        (1, 1, "", second, []),
+        (1, 2, None, third, ["arrest"]),
+        (1, 3, " ", None, ["arrest"]),
+    ]
+    assert incident_history(made.where("id = 2")).count() == 0
