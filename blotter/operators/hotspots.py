Count followed incidents without grouping by incident (category_followups)

Symptom: Where a beat is busy, the join stage of category_followups grouped all pairs by incident in memory, and a task needed more of it than before the shuffles were cut.
Evidence: 17 million incidents, a fifth of them in one beat, 8 local cores: 873 MB at most in a task, 818 CPU seconds. Before the shuffles were cut: 537 MB, 1856 CPU seconds, 3510 MB of shuffle written and 4943 MB read.
Fix: An incident now counts as followed at its first follower of a category, which the previous incident of that category in the slot tells. Pairs are summed straight into pairs of categories.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1344 -> 596 s, shuffle 2.87 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 42 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6639 -> 2840 s, shuffle 21.61 -> 8.91 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1549 -> 772 s, shuffle 2.87 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 48 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -123,16 +123,18 @@ def category_followups(current: DataFrame, hours: int = 2) -> DataFrame:
     # The join below needs this filter. Here it also holds for the totals, which then use the same shuffled rows.
     found = found.where("at IS NOT NULL")
     own, before = slot_of(F.col("at")), slot_of(F.col("at") - reach)
-    slots = found.withColumn("slot", F.explode(F.array(own, F.when(before < own, before))))
+    slots = found.withColumn("slot", F.explode(F.array(own, F.when(before < own, before)))).repartition("beat", "slot")
 
-    # Both sides keep the same rows and columns, so that they are shuffled once for both.
-    pairs = slots.alias("a").join(slots.alias("b"), F.expr("a.beat = b.beat AND a.slot = b.slot"))
+    # Both sides of the join use the same shuffled rows. An incident is followed by a category once,
+    # at the first follower: the one before that in its category is no follower.
+    in_category = Window.partitionBy("beat", "slot", "category").orderBy("at")
+    later = slots.withColumn("previous_at", F.lag("at").over(in_category))
+    pairs = slots.alias("a").join(later.alias("b"), F.expr("a.beat = b.beat AND a.slot = b.slot"))
     gap = F.col("b.at") - F.col("a.at")
     pairs = pairs.where((gap > 0) & (gap <= reach) & (F.col("a.slot") == slot_of(F.least("a.at", "b.at"))))
-    first = ["a.beat", "a.slot", F.col("a.category").alias("first_category"), "a.at", F.col("a.n").alias("n_first")]
-    followers = pairs.groupBy(*first, F.col("b.category").alias("next_category")).agg(F.sum("b.n").alias("n_next"))
-    followers = followers.groupBy("first_category", "next_category").agg(
-        F.sum(F.col("n_first") * F.col("n_next")).alias("pairs"), F.sum("n_first").alias("followed")
+    followers = pairs.groupBy(F.col("a.category").alias("first_category"), F.col("b.category").alias("next_category")).agg(
+        F.sum(F.col("a.n") * F.col("b.n")).alias("pairs"),
+        F.sum(F.when(F.coalesce(F.col("previous_at") <= F.col("a.at"), F.lit(True)), F.col("a.n"))).alias("followed"),
     )
     totals = found.groupBy(F.col("category").alias("first_category")).agg(F.sum("n").alias("total"))
     share = (F.col("followed") / F.col("total")).alias("share")

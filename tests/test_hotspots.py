@@ -62,6 +62,19 @@ def test_followups_reach_over_slots_and_end_after_two_hours(spark):
     ]
 
 
+def test_followups_equal_a_plain_count_in_a_busy_beat(spark):
+    start = dt.datetime(2020, 1, 1)
+    made = [(f"{n % 2}", "abc"[n * n % 7 % 3], start + dt.timedelta(minutes=n * 37 % 2000 // 5 * 5)) for n in range(400)]
+    rows = [(beat, category, at.strftime("%m/%d/%Y %H:%M:%S")) for beat, category, at in made]
+    found = category_followups(spark.createDataFrame(rows, "beat string, primary_type string, date_raw string")).collect()
+    want = {}
+    for i, (beat, first, at) in enumerate(made):
+        for other, following, later in made:
+            if other == beat and dt.timedelta(0) < later - at <= dt.timedelta(hours=2):
+                want.setdefault((first, following), []).append(i)
+    assert {(r.first_category, r.next_category): (r.pairs, r.followed) for r in found} == {k: (len(v), len(set(v))) for k, v in want.items()}
+
+
 def test_followups_work_out_current_incidents_once(spark):
     rows = spark.range(2000).selectExpr(
         "id % 1900 AS id", "id AS updated_on", "string(id % 5) AS beat", "string(id % 7) AS primary_type",
